@@ -90,7 +90,7 @@ def latest_fresh_prices(market: DataFrame, settings: Settings = DEFAULT) -> Data
     with_prev = ranked.withColumn("_prev", prev).where(F.col("rn") == 1)
     change = F.when(
         F.col("_prev").isNotNull(),
-        ((F.col("price") - F.col("_prev")) / F.col("_prev")).cast("double"),
+        (F.col("price") - F.col("_prev")).cast("double") / F.col("_prev").cast("double"),
     ).otherwise(F.lit(0.0))
     return with_prev.where(is_fresh(settings)).select(
         "symbol",
@@ -115,7 +115,7 @@ def daily_closes(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "symbol",
         "trade_date",
         "close",
-        (F.col("close") / prev - 1).cast("double").alias("daily_return"),
+        (F.col("close").cast("double") / prev.cast("double") - 1).alias("daily_return"),
         prev.alias("prev_close"),
         F.lag("trade_date").over(w).alias("prev_date"),
     )
@@ -132,7 +132,7 @@ def benchmark_returns(benchmark: DataFrame, settings: Settings = DEFAULT) -> Dat
     # After the aggregate there is one row per calendar day of one index.
     w = Window.partitionBy("symbol").orderBy("trade_date")
     prev = F.lag("price").over(w)
-    return closes.select("trade_date", (F.col("price") / prev - 1).cast("double").alias("benchmark_return")).where(
+    return closes.select("trade_date", (F.col("price").cast("double") / prev.cast("double") - 1).alias("benchmark_return")).where(
         F.col("benchmark_return").isNotNull()
     )
 

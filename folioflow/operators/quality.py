@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ..config import CORE_ACTIONS, DEFAULT, Settings
 from ..functions.exprs import date_lit, dec, ts_lit
+from ..functions.local import literal_frame
 
 CHECK_DDL = "check_name string, passed boolean, accuracy double, total_records bigint, details map<string,double>"
 RUN_DDL = CHECK_DDL + ", error string"
@@ -204,7 +205,7 @@ def run_all_checks(
     for key, frame in stats_frames.items():
         try:
             row = frame.collect()[0]  # a single aggregate row
-            stats[key] = spark.createDataFrame([row], frame.schema)
+            stats[key] = literal_frame(spark, [row], frame.schema)
         except Exception as exc:  # the check reports the failure instead of stopping the run
             stats[key] = exc
     builders = [
@@ -224,7 +225,7 @@ def run_all_checks(
             rows.append((r.check_name, r.passed, r.accuracy, r.total_records, dict(r.details), None))
         except Exception as exc:  # the check reports the failure instead of stopping the run
             rows.append((name, False, 0.0, 0, {}, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
-    return spark.createDataFrame(rows, StructType.fromDDL(RUN_DDL))
+    return literal_frame(spark, rows, StructType.fromDDL(RUN_DDL))
 
 
 def quality_summary(checks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

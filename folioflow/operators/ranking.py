@@ -2,11 +2,13 @@
 
 A plain ``Window.partitionBy(group)`` sends every row of a group to one task;
 with one symbol holding a large share of all prices that task becomes the
-whole job. Here the rows are range-partitioned on (group, order), so a hot
-group spans many tasks. Each task numbers its own slice of the group; a small
-table of per-slice counts (at most groups + partitions rows) then turns the
-local numbers into global ones and carries the first value of the following
-slice across the boundary.
+whole job. Here each group's history is cut into slices by a bucket column
+that follows the order (for prices: the minute of the timestamp), so a hot
+symbol is spread over as many tasks as it has busy minutes. Each slice is
+numbered on its own; a small table of per-slice row counts (one row per
+group and bucket) turns local numbers into global ones and carries the first
+value of the following slice across the boundary. Slices are a function of
+the data, so a recomputed task after a lost executor gets the same slices.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def minute_bucket(ts: str = "timestamp") -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
+
+
 def rank_with_next(
     df: DataFrame,
     group: str,
@@ -22,25 +28,29 @@ def rank_with_next(
     value: str,
     rank_col: str = "rn",
     next_col: str = "next_value",
-    partitions: int | None = None,
+    bucket: Column | None = None,
+    bucket_descending: bool = True,
 ) -> DataFrame:
     """Add ``rank_col`` (1-based position in ``order`` within ``group``) and
     ``next_col`` (``value`` of the following row in that order, NULL on the last).
 
-    ``order`` must be a total order within a group (end it in a unique column).
+    ``order`` must be a total order within a group (end it in a unique
+    column), and ``bucket`` must be monotone in it: descending buckets when
+    ``bucket_descending`` (newest first), ascending otherwise.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, F.col(group).asc(), *order).withColumn("_slice", F.spark_partition_id())
+    b = minute_bucket() if bucket is None else bucket
+    sliced = df.withColumn("_slice", b)
 
     w = Window.partitionBy(group, "_slice").orderBy(*order)
-    local = parted.withColumn("_local_rn", F.row_number().over(w)).withColumn("_local_next", F.lead(value).over(w))
+    local = sliced.withColumn("_local_rn", F.row_number().over(w)).withColumn("_local_next", F.lead(value).over(w))
 
+    # One row per (group, slice): its size and the value of its first row.
     slices = local.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.col(value), F.col("_local_rn")).alias("_first_value"),
+        F.max(F.when(F.col("_local_rn") == 1, F.col(value))).alias("_first_value"),
     )
-    sw = Window.partitionBy(group).orderBy("_slice")
+    slice_order = F.col("_slice").desc() if bucket_descending else F.col("_slice").asc()
+    sw = Window.partitionBy(group).orderBy(slice_order)
     slices = slices.select(
         group,
         "_slice",

@@ -33,7 +33,7 @@ def stg_market_data(market: DataFrame, settings: Settings = DEFAULT) -> DataFram
     ranked = rank_with_next(rows, "symbol", P.recency_order(), "price", "rn", "prev_price")
     change = F.when(
         F.col("prev_price").isNotNull(),
-        ((F.col("price") - F.col("prev_price")) / F.col("prev_price")).cast("double"),
+        (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price").cast("double"),
     ).otherwise(F.lit(0.0))
     return ranked.select(
         "id",
@@ -196,3 +196,54 @@ def build_models_job(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def analysis_timestamp(settings: Settings = DEFAULT):
     return ts_lit(settings.as_of)
+
+
+# Reference SQL (DuckDB, default settings) stating what the staging models return.
+STG_PORTFOLIO_HOLDINGS_SQL = """
+SELECT id, account_id, symbol, shares, avg_cost, CAST(ROUND(shares * avg_cost, 2) AS DECIMAL(19,2)) AS cost_basis,
+       sector, industry, updated_at, created_at,
+       CAST(CASE WHEN COALESCE(avg_cost > 0, false) THEN shares * avg_cost ELSE 0 END AS DECIMAL(38,12)) AS total_cost_basis,
+       COALESCE(avg_cost > 0, false) AS is_valid_holding,
+       COALESCE(shares * avg_cost > 1000000, false) AS is_large_position,
+       CASE WHEN shares * avg_cost < 1000 THEN 'Small' WHEN shares * avg_cost < 10000 THEN 'Medium'
+            WHEN shares * avg_cost < 100000 THEN 'Large' ELSE 'Very Large' END AS position_size_category
+FROM raw_portfolio_holdings WHERE shares > 0
+"""
+
+STG_TRANSACTIONS_SQL = """
+SELECT transaction_id, account_id, transaction_date, symbol, action, shares, price, fees,
+       CAST(ROUND(CASE WHEN action IN ('BUY', 'TRANSFER_IN') THEN shares * price + fees
+                       WHEN action IN ('SELL', 'TRANSFER_OUT') THEN shares * price - fees
+                       ELSE shares * price END, 2) AS DECIMAL(19,2)) AS total_amount,
+       notes, created_at,
+       CAST(CASE WHEN action = 'BUY' THEN shares * price + COALESCE(fees, 0)
+                 WHEN action = 'SELL' THEN shares * price - COALESCE(fees, 0) ELSE 0 END AS DECIMAL(38,12)) AS net_amount,
+       CAST(CASE WHEN action = 'BUY' THEN shares WHEN action = 'SELL' THEN -shares ELSE 0 END AS DECIMAL(18,8)) AS net_shares,
+       CAST(year(transaction_date) AS INTEGER) AS transaction_year,
+       CAST(month(transaction_date) AS INTEGER) AS transaction_month,
+       CAST(quarter(transaction_date) AS INTEGER) AS transaction_quarter,
+       true AS is_valid_action,
+       COALESCE(transaction_date <= DATE '2025-12-31', false) AS is_valid_date,
+       COALESCE(shares > 0 AND price > 0, false) AS is_valid_amounts
+FROM raw_transactions
+WHERE transaction_date >= DATE '2020-01-01' AND action IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT')
+"""
+
+STG_MARKET_DATA_SQL = """
+WITH ranked AS (
+  SELECT *,
+         CAST(row_number() OVER w AS INTEGER) AS rn,
+         lead(price) OVER w AS prev_price
+  FROM raw_market_data
+  WHERE price > 0.01 AND price < 50000
+    AND "timestamp" >= TIMESTAMPTZ '2023-12-31 00:00:00+00'
+    AND "timestamp" <= TIMESTAMPTZ '2025-12-31 23:00:00+00'
+  WINDOW w AS (PARTITION BY symbol ORDER BY "timestamp" DESC, created_at DESC, id DESC)
+)
+SELECT id, symbol, price, prev_price,
+       CASE WHEN prev_price IS NULL THEN 0.0 ELSE CAST(price - prev_price AS DOUBLE) / CAST(prev_price AS DOUBLE) END AS price_change_pct,
+       volume, open_price, high_price, low_price, close_price, adjusted_close, "timestamp", source, created_at, rn,
+       COALESCE("timestamp" >= TIMESTAMPTZ '2025-12-30 23:00:00+00', false) AS is_fresh,
+       COALESCE(volume > 0, false) AS has_volume
+FROM ranked
+"""

@@ -271,3 +271,69 @@ def alpha_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
     daily = R.portfolio_daily_returns(t.holdings, P.daily_closes(t.market, settings))
     return R.alpha(daily, P.benchmark_returns(t.raw_benchmark_data, settings))
 
+
+
+# Reference SQL (DuckDB, default settings) stating what each report returns.
+_HISTORY_WINDOW = "FROM data_quality_checks WHERE check_timestamp >= TIMESTAMP '2025-12-24 00:00:00'"
+
+QUALITY_HISTORY_SQL = "SELECT * " + _HISTORY_WINDOW + " ORDER BY check_timestamp DESC, id DESC"
+
+MEAN_QUALITY_SQL = "SELECT AVG(CAST(accuracy_percentage AS DOUBLE)) AS mean_accuracy, COUNT(*) AS checks " + _HISTORY_WINDOW
+
+LATEST_QUALITY_RESULTS_SQL = (
+    "SELECT check_name, table_name, check_result, accuracy_percentage, total_records, check_timestamp FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY check_name ORDER BY check_timestamp DESC, id DESC) AS rn "
+    + _HISTORY_WINDOW
+    + ") WHERE rn = 1"
+)
+
+QUALITY_REPORT_SQL = (
+    "SELECT array_to_string(list_transform(string_split(lower(check_name), '_'), lambda w: upper(w[1]) || w[2:]), ' ') AS \"check\", "
+    "CASE WHEN check_result THEN 'Pass' WHEN NOT check_result THEN 'Fail' END AS result, "
+    "CAST(round_even(accuracy_percentage, 1) AS DOUBLE) AS accuracy, total_records, check_timestamp AS checked_at FROM ("
+    + LATEST_QUALITY_RESULTS_SQL
+    + ")"
+)
+
+_MART = "(" + V.PORTFOLIO_PERFORMANCE_SQL + ") mart"
+
+PORTFOLIO_TOTALS_SQL = (
+    "SELECT COALESCE(SUM(market_value), 0) AS total_portfolio_value, COALESCE(CAST(SUM(cost_basis) AS DOUBLE), 0) AS total_cost_basis, "
+    "COALESCE(SUM(unrealized_pnl), 0) AS total_unrealized_pnl FROM " + _MART
+)
+
+PORTFOLIO_KPIS_SQL = (
+    "SELECT total_value, total_pnl, total_cost, CASE WHEN total_cost > 0 THEN total_pnl / total_cost * 100 ELSE 0.0 END AS overall_return, "
+    "avg_return, position_count FROM (SELECT COALESCE(SUM(market_value), 0.0) AS total_value, COALESCE(SUM(unrealized_pnl), 0.0) AS total_pnl, "
+    "COALESCE(CAST(SUM(cost_basis) AS DOUBLE), 0.0) AS total_cost, AVG(return_percentage) AS avg_return, COUNT(*) AS position_count FROM "
+    + _MART
+    + ")"
+)
+
+SECTOR_ALLOCATION_SQL = (
+    "SELECT sector, SUM(market_value) AS total_value, COUNT(*) AS holdings_count, AVG(return_percentage) AS avg_return FROM "
+    + _MART
+    + " WHERE sector IS NOT NULL GROUP BY sector ORDER BY total_value DESC"
+)
+
+POSITIONS_BY_RETURN_SQL = (
+    "SELECT account_id, symbol, return_percentage, market_value, performance_category FROM " + _MART + " ORDER BY return_percentage ASC NULLS LAST"
+)
+
+LAST_UPDATE_SQL = "SELECT MAX(analysis_timestamp) AS last_update FROM " + _MART
+
+TIME_WEIGHTED_RETURN_SQL = (
+    "SELECT symbol, MIN(trade_date) AS first_date, MAX(trade_date) AS last_date, COUNT(daily_return) AS days, "
+    "COALESCE(exp(SUM(ln(1 + daily_return))) - 1, 0.0) AS twr FROM (" + P.DAILY_CLOSES_SQL + ") GROUP BY symbol"
+)
+
+PORTFOLIO_DAILY_RETURNS_SQL = (
+    "WITH closes AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM ("
+    + P.DAILY_CLOSES_SQL
+    + ")), pos AS (SELECT account_id, symbol, SUM(shares) AS shares FROM raw_portfolio_holdings "
+    "WHERE shares > 0 AND avg_cost > 0 GROUP BY account_id, symbol), "
+    "w AS (SELECT account_id, trade_date, CAST(pos.shares * prev_close AS DOUBLE) AS weight, daily_return "
+    "FROM pos JOIN closes USING (symbol) WHERE daily_return IS NOT NULL) "
+    "SELECT account_id, trade_date, CASE WHEN SUM(weight) <> 0 THEN SUM(weight * daily_return) / SUM(weight) END AS daily_return, "
+    "COUNT(*) AS positions FROM w GROUP BY account_id, trade_date"
+)

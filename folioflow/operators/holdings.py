@@ -62,7 +62,7 @@ def active_symbols(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return active.unionByName(fallback.crossJoin(F.broadcast(none_held)).select("symbol"))
 
 
-# Reference SQL (DuckDB, default settings) stating what each holdings query returns.
+# Expected-result SQL (DuckDB, default settings) stating what each holdings query returns.
 COST_BASIS_SQL = """
 SELECT id, CAST(ROUND(shares * avg_cost, 2) AS DECIMAL(19,2)) AS cost_basis FROM raw_portfolio_holdings
 """

@@ -137,7 +137,7 @@ def benchmark_returns(benchmark: DataFrame, settings: Settings = DEFAULT) -> Dat
     )
 
 
-# Reference SQL (DuckDB, default settings) stating what each price query returns.
+# Expected-result SQL (DuckDB, default settings) stating what each price query returns.
 VALID_PRICES_SQL = """
 SELECT * FROM raw_market_data
 WHERE price > 0.01 AND price < 50000

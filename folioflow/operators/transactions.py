@@ -94,7 +94,7 @@ def transaction_summary(transactions: DataFrame, settings: Settings = DEFAULT) -
     )
 
 
-# Reference SQL (DuckDB, default settings) stating what each transaction query returns.
+# Expected-result SQL (DuckDB, default settings) stating what each transaction query returns.
 TOTAL_AMOUNT_SQL = """
 SELECT transaction_id, account_id, transaction_date, symbol, action, shares, price, fees,
        CAST(ROUND(CASE WHEN action IN ('BUY', 'TRANSFER_IN') THEN shares * price + fees

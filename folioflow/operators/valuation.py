@@ -207,7 +207,7 @@ def current_portfolio_summary(market: DataFrame, holdings: DataFrame, settings:
     )
 
 
-# Reference SQL (DuckDB, default settings) stating what the valuation marts return.
+# Expected-result SQL (DuckDB, default settings) stating what the valuation marts return.
 _QUOTES_SQL = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, created_at DESC, id DESC) AS rn

@@ -198,7 +198,7 @@ def analysis_timestamp(settings: Settings = DEFAULT):
     return ts_lit(settings.as_of)
 
 
-# Reference SQL (DuckDB, default settings) stating what the staging models return.
+# Expected-result SQL (DuckDB, default settings) stating what the staging models return.
 STG_PORTFOLIO_HOLDINGS_SQL = """
 SELECT id, account_id, symbol, shares, avg_cost, CAST(ROUND(shares * avg_cost, 2) AS DECIMAL(19,2)) AS cost_basis,
        sector, industry, updated_at, created_at,

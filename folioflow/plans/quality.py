@@ -22,7 +22,7 @@ from ..operators import quality as Q
 from ..operators import suites as S
 from ..session import work_dir
 from ..sources.tables import Tables, read_file_schema
-from ..storage import KeyedStore, materialize
+from ..storage import KeyedStore, exists, materialize
 
 HISTORY_COLUMNS = (
     "id",
@@ -154,15 +154,22 @@ def _slug(text: str) -> str:
 
 
 def store_failures(tables: dict[str, DataFrame], root: str, tests=E.SOURCE_TESTS) -> DataFrame:
-    """Write the failing values of each test to a table of its own; return them all."""
-    frames = []
-    for t in tests:
-        path = os.path.join(root, f"{t.table}__{t.kind}__{_slug(t.column_name)}")
-        frames.append(materialize(E.test_failures(tables[t.table], t), path))
+    """Write the failing values of each test to a table of its own; return them all.
+
+    All tests are written by one job: the union of their failures is
+    partitioned by test, so each test's table is one folder ``test=<name>``.
+    """
+    frames = [
+        E.test_failures(tables[t.table], t).withColumn("test", F.lit(f"{t.table}__{t.kind}__{_slug(t.column_name)}"))
+        for t in tests
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select("table_name", "test_name", "column_name", "failing_value", F.col("rows").cast("bigint").alias("rows"))
+    out.coalesce(max(1, len(tests) // 4)).write.mode("overwrite").partitionBy("test").parquet(root)
+    spark = out.sparkSession
+    back = spark.read.schema(out.drop("test").schema).parquet(root) if exists(spark, root) else out.drop("test")
+    return back.select("table_name", "test_name", "column_name", "failing_value", F.col("rows").cast("bigint").alias("rows"))
 
 
 def store_failures_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -291,7 +298,7 @@ def enforce_run_constraints_job(spark: SparkSession, folder: str, settings: Sett
 
 
 
-# Reference SQL (DuckDB, default settings) stating what the profiles and verdicts return.
+# Expected-result SQL (DuckDB, default settings) stating what the profiles and verdicts return.
 def _null_counts_sql() -> str:
     from .. import schemas
 

@@ -273,7 +273,7 @@ def alpha_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
 
 
 
-# Reference SQL (DuckDB, default settings) stating what each report returns.
+# Expected-result SQL (DuckDB, default settings) stating what each report returns.
 _HISTORY_WINDOW = "FROM data_quality_checks WHERE check_timestamp >= TIMESTAMP '2025-12-24 00:00:00'"
 
 QUALITY_HISTORY_SQL = "SELECT * " + _HISTORY_WINDOW + " ORDER BY check_timestamp DESC, id DESC"

@@ -357,3 +357,180 @@ SELECT COUNT(*) > 0 AND COUNT(*) FILTER (WHERE action IS NULL OR action NOT IN (
        CAST([] AS VARCHAR[]) AS missing_columns
 FROM raw_transactions
 """
+
+CHECK_FRESHNESS_SQL = """
+SELECT 'market_data_freshness' AS check_name, accuracy >= 95 AS passed, accuracy, total_records,
+       MAP {'fresh_records': CAST(fresh AS DOUBLE), 'threshold_hours': 24.0} AS details
+FROM (SELECT COUNT(*) AS total_records,
+             COUNT(*) FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2025-12-30 23:00:00+00') AS fresh,
+             CASE WHEN COUNT(*) > 0 THEN CAST(COUNT(*) FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2025-12-30 23:00:00+00') AS DOUBLE) / COUNT(*) * 100 ELSE 0.0 END AS accuracy
+      FROM raw_market_data WHERE "timestamp" >= TIMESTAMPTZ '2025-12-29 00:00:00+00')
+"""
+
+CHECK_PRICE_VALIDITY_SQL = """
+SELECT 'price_validity' AS check_name, accuracy >= 99 AS passed, accuracy, total_records,
+       MAP {'valid_records': CAST(valid AS DOUBLE), 'zero_negative_prices': CAST(nonpos AS DOUBLE),
+            'avg_price': COALESCE(avg_price, 0.0), 'min_price': COALESCE(min_price, 0.0), 'max_price': COALESCE(max_price, 0.0)} AS details
+FROM (SELECT COUNT(*) AS total_records,
+             COUNT(*) FILTER (WHERE price BETWEEN 0.01 AND 50000) AS valid,
+             COUNT(*) FILTER (WHERE price <= 0) AS nonpos,
+             CAST(AVG(price) AS DOUBLE) AS avg_price, CAST(MIN(price) AS DOUBLE) AS min_price, CAST(MAX(price) AS DOUBLE) AS max_price,
+             CASE WHEN COUNT(*) > 0 THEN CAST(COUNT(*) FILTER (WHERE price BETWEEN 0.01 AND 50000) AS DOUBLE) / COUNT(*) * 100 ELSE 0.0 END AS accuracy
+      FROM raw_market_data WHERE "timestamp" >= TIMESTAMPTZ '2025-12-30 00:00:00+00')
+"""
+
+CHECK_PORTFOLIO_CONSISTENCY_SQL = """
+SELECT 'portfolio_consistency' AS check_name, accuracy >= 99 AS passed, accuracy, total_records,
+       MAP {'unique_symbols': CAST(syms AS DOUBLE), 'large_positions': CAST(large AS DOUBLE),
+            'negative_shares': CAST(total_records - ps AS DOUBLE), 'negative_costs': CAST(total_records - pc AS DOUBLE)} AS details
+FROM (SELECT COUNT(*) AS total_records, COUNT(*) FILTER (WHERE shares > 0) AS ps, COUNT(*) FILTER (WHERE avg_cost > 0) AS pc,
+             COUNT(DISTINCT symbol) AS syms, COUNT(*) FILTER (WHERE shares * avg_cost > 1000000) AS large,
+             CASE WHEN COUNT(*) > 0 THEN CAST(COUNT(*) FILTER (WHERE shares > 0) + COUNT(*) FILTER (WHERE avg_cost > 0) AS DOUBLE) / (2 * COUNT(*)) * 100 ELSE 0.0 END AS accuracy
+      FROM raw_portfolio_holdings WHERE shares > 0)
+"""
+
+CHECK_TRANSACTION_INTEGRITY_SQL = """
+SELECT 'transaction_integrity' AS check_name, accuracy >= 98 AS passed, accuracy, total_records,
+       MAP {'valid_actions': CAST(va AS DOUBLE), 'positive_shares': CAST(ps AS DOUBLE),
+            'positive_prices': CAST(pp AS DOUBLE), 'valid_dates': CAST(vd AS DOUBLE)} AS details
+FROM (SELECT COUNT(*) AS total_records,
+             COUNT(*) FILTER (WHERE action IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT')) AS va,
+             COUNT(*) FILTER (WHERE shares > 0) AS ps, COUNT(*) FILTER (WHERE price > 0) AS pp,
+             COUNT(*) FILTER (WHERE transaction_date <= DATE '2025-12-31') AS vd,
+             CASE WHEN COUNT(*) > 0 THEN CAST(COUNT(*) FILTER (WHERE action IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT'))
+                  + COUNT(*) FILTER (WHERE shares > 0) + COUNT(*) FILTER (WHERE price > 0)
+                  + COUNT(*) FILTER (WHERE transaction_date <= DATE '2025-12-31') AS DOUBLE) / (4 * COUNT(*)) * 100 ELSE 0.0 END AS accuracy
+      FROM raw_transactions WHERE transaction_date >= DATE '2024-12-31')
+"""
+
+CHECK_COMPLETENESS_SQL = """
+SELECT 'data_completeness' AS check_name, accuracy >= 66 AS passed, accuracy, md + ph + tx AS total_records,
+       MAP {'market_data': CAST(md AS DOUBLE), 'portfolio_holdings': CAST(ph AS DOUBLE), 'transactions': CAST(tx AS DOUBLE)} AS details
+FROM (SELECT md, ph, tx, CAST((CASE WHEN md >= 1 THEN 1 ELSE 0 END) + (CASE WHEN ph >= 1 THEN 1 ELSE 0 END) + 1 AS DOUBLE) * 100 / 3 AS accuracy
+      FROM (SELECT (SELECT COUNT(*) FROM raw_market_data WHERE "timestamp" >= TIMESTAMPTZ '2025-12-31 00:00:00+00') AS md,
+                   (SELECT COUNT(*) FROM raw_portfolio_holdings WHERE shares > 0) AS ph,
+                   (SELECT COUNT(*) FROM raw_transactions WHERE transaction_date >= DATE '2025-12-01') AS tx))
+"""
+
+RUN_ALL_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, CAST(NULL AS VARCHAR) AS error FROM ({q})"
+    for q in (CHECK_FRESHNESS_SQL, CHECK_PRICE_VALIDITY_SQL, CHECK_PORTFOLIO_CONSISTENCY_SQL, CHECK_TRANSACTION_INTEGRITY_SQL, CHECK_COMPLETENESS_SQL)
+)
+
+QUALITY_CHECK_RUN_SQL = (
+    "SELECT CAST(COUNT(*) AS INTEGER) AS total_checks, CAST(COUNT(*) FILTER (WHERE passed) AS INTEGER) AS passed_checks, "
+    "CAST(COUNT(*) FILTER (WHERE NOT passed) AS INTEGER) AS failed_checks, "
+    "CAST(COUNT(*) FILTER (WHERE passed) AS DOUBLE) * 100 / COUNT(*) AS overall_score, "
+    "CAST(COUNT(*) FILTER (WHERE passed) AS DOUBLE) * 100 / COUNT(*) >= 60 AS gate_passed FROM (" + RUN_ALL_CHECKS_SQL + ")"
+)
+
+
+def _rules_sql(table: str, rules: list[tuple[str, str]], keep: str) -> str:
+    cases = ", ".join(f"CASE WHEN NOT COALESCE({pred}, true) THEN '{name}' END" for name, pred in rules)
+    failed = f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+    return f"SELECT {keep}, len({failed}) = 0 AS accepted, CAST({failed} AS VARCHAR[]) AS failed_rules FROM {table}"
+
+
+def _nn(c: str) -> tuple[str, str]:
+    return f"{c}_not_null", f'"{c}" IS NOT NULL'
+
+
+def _len(c: str, n: int) -> tuple[str, str]:
+    return f"{c}_length", f'length("{c}") <= {n}'
+
+
+ENFORCE_PRICE_CONSTRAINTS_SQL = _rules_sql(
+    "raw_market_data",
+    [
+        _nn("symbol"), _len("symbol", 20), _nn("price"), ("price_positive", "price > 0"),
+        ("price_range", "price BETWEEN 0.01 AND 100000"), ("volume_nonnegative", "volume >= 0"), _nn("timestamp"),
+        ("timestamp_not_future", '"timestamp" <= TIMESTAMPTZ \'2025-12-31 23:00:00+00\''), _nn("source"), _len("source", 50),
+    ],
+    "id",
+)
+
+ENFORCE_HOLDING_CONSTRAINTS_SQL = _rules_sql(
+    "raw_portfolio_holdings",
+    [
+        _nn("account_id"), _len("account_id", 100), _nn("symbol"), _len("symbol", 20), _nn("shares"),
+        ("shares_nonnegative", "shares >= 0"), _nn("avg_cost"), ("avg_cost_positive", "avg_cost > 0"),
+        _len("sector", 100), _len("industry", 100), _len("asset_class", 50), _len("currency", 3),
+    ],
+    "id",
+)
+
+ENFORCE_TRANSACTION_CONSTRAINTS_SQL = _rules_sql(
+    "raw_transactions",
+    [
+        _nn("transaction_id"), _len("transaction_id", 255), _nn("account_id"), _len("account_id", 100),
+        _nn("transaction_date"), ("transaction_date_not_future", "transaction_date <= DATE '2025-12-31'"),
+        _nn("symbol"), _len("symbol", 20), _nn("action"),
+        ("action_allowed", "action IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT', 'TRANSFER_IN', 'TRANSFER_OUT')"),
+        ("shares_positive", "shares > 0"), ("price_positive", "price > 0"), ("fees_nonnegative", "fees >= 0"),
+        ("settlement_not_before_trade", "settlement_date >= transaction_date"),
+        _len("currency", 3), _len("exchange", 20), _len("source", 50),
+    ],
+    "transaction_id, account_id, transaction_date, symbol, action",
+)
+
+ENFORCE_INDICATOR_CONSTRAINTS_SQL = _rules_sql(
+    "raw_economic_indicators",
+    [
+        _nn("indicator_name"), _len("indicator_name", 100), _nn("indicator_value"), _nn("indicator_date"),
+        _len("frequency", 20), _len("units", 50), _nn("source"), _len("source", 50),
+    ],
+    "id",
+)
+
+ENFORCE_RUN_CONSTRAINTS_SQL = _rules_sql(
+    "job_runs",
+    [
+        _nn("dag_id"), _len("dag_id", 100), _nn("run_id"), _len("run_id", 250), _len("task_id", 100),
+        _nn("start_time"), _nn("status"), ("status_allowed", "status IN ('RUNNING', 'SUCCESS', 'FAILED', 'SKIPPED')"),
+    ],
+    "id",
+)
+
+
+def _range_sql(table: str, col: str, lo: str | None, hi: str | None) -> str:
+    bad = " OR ".join(p for p in (f"{col} < {lo}" if lo is not None else "", f"{col} > {hi}" if hi is not None else "") if p)
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({lo if lo is not None else 'NULL'} AS DOUBLE) AS min_value, "
+        f"CAST({hi if hi is not None else 'NULL'} AS DOUBLE) AS max_value, COUNT({col}) AS checked, "
+        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND ({bad})) AS violations, "
+        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND ({bad})) = 0 AS passed FROM {table}"
+    )
+
+
+RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join(_range_sql(*t) for t in E.RANGE_TESTS)
+
+ACTION_SET_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS value_set, COUNT(*) FILTER (WHERE action NOT IN ({', '.join(repr(v) for v in values)})) AS violations, "
+    f"COALESCE(list_sort(list_distinct(list(action) FILTER (WHERE action NOT IN ({', '.join(repr(v) for v in values)})))), CAST([] AS VARCHAR[])) AS bad_values, "
+    f"COUNT(*) FILTER (WHERE action NOT IN ({', '.join(repr(v) for v in values)})) = 0 AS passed "
+    f"FROM raw_transactions WHERE action IS NOT NULL"
+    for name, values in E.ACTION_SETS
+)
+
+
+def _source_test_sql(t) -> str:
+    head = f"SELECT '{t.table}' AS table_name, '{t.kind}' AS test_name, '{t.column_name}' AS column_name, "
+    c = f'"{t.columns[0]}"'
+    if t.kind == "not_null":
+        return head + f"COUNT(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t.table}"
+    if t.kind == "accepted_range":
+        bad = " OR ".join(p for p in (f"{c} < {t.min_value}" if t.min_value is not None else "", f"{c} > {t.max_value}" if t.max_value is not None else "") if p)
+        return head + f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND ({bad})) AS failures FROM {t.table}"
+    if t.kind == "accepted_values":
+        vals = ", ".join(repr(v) for v in t.values)
+        return head + f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({vals})) AS failures FROM {t.table}"
+    keys = ", ".join(f'"{k}"' for k in t.columns)
+    where = f" WHERE {c} IS NOT NULL" if t.kind == "unique" else ""
+    return head + f"CAST(COALESCE(SUM(n), 0) AS BIGINT) AS failures FROM (SELECT {keys}, COUNT(*) AS n FROM {t.table}{where} GROUP BY {keys} HAVING COUNT(*) > 1)"
+
+
+RUN_SOURCE_TESTS_SQL = (
+    "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status FROM ("
+    + "\nUNION ALL\n".join(_source_test_sql(t) for t in E.SOURCE_TESTS)
+    + ")"
+)

@@ -171,3 +171,71 @@ def parse_company_info(landed: DataFrame) -> DataFrame:
         whole(v, "$.results.total_employees").alias("total_employees"),
         *[F.try_variant_get(v, f"$.results.{f}", "double").alias(f) for f in PROFILE_NUMBERS],
     )
+
+
+# Expected-result SQL (DuckDB) stating what each parser returns.
+_NUMERIC = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+
+
+def _ok_sql(endpoint: str) -> str:
+    return (
+        f"SELECT * FROM landed_responses WHERE endpoint = '{endpoint}' AND json_valid(body) "
+        "AND json_type(body) = 'OBJECT' AND COALESCE(json_extract_string(body, '$.status'), '') <> 'ERROR'"
+    )
+
+
+def _p4_sql(path: str, doc: str = "body") -> str:
+    return f"CAST(ROUND(CAST(json_extract({doc}, '{path}') AS DECIMAL(38,10)), 4) AS DECIMAL(19,4))"
+
+
+def _whole_sql(path: str, doc: str = "body") -> str:
+    return f"CAST(trunc(CAST(json_extract({doc}, '{path}') AS DOUBLE)) AS BIGINT)"
+
+
+PARSE_LAST_TRADES_SQL = f"""
+WITH ok AS ({_ok_sql('last_trade')})
+SELECT response_id, received_at, json_extract_string(body, '$.results.T') AS symbol,
+       {_p4_sql('$.results.p')} AS price, {_whole_sql('$.results.s')} AS volume,
+       make_timestamp(CAST(CAST(json_extract(body, '$.results.t') AS HUGEINT) // 1000 AS BIGINT)) AS "timestamp"
+FROM ok
+WHERE json_type(body, '$.results') = 'OBJECT' AND json_type(body, '$.results.T') = 'VARCHAR'
+  AND json_type(body, '$.results.p') IN {_NUMERIC} AND json_type(body, '$.results.s') IN {_NUMERIC}
+  AND json_type(body, '$.results.t') IN {_NUMERIC}
+"""
+
+PARSE_OPEN_CLOSE_SQL = f"""
+WITH ok AS ({_ok_sql('open_close')})
+SELECT response_id, json_extract_string(body, '$.symbol') AS symbol, CAST(request_date AS TIMESTAMP) AS "timestamp",
+       {_p4_sql('$.close')} AS price, {_p4_sql('$.open')} AS open_price, {_p4_sql('$.high')} AS high_price,
+       {_p4_sql('$.low')} AS low_price, {_p4_sql('$.close')} AS close_price, {_whole_sql('$.volume')} AS volume
+FROM ok
+WHERE json_type(body, '$.symbol') = 'VARCHAR'
+  AND json_type(body, '$.open') IN {_NUMERIC} AND json_type(body, '$.high') IN {_NUMERIC}
+  AND json_type(body, '$.low') IN {_NUMERIC} AND json_type(body, '$.close') IN {_NUMERIC}
+  AND json_type(body, '$.volume') IN {_NUMERIC}
+"""
+
+PARSE_DAILY_BARS_SQL = f"""
+WITH ok AS ({_ok_sql('daily_bars')}),
+arr AS (SELECT response_id, received_at, request_symbol, CAST(json_extract(body, '$.results') AS JSON[]) AS bars
+        FROM ok WHERE json_type(body, '$.results') = 'ARRAY'),
+good AS (SELECT * FROM arr WHERE len(bars) > 0 AND list_bool_and(list_transform(bars, lambda b: COALESCE(
+           json_type(b, '$.t') IN {_NUMERIC} AND json_type(b, '$.o') IN {_NUMERIC} AND json_type(b, '$.h') IN {_NUMERIC}
+           AND json_type(b, '$.l') IN {_NUMERIC} AND json_type(b, '$.c') IN {_NUMERIC} AND json_type(b, '$.v') IN {_NUMERIC}, false)))),
+bar AS (SELECT response_id, received_at, request_symbol, unnest(bars) AS b FROM good)
+SELECT response_id, received_at, request_symbol AS symbol,
+       make_timestamp(CAST(CAST(json_extract(b, '$.t') AS HUGEINT) * 1000 AS BIGINT)) AS "timestamp",
+       {_p4_sql('$.c', 'b')} AS price, {_p4_sql('$.o', 'b')} AS open_price, {_p4_sql('$.h', 'b')} AS high_price,
+       {_p4_sql('$.l', 'b')} AS low_price, {_p4_sql('$.c', 'b')} AS close_price, {_whole_sql('$.v', 'b')} AS volume
+FROM bar
+"""
+
+PARSE_COMPANY_INFO_SQL = f"""
+WITH ok AS ({_ok_sql('company_info')})
+SELECT response_id, received_at, json_extract_string(body, '$.results.ticker') AS symbol,
+       {", ".join(f"json_extract_string(body, '$.results.{f}') AS {f}" for f in PROFILE_TEXT)},
+       CAST(trunc(TRY_CAST(json_extract_string(body, '$.results.total_employees') AS DOUBLE)) AS BIGINT) AS total_employees,
+       {", ".join(f"TRY_CAST(json_extract_string(body, '$.results.{f}') AS DOUBLE) AS {f}" for f in PROFILE_NUMBERS)}
+FROM ok
+WHERE json_type(body, '$.results') = 'OBJECT' AND json_type(body, '$.results.ticker') = 'VARCHAR'
+"""

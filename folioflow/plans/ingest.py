@@ -347,3 +347,103 @@ def record_run_audit_job(spark: SparkSession, folder: str, settings: Settings =
     log = run_log(spark, work_dir(spark, "run_log"))
     return log.append_unseen(run_audit_row(t.market, t.holdings, t.transactions, settings, run_id))
 
+
+
+# Expected-result SQL (DuckDB, default settings) stating what the ingest and load jobs return.
+_ACTIVE_SQL = "SELECT DISTINCT symbol FROM raw_portfolio_holdings WHERE shares > 0"
+
+PRICE_SNAPSHOT_SQL = (
+    "WITH q AS (" + L.PARSE_LAST_TRADES_SQL + "), a AS (SELECT * FROM q WHERE symbol IN (" + _ACTIVE_SQL + ")), "
+    "n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY received_at DESC, response_id DESC) AS rn FROM a) "
+    "SELECT symbol, price, volume, CAST(NULL AS DECIMAL(19,4)) AS open_price, CAST(NULL AS DECIMAL(19,4)) AS high_price, "
+    "CAST(NULL AS DECIMAL(19,4)) AS low_price, price AS close_price, price AS adjusted_close, \"timestamp\", 'polygon' AS source "
+    "FROM n WHERE rn = 1"
+)
+
+CONFORM_SNAPSHOT_SQL = PRICE_SNAPSHOT_SQL
+
+FAILED_SYMBOLS_SQL = "SELECT symbol FROM (" + _ACTIVE_SQL + ") WHERE symbol NOT IN (SELECT symbol FROM (" + PRICE_SNAPSHOT_SQL + "))"
+
+INGEST_LAST_TRADES_SQL = (
+    "WITH q AS (" + L.PARSE_LAST_TRADES_SQL + "), a AS (SELECT * FROM q WHERE symbol IN (" + _ACTIVE_SQL + ") "
+    "AND length(symbol) <= 20 AND price > 0 AND price BETWEEN 0.01 AND 100000 AND (volume IS NULL OR volume >= 0) "
+    "AND \"timestamp\" IS NOT NULL AND \"timestamp\" <= TIMESTAMP '2025-12-31 23:00:00'), "
+    "n AS (SELECT *, row_number() OVER (PARTITION BY symbol, \"timestamp\" ORDER BY received_at DESC, response_id DESC) AS rn FROM a) "
+    "SELECT symbol, price, volume, CAST(NULL AS DECIMAL(19,4)) AS open_price, CAST(NULL AS DECIMAL(19,4)) AS high_price, "
+    "CAST(NULL AS DECIMAL(19,4)) AS low_price, price AS close_price, price AS adjusted_close, \"timestamp\", 'polygon' AS source "
+    "FROM n WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM raw_market_data m WHERE m.symbol = n.symbol "
+    "AND timezone('UTC', m.\"timestamp\") = n.\"timestamp\")"
+)
+
+LOAD_COMPANY_PROFILES_SQL = (
+    "SELECT * EXCLUDE (response_id, received_at, rn) FROM (SELECT *, row_number() OVER (PARTITION BY symbol "
+    "ORDER BY received_at DESC, response_id DESC) AS rn FROM (" + L.PARSE_COMPANY_INFO_SQL + ")) WHERE rn = 1"
+)
+
+BACKFILL_DAILY_BARS_SQL = (
+    "SELECT symbol, \"timestamp\", price, open_price, high_price, low_price, close_price, volume, "
+    "CAST(year(\"timestamp\") AS INTEGER) AS year, CAST(month(\"timestamp\") AS INTEGER) AS month FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY symbol, \"timestamp\" ORDER BY received_at DESC, response_id DESC) AS rn FROM ("
+    + L.PARSE_DAILY_BARS_SQL
+    + ")) WHERE rn = 1"
+)
+
+APPEND_NEW_KEYS_SQL = """
+WITH batch AS (SELECT *, row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY created_at, id) AS rn
+               FROM raw_market_data WHERE created_at >= TIMESTAMPTZ '2025-12-30 00:00:00+00')
+SELECT * EXCLUDE (rn) FROM batch b WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM raw_market_data s WHERE s.created_at < TIMESTAMPTZ '2025-12-30 00:00:00+00'
+  AND s.symbol = b.symbol AND s."timestamp" = b."timestamp")
+"""
+
+APPEND_NEW_INDICATORS_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY indicator_name, indicator_date ORDER BY created_at, id) AS rn
+FROM raw_economic_indicators) WHERE rn = 1
+"""
+
+WRITE_TIME_PARTITIONED_SQL = """
+SELECT *, CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year, CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month
+FROM raw_market_data
+"""
+
+RECORD_RUN_AUDIT_SQL = """
+SELECT 'daily_refresh' AS dag_id, 'manual__2025-12-31T23:00:00+00:00' AS run_id, 'record_run' AS task_id,
+       TIMESTAMP '2025-12-31 23:00:00' AS start_time, 'SUCCESS' AS status,
+       CAST((SELECT COUNT(*) FROM raw_market_data WHERE CAST(timezone('UTC', created_at) AS DATE) = DATE '2025-12-31')
+          + (SELECT COUNT(*) FROM raw_portfolio_holdings)
+          + (SELECT COUNT(*) FROM raw_transactions WHERE CAST(timezone('UTC', created_at) AS DATE) = DATE '2025-12-31') AS BIGINT) AS records_processed,
+       CAST(NULL AS VARCHAR) AS error_message
+"""
+
+LOAD_HOLDINGS_SNAPSHOT_SQL = """
+WITH ok AS (
+  SELECT * FROM raw_portfolio_holdings
+  WHERE account_id IS NOT NULL AND length(account_id) <= 100 AND symbol IS NOT NULL AND length(symbol) <= 20
+    AND shares IS NOT NULL AND shares >= 0 AND avg_cost IS NOT NULL AND avg_cost > 0
+    AND COALESCE(length(sector) <= 100, true) AND COALESCE(length(industry) <= 100, true)
+    AND COALESCE(length(asset_class) <= 50, true) AND COALESCE(length(currency) <= 3, true)
+), kept AS (SELECT *, row_number() OVER (PARTITION BY account_id, symbol ORDER BY updated_at DESC, id DESC) AS rn FROM ok)
+SELECT id, account_id, symbol, shares, avg_cost, CAST(ROUND(shares * avg_cost, 2) AS DECIMAL(19,2)) AS cost_basis,
+       sector, industry, asset_class, currency, updated_at, created_at
+FROM kept WHERE rn = 1
+"""
+
+LOAD_RECENT_TRANSACTIONS_SQL = """
+WITH batch AS (SELECT DISTINCT * FROM raw_transactions WHERE transaction_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'),
+conflict AS (SELECT transaction_id FROM batch WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1),
+ok AS (
+  SELECT * FROM batch
+  WHERE transaction_id IS NOT NULL AND length(transaction_id) <= 255 AND account_id IS NOT NULL AND length(account_id) <= 100
+    AND transaction_date IS NOT NULL AND symbol IS NOT NULL AND length(symbol) <= 20
+    AND action IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT')
+    AND COALESCE(shares > 0, true) AND COALESCE(price > 0, true) AND COALESCE(fees >= 0, true)
+    AND COALESCE(settlement_date >= transaction_date, true)
+    AND COALESCE(length(currency) <= 3, true) AND COALESCE(length(exchange) <= 20, true) AND COALESCE(length(source) <= 50, true)
+    AND transaction_id NOT IN (SELECT transaction_id FROM conflict)
+)
+SELECT transaction_id, account_id, transaction_date, symbol, action, shares, price, fees,
+       CAST(ROUND(CASE WHEN action = 'BUY' THEN shares * price + fees WHEN action = 'SELL' THEN shares * price - fees
+                       ELSE shares * price END, 2) AS DECIMAL(19,2)) AS total_amount,
+       currency, exchange, settlement_date, notes, source, created_at
+FROM ok
+"""

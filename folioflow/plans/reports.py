@@ -337,3 +337,26 @@ PORTFOLIO_DAILY_RETURNS_SQL = (
     "SELECT account_id, trade_date, CASE WHEN SUM(weight) <> 0 THEN SUM(weight * daily_return) / SUM(weight) END AS daily_return, "
     "COUNT(*) AS positions FROM w GROUP BY account_id, trade_date"
 )
+
+SHARPE_RATIO_SQL = (
+    "SELECT account_id, COUNT(daily_return) AS days, AVG(daily_return) AS mean_daily_return, "
+    "CASE WHEN COUNT(daily_return) >= 2 THEN sqrt(252) * stddev_samp(daily_return) END AS volatility, "
+    "CASE WHEN COUNT(daily_return) >= 2 AND stddev_samp(daily_return) <> 0 THEN (252 * AVG(daily_return) - 0.05) / (sqrt(252) * stddev_samp(daily_return)) END AS sharpe_ratio "
+    "FROM (" + PORTFOLIO_DAILY_RETURNS_SQL + ") WHERE daily_return IS NOT NULL GROUP BY account_id"
+)
+
+_BENCHMARK_SQL = """
+SELECT trade_date, CAST(price AS DOUBLE) / CAST(lag(price) OVER (ORDER BY trade_date) AS DOUBLE) - 1 AS benchmark_return FROM (
+  SELECT price, CAST(timezone('UTC', "timestamp") AS DATE) AS trade_date,
+         row_number() OVER (PARTITION BY CAST(timezone('UTC', "timestamp") AS DATE) ORDER BY "timestamp" DESC, created_at DESC, id DESC) AS rn
+  FROM raw_benchmark_data WHERE symbol = 'SPY' AND "timestamp" <= TIMESTAMPTZ '2025-12-31 23:00:00+00'
+) WHERE rn = 1
+"""
+
+ALPHA_SQL = (
+    "WITH p AS (" + PORTFOLIO_DAILY_RETURNS_SQL + "), b AS (SELECT * FROM (" + _BENCHMARK_SQL + ") WHERE benchmark_return IS NOT NULL) "
+    "SELECT account_id, COUNT(*) AS shared_days, exp(SUM(ln(1 + daily_return))) - 1 AS portfolio_return, "
+    "exp(SUM(ln(1 + benchmark_return))) - 1 AS benchmark_return, "
+    "(exp(SUM(ln(1 + daily_return))) - 1) - (exp(SUM(ln(1 + benchmark_return))) - 1) AS alpha "
+    "FROM p JOIN b USING (trade_date) WHERE daily_return IS NOT NULL GROUP BY account_id"
+)

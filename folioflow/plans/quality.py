@@ -534,3 +534,36 @@ RUN_SOURCE_TESTS_SQL = (
     + "\nUNION ALL\n".join(_source_test_sql(t) for t in E.SOURCE_TESTS)
     + ")"
 )
+
+RUN_CHECKPOINT_SQL = """
+WITH p AS (SELECT * FROM raw_market_data WHERE "timestamp" >= TIMESTAMPTZ '2025-12-30 00:00:00+00'),
+h AS (SELECT * FROM raw_portfolio_holdings WHERE shares > 0),
+t AS (SELECT * FROM raw_transactions WHERE transaction_date >= DATE '2025-12-01'),
+r AS (
+  SELECT 'raw_market_data_suite' AS suite_name, [
+    (SELECT COUNT(*) BETWEEN 1 AND 10000 FROM p),
+    (SELECT COUNT(*) FILTER (WHERE symbol IS NULL) = 0 FROM p),
+    (SELECT COUNT(*) FILTER (WHERE price IS NULL) = 0 FROM p),
+    (SELECT COUNT(*) FILTER (WHERE price IS NOT NULL AND (price < 0.01 OR price > 100000)) = 0 FROM p),
+    true, true] AS ok
+  UNION ALL
+  SELECT 'raw_portfolio_holdings_suite', [
+    (SELECT COUNT(*) BETWEEN 1 AND 1000 FROM h),
+    (SELECT COUNT(*) FILTER (WHERE symbol IS NULL) = 0 FROM h),
+    (SELECT COUNT(*) FILTER (WHERE shares IS NULL) = 0 FROM h),
+    (SELECT COUNT(*) FILTER (WHERE shares < 0) = 0 FROM h),
+    (SELECT COUNT(*) FILTER (WHERE avg_cost IS NOT NULL AND (avg_cost < 0.01 OR avg_cost > 100000)) = 0 FROM h),
+    (SELECT COUNT(*) FILTER (WHERE symbol IS NOT NULL AND NOT regexp_full_match(symbol, '[A-Z]{1,5}')) = 0 FROM h)]
+  UNION ALL
+  SELECT 'raw_transactions_suite', [
+    (SELECT COUNT(*) FILTER (WHERE transaction_id IS NULL) = 0 FROM t),
+    (SELECT COALESCE(SUM(n), 0) = 0 FROM (SELECT COUNT(*) AS n FROM t WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1)),
+    (SELECT COUNT(*) FILTER (WHERE action IS NOT NULL AND action NOT IN ('BUY', 'SELL', 'DIVIDEND', 'SPLIT', 'TRANSFER_IN', 'TRANSFER_OUT')) = 0 FROM t),
+    (SELECT COUNT(*) FILTER (WHERE shares < 0) = 0 FROM t),
+    (SELECT COUNT(*) FILTER (WHERE price IS NOT NULL AND (price < 0.01 OR price > 100000)) = 0 FROM t)]
+)
+SELECT suite_name, CAST(len(ok) AS INTEGER) AS evaluated, CAST(len(list_filter(ok, lambda x: x)) AS INTEGER) AS successful,
+       len(list_filter(ok, lambda x: x)) = len(ok) AS success,
+       CAST(ROUND(CAST(len(list_filter(ok, lambda x: x)) AS DECIMAL(10,0)) * 100 / len(ok), 2) AS DECIMAL(5,2)) AS success_percent
+FROM r
+"""

@@ -360,3 +360,18 @@ ALPHA_SQL = (
     "(exp(SUM(ln(1 + daily_return))) - 1) - (exp(SUM(ln(1 + benchmark_return))) - 1) AS alpha "
     "FROM p JOIN b USING (trade_date) WHERE daily_return IS NOT NULL GROUP BY account_id"
 )
+
+POSITIONS_REPORT_SQL = (
+    "WITH" + V._QUOTES_SQL + ", totals AS (SELECT SUM(mv) AS t_mv FROM valued) "
+    "SELECT account_id, symbol, CAST(round_even(shares, 2) AS DOUBLE) AS shares, CAST(round_even(avg_cost, 2) AS DOUBLE) AS avg_cost, "
+    "CAST(round_even(CAST(current_price AS DECIMAL(19,4)), 2) AS DOUBLE) AS current_price, "
+    "CAST(round_even(mv, 0) AS DOUBLE) AS market_value, CAST(round_even(pnl, 0) AS DOUBLE) AS unrealized_pnl, "
+    "CASE WHEN cost_basis > 0 THEN round_even(CAST(pnl * 100 AS DOUBLE) / CAST(cost_basis AS DOUBLE), 1) ELSE 0.0 END AS return_percentage, "
+    "CASE WHEN t_mv > 0 THEN round_even(CAST(mv * 100 AS DOUBLE) / CAST(t_mv AS DOUBLE), 1) ELSE 0.0 END AS allocation_percentage, "
+    "CASE WHEN cost_basis > 0 AND pnl * 100 > 20 * cost_basis THEN 'Strong Performer' "
+    "WHEN cost_basis > 0 AND pnl * 100 > 5 * cost_basis THEN 'Good Performer' "
+    "WHEN cost_basis <= 0 OR pnl * 100 > -5 * cost_basis THEN 'Neutral' "
+    "WHEN pnl * 100 > -20 * cost_basis THEN 'Underperformer' ELSE 'Poor Performer' END AS performance_category, "
+    "CASE WHEN t_mv > 0 AND mv * 5 > t_mv THEN 'High Concentration' WHEN t_mv > 0 AND mv * 10 > t_mv THEN 'Medium Concentration' "
+    "ELSE 'Diversified' END AS concentration_risk FROM valued CROSS JOIN totals ORDER BY mv DESC"
+)

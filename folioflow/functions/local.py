@@ -33,17 +33,18 @@ def literal(value, data_type: DataType) -> Column:
 
 
 def literal_frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
-    """A DataFrame of ``rows`` (tuples, dicts or Rows) with ``schema``, one partition."""
+    """A DataFrame of ``rows`` (tuples, dicts or Rows) with ``schema``, one partition.
+
+    All rows become one array of structs exploded by ``inline``: a single
+    plan node however many rows there are.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     seed = spark.range(0, 1, 1, 1)
-    frames = []
+    structs = []
     for row in rows:
         values = row.asDict() if hasattr(row, "asDict") else (row if isinstance(row, dict) else dict(zip(schema.names, row)))
-        frames.append(seed.select(*[literal(values[f.name], f.dataType).alias(f.name) for f in schema.fields]))
-    if not frames:
+        structs.append(F.struct(*[literal(values[f.name], f.dataType).alias(f.name) for f in schema.fields]))
+    if not structs:
         return seed.where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.coalesce(1)
+    return seed.select(F.inline(F.array(*structs))).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

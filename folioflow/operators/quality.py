@@ -215,6 +215,17 @@ def run_all_checks(
         ("transaction_integrity", ("transactions",), lambda t: integrity_check(t, settings)),
         ("data_completeness", ("market", "holdings", "transactions"), lambda m, h, t: completeness_check(m, h, t, settings)),
     ]
+    if not any(isinstance(v, Exception) for v in stats.values()):
+        # Normal case: the five projections of the one-row statistics in one job.
+        try:
+            union = None
+            for _, needs, build in builders:
+                frame = build(*[stats[n] for n in needs]).withColumn("error", F.lit(None).cast("string"))
+                union = frame if union is None else union.unionByName(frame)
+            rows = [(r.check_name, r.passed, r.accuracy, r.total_records, dict(r.details), None) for r in union.collect()]
+            return literal_frame(spark, rows, StructType.fromDDL(RUN_DDL))
+        except Exception:  # fall back to one check at a time to isolate the failure
+            pass
     rows = []
     for name, needs, build in builders:
         errors = [stats[n] for n in needs if isinstance(stats[n], Exception)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
@@ -43,11 +43,6 @@ def time_weighted_return(closes: DataFrame, start: dt.date | None = None, end: d
     )
 
 
-def with_prev_date(closes: DataFrame) -> DataFrame:
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    return closes.withColumn("prev_date", F.lag("trade_date").over(w))
-
-
 def account_positions(holdings: DataFrame) -> DataFrame:
     """Current shares per (account, symbol) over valid holdings, repeats added."""
     return (
@@ -66,10 +61,18 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     """
     positions = account_positions(holdings)
     rets = closes.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "daily_return", "prev_close")
+    # The join multiplies rows (each position meets every trading day of its
+    # symbol). The closes are a small aggregate that AQE would coalesce into a
+    # single partition, leaving the whole expansion to one task; an explicit
+    # round-robin spread keeps it on every core.
+    parts = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rets = rets.repartition(parts)
     weighted = positions.join(rets, "symbol").select(
         "account_id",
         "trade_date",
-        (F.col("shares") * F.col("prev_close")).cast("double").alias("_w"),
+        # Weights only scale returns, so double precision is enough; it keeps the
+        # per-row arithmetic off the arbitrary-precision decimal path.
+        (F.col("shares").cast("double") * F.col("prev_close").cast("double")).alias("_w"),
         "daily_return",
     )
     return (

@@ -189,13 +189,18 @@ def row_count_expectations_job(
 def schema_conformance_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     from .. import schemas
 
-    actual = {}
-    for name in schemas.TABLE_COLUMNS:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def footer(name):
         try:
-            actual[name] = read_file_schema(spark, folder, name)
+            return name, read_file_schema(spark, folder, name)
         except Exception:  # a missing table reports every column as missing
-            continue
-    return E.schema_conformance_frame(spark, actual)
+            return name, None
+
+    # Footer reads are independent small jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLE_COLUMNS)) as pool:
+        found = dict(pool.map(footer, schemas.TABLE_COLUMNS))
+    return E.schema_conformance_frame(spark, {k: v for k, v in found.items() if v is not None})
 
 
 def suite_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, run_id: str = "manual", out: str | None = None) -> DataFrame:

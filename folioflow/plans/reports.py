@@ -332,7 +332,7 @@ PORTFOLIO_DAILY_RETURNS_SQL = (
     + P.DAILY_CLOSES_SQL
     + ")), pos AS (SELECT account_id, symbol, SUM(shares) AS shares FROM raw_portfolio_holdings "
     "WHERE shares > 0 AND avg_cost > 0 GROUP BY account_id, symbol), "
-    "w AS (SELECT account_id, trade_date, CAST(pos.shares * prev_close AS DOUBLE) AS weight, daily_return "
+    "w AS (SELECT account_id, trade_date, CAST(pos.shares AS DOUBLE) * CAST(prev_close AS DOUBLE) AS weight, daily_return "
     "FROM pos JOIN closes USING (symbol) WHERE daily_return IS NOT NULL) "
     "SELECT account_id, trade_date, CASE WHEN SUM(weight) <> 0 THEN SUM(weight * daily_return) / SUM(weight) END AS daily_return, "
     "COUNT(*) AS positions FROM w GROUP BY account_id, trade_date"

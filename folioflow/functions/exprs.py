@@ -26,10 +26,28 @@ def ts_lit(value: dt.datetime) -> Column:
 
 
 def ntz_lit(value: dt.datetime) -> Column:
-    """The UTC wall-clock time of an instant as a TIMESTAMP_NTZ literal."""
+    """The UTC wall-clock time of an instant as a TIMESTAMP_NTZ literal.
+
+    Built from text, so neither the session nor the Python time zone applies.
+    """
     if value.tzinfo is not None:
         value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_text(col: Column | str) -> Column:
+    """A TIMESTAMP as 'yyyy-MM-dd HH:mm:ss.ffffff' in UTC, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.unix_micros(c)
+    of_day = micros - F.floor(micros / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
+    return F.format_string(
+        "%s %02d:%02d:%02d.%06d",
+        F.date_format(utc_date(c), "yyyy-MM-dd"),
+        (of_day / 3_600_000_000).cast("int"),
+        ((of_day % 3_600_000_000) / 60_000_000).cast("int"),
+        ((of_day % 60_000_000) / 1_000_000).cast("int"),
+        (of_day % 1_000_000).cast("int"),
+    )
 
 
 def date_lit(value: dt.date) -> Column:

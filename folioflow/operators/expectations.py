@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..config import CORE_ACTIONS, STORED_ACTIONS
-from ..functions.exprs import dec
+from ..functions.exprs import dec, utc_text
 from ..functions.local import literal_frame
 from .. import schemas
 
@@ -264,7 +264,9 @@ def run_source_tests(tables: dict[str, DataFrame], tests: tuple[Test, ...] = SOU
 def as_text(col: Column, data_type) -> Column:
     """A value as text: decimals at full scale, timestamps with microseconds."""
     name = data_type.typeName()
-    if name in ("timestamp", "timestamp_ntz"):
+    if name == "timestamp":
+        return utc_text(col)
+    if name == "timestamp_ntz":
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return col.cast("string")
 

@@ -23,7 +23,7 @@ from ..schemas import PRICE_COLUMNS, PRICE_LAYOUT, TABLE_COLUMNS
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
-from ..storage import KeyedStore, exists, first_per_key, materialize, write_time_partitioned
+from ..storage import KeyedStore, exists, first_per_key, materialize, with_year_month, write_time_partitioned
 
 # ---------------------------------------------------------------- quotes
 
@@ -88,7 +88,7 @@ def failed_symbols(landed: DataFrame, holdings: DataFrame, settings: Settings =
 
 def price_store(spark: SparkSession, market: DataFrame, log_path: str) -> KeyedStore:
     """The price table as a keyed store: the raw table plus appended batches."""
-    return KeyedStore(spark, log_path, list(PRICE_COLUMNS), ["symbol", "timestamp"], base=[market])
+    return KeyedStore(spark, log_path, list(PRICE_COLUMNS), ["symbol", "timestamp"], base=[market], range_key="timestamp")
 
 
 def with_audit_columns(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -117,7 +117,12 @@ def backfill_daily_bars(landed: DataFrame, path: str) -> DataFrame:
     cols = ["symbol", "timestamp", "price", "open_price", "high_price", "low_price", "close_price", "volume"]
     new = bars.select(*cols)
     if exists(spark, path):
-        new = new.join(spark.read.parquet(path).select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
+        # Only the written months the new bars fall in can hold their keys:
+        # the month bounds prune partition folders before any file is read.
+        lo, hi = with_year_month(new).agg(F.min(F.col("year") * 100 + F.col("month")), F.max(F.col("year") * 100 + F.col("month"))).first()
+        if lo is not None:
+            written = spark.read.parquet(path).where((F.col("year") * 100 + F.col("month")).between(lo, hi))
+            new = new.join(written.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
     write_time_partitioned(new, path, mode="append")
     return spark.read.parquet(path).select(*cols, F.col("year").cast("int"), F.col("month").cast("int"))
 
@@ -323,14 +328,19 @@ def append_new_keys_job(spark: SparkSession, folder: str, settings: Settings = D
     cut = cutoff or dt.datetime(2025, 12, 30, tzinfo=dt.timezone.utc)
     market = Tables(spark, folder).market
     store = KeyedStore(
-        spark, work_dir(spark, "price_store"), list(PRICE_COLUMNS), ["symbol", "timestamp"], base=[market.where(F.col("created_at") < ts_lit(cut))]
+        spark,
+        work_dir(spark, "price_store"),
+        list(PRICE_COLUMNS),
+        ["symbol", "timestamp"],
+        base=[market.where(F.col("created_at") < ts_lit(cut))],
+        range_key="timestamp",
     )
     return append_new_keys(market.where(F.col("created_at") >= ts_lit(cut)), store, ["created_at", "id"])
 
 
 def append_new_indicators_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     rows = Tables(spark, folder).raw_economic_indicators
-    store = KeyedStore(spark, work_dir(spark, "economic_indicators"), rows.columns, ["indicator_name", "indicator_date"])
+    store = KeyedStore(spark, work_dir(spark, "economic_indicators"), rows.columns, ["indicator_name", "indicator_date"], range_key="indicator_date")
     return append_new_keys(rows, store, ["created_at", "id"])
 
 

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from .functions.exprs import utc_date
 
@@ -57,12 +58,25 @@ class KeyedStore:
     reading the store unions the base tables with every committed batch.
     """
 
-    def __init__(self, spark: SparkSession, log_path: str, columns: list[str], keys: list[str], base: list[DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        log_path: str,
+        columns: list[str],
+        keys: list[str],
+        base: list[DataFrame] | None = None,
+        range_key: str | None = None,
+    ):
+        """``range_key``, a key column such as an observation time, lets an
+        append read only the stored keys inside the batch's range of that
+        column: a matching key must hold an equal value, so nothing outside
+        the range can match, and Parquet statistics skip the rest."""
         self.spark = spark
         self.log_path = log_path
         self.columns = list(columns)
         self.keys = list(keys)
         self.base = list(base or [])
+        self.range_key = range_key
 
     def appended(self) -> DataFrame | None:
         if not exists(self.spark, self.log_path):
@@ -102,13 +116,31 @@ class KeyedStore:
         """
         known = self.known_keys()
         new_rows = batch.select(*self.columns)
+        if known is not None and self.range_key is not None:
+            known = within_range(known, batch, self.range_key)
         if known is not None:
-            new_rows = new_rows.join(known.distinct(), self.keys, "left_anti")
+            new_rows = new_rows.join(known, self.keys, "left_anti")
         batch_dir = os.path.join(self.log_path, f"batch={batch_id or uuid.uuid4().hex}")
         new_rows.write.mode("overwrite").parquet(batch_dir)
         return self.spark.read.parquet(batch_dir).select(*self.columns)
 
 
+def within_range(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame | None:
+    """``rows`` whose ``column`` lies within the batch's min and max (None if the batch is empty).
+
+    The two bounds are one aggregate row; as literals they reach the Parquet
+    scan as pushed filters. Timestamps travel as epoch microseconds, so no
+    time zone is involved.
+    """
+    is_ts = isinstance(batch.schema[column].dataType, TimestampType)
+    value = F.unix_micros(column) if is_ts else F.col(column)
+    lo, hi = batch.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        return None
+    lit = (lambda v: F.timestamp_micros(F.lit(v))) if is_ts else F.lit
+    return rows.where(F.col(column).between(lit(lo), lit(hi)))
+
+
 def with_year_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Add year and month of ``ts`` in UTC (half-open month ranges)."""
     d = utc_date(ts)

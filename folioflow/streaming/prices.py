@@ -24,7 +24,7 @@ from ..schemas import PRICE_LAYOUT, schema
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
-from ..storage import exists, first_per_key
+from ..storage import exists, first_per_key, within_range
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -50,7 +50,11 @@ def ingest_batch(batch: DataFrame, store_keys: DataFrame, out: str, settings: Se
     quotes = I.quote_rows(L.parse_last_trades(batch), settings.source_label)
     checked = C.check_rows(quotes, C.price_rules(settings, now=F.col("received_at"))).where(F.col("accepted"))
     first = first_per_key(checked.drop("accepted", "failed_rules"), ["symbol", "timestamp"], ["received_at", "response_id"])
-    first.join(store_keys, ["symbol", "timestamp"], "left_anti").write.mode("overwrite").parquet(out)
+    # Only stored keys inside the batch's time range can match.
+    known = within_range(store_keys, first, "timestamp")
+    if known is not None:
+        first = first.join(known, ["symbol", "timestamp"], "left_anti")
+    first.write.mode("overwrite").parquet(out)
 
 
 def appended_prices(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -65,7 +69,7 @@ def appended_prices(spark: SparkSession, log_path: str) -> DataFrame | None:
 def run_price_ingest(spark: SparkSession, source: DataFrame, store: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Process everything available on ``source`` (resuming from ``root``) and
     return the rows appended to the price store so far."""
-    store_keys = store.select("symbol", "timestamp").distinct()
+    store_keys = store.select("symbol", "timestamp")
     log_path = os.path.join(root, "appended")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

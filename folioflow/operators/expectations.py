@@ -271,6 +271,29 @@ def as_text(col: Column, data_type) -> Column:
     return col.cast("string")
 
 
+def row_test_failures(df: DataFrame, table: str, tests: list[Test]) -> DataFrame:
+    """Failing values of all row-level tests of one table, from one scan.
+
+    Each row yields one entry per test it fails (usually none); a single
+    grouped count then gives the rows per failing value.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = []
+    for t in tests:
+        c = t.columns[0]
+        value = F.lit(None).cast("string") if t.kind == "not_null" else as_text(F.col(c), types[c])
+        entries.append(
+            F.when(
+                t.failing(),
+                F.struct(F.lit(t.kind).alias("test_name"), F.lit(t.column_name).alias("column_name"), value.alias("failing_value")),
+            )
+        )
+    failures = df.select(F.explode(F.array_compact(F.array(*entries))).alias("_f")).select("_f.*")
+    return failures.groupBy("test_name", "column_name", "failing_value").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table).alias("table_name"), "test_name", "column_name", "failing_value", "rows"
+    )
+
+
 def test_failures(df: DataFrame, t: Test) -> DataFrame:
     """Failing values of one test with their row counts (no rows when it passes)."""
     types = {f.name: f.dataType for f in df.schema.fields}

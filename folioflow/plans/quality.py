@@ -8,7 +8,6 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,24 +148,28 @@ def run_source_tests_job(spark: SparkSession, folder: str, settings: Settings =
     return E.run_source_tests(_tables(spark, folder))
 
 
-def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_")
-
-
 def store_failures(tables: dict[str, DataFrame], root: str, tests=E.SOURCE_TESTS) -> DataFrame:
     """Write the failing values of each test to a table of its own; return them all.
 
-    All tests are written by one job: the union of their failures is
-    partitioned by test, so each test's table is one folder ``test=<name>``.
+    Row-level tests of a table share one scan; each uniqueness test is one
+    grouped count. Everything is written by one job, partitioned by test, so
+    each test's table is the folder ``test=<table>__<test>__<column>``.
     """
-    frames = [
-        E.test_failures(tables[t.table], t).withColumn("test", F.lit(f"{t.table}__{t.kind}__{_slug(t.column_name)}"))
-        for t in tests
-    ]
+    frames = []
+    for table in dict.fromkeys(t.table for t in tests):
+        row_tests = [t for t in tests if t.table == table and t.kind in ("not_null", "accepted_range", "accepted_values")]
+        if row_tests:
+            frames.append(E.row_test_failures(tables[table], table, row_tests))
+        for t in tests:
+            if t.table == table and t.kind in ("unique", "unique_combination_of_columns"):
+                frames.append(E.test_failures(tables[table], t))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    out.coalesce(max(1, len(tests) // 4)).write.mode("overwrite").partitionBy("test").parquet(root)
+    out = out.withColumn(
+        "test", F.concat_ws("__", "table_name", "test_name", F.regexp_replace("column_name", "[^A-Za-z0-9]+", "_"))
+    )
+    out.write.mode("overwrite").partitionBy("test").parquet(root)
     spark = out.sparkSession
     back = spark.read.schema(out.drop("test").schema).parquet(root) if exists(spark, root) else out.drop("test")
     return back.select("table_name", "test_name", "column_name", "failing_value", F.col("rows").cast("bigint").alias("rows"))
@@ -572,3 +575,37 @@ SELECT suite_name, CAST(len(ok) AS INTEGER) AS evaluated, CAST(len(list_filter(o
        CAST(ROUND(CAST(len(list_filter(ok, lambda x: x)) AS DECIMAL(10,0)) * 100 / len(ok), 2) AS DECIMAL(5,2)) AS success_percent
 FROM r
 """
+
+
+def _text_sql(table: str, col: str) -> str:
+    from .. import schemas
+
+    kind = dict(schemas.TABLE_COLUMNS[table])[col]
+    if kind == "timestamp":
+        return f"strftime(timezone('UTC', \"{col}\"), '%Y-%m-%d %H:%M:%S.%f')"
+    return f'CAST("{col}" AS VARCHAR)'
+
+
+def _failure_sql(t) -> str:
+    head = f"SELECT '{t.table}' AS table_name, '{t.kind}' AS test_name, '{t.column_name}' AS column_name, "
+    c = f'"{t.columns[0]}"'
+    if t.kind == "not_null":
+        return head + f"CAST(NULL AS VARCHAR) AS failing_value, COUNT(*) AS rows FROM {t.table} WHERE {c} IS NULL HAVING COUNT(*) > 0"
+    if t.kind in ("accepted_range", "accepted_values"):
+        if t.kind == "accepted_range":
+            bad = " OR ".join(p for p in (f"{c} < {t.min_value}" if t.min_value is not None else "", f"{c} > {t.max_value}" if t.max_value is not None else "") if p)
+        else:
+            bad = f"{c} NOT IN ({', '.join(repr(v) for v in t.values)})"
+        text = _text_sql(t.table, t.columns[0])
+        return head + f"{text} AS failing_value, COUNT(*) AS rows FROM {t.table} WHERE {c} IS NOT NULL AND ({bad}) GROUP BY {text}"
+    keys = ", ".join(f'"{k}"' for k in t.columns)
+    if t.kind == "unique":
+        text = _text_sql(t.table, t.columns[0])
+        where = f" WHERE {c} IS NOT NULL"
+    else:
+        text = "concat_ws('|', " + ", ".join(f"COALESCE({_text_sql(t.table, k)}, '')" for k in t.columns) + ")"
+        where = ""
+    return head + f"{text} AS failing_value, COUNT(*) AS rows FROM {t.table}{where} GROUP BY {keys} HAVING COUNT(*) > 1"
+
+
+STORE_FAILURES_SQL = "\nUNION ALL\n".join(_failure_sql(t) for t in E.SOURCE_TESTS)

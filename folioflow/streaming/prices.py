@@ -154,3 +154,16 @@ def run_latest_fresh_prices(spark: SparkSession, source: DataFrame, root: str, s
 def stream_latest_fresh_prices_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     base = root or work_dir(spark, "latest_price_stream")
     return run_latest_fresh_prices(spark, file_stream(spark, folder, "raw_market_data"), base, settings)
+
+
+# Expected-result SQL (DuckDB) of the streamed price ingest once every response has arrived.
+STREAM_PRICE_INGEST_SQL = (
+    "WITH q AS (" + L.PARSE_LAST_TRADES_SQL + "), ok AS (SELECT * FROM q WHERE symbol IS NOT NULL AND length(symbol) <= 20 "
+    "AND price > 0 AND price BETWEEN 0.01 AND 100000 AND COALESCE(volume >= 0, true) AND \"timestamp\" IS NOT NULL "
+    "AND \"timestamp\" <= timezone('UTC', received_at)), "
+    "f AS (SELECT *, row_number() OVER (PARTITION BY symbol, \"timestamp\" ORDER BY received_at, response_id) AS rn FROM ok) "
+    "SELECT symbol, \"timestamp\", price, volume, CAST(NULL AS DECIMAL(19,4)) AS open_price, CAST(NULL AS DECIMAL(19,4)) AS high_price, "
+    "CAST(NULL AS DECIMAL(19,4)) AS low_price, price AS close_price, price AS adjusted_close, 'polygon' AS source "
+    "FROM f WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM raw_market_data m WHERE m.symbol = f.symbol "
+    "AND timezone('UTC', m.\"timestamp\") = f.\"timestamp\")"
+)

@@ -75,6 +75,46 @@ def positions_by_return(mart: DataFrame) -> DataFrame:
     )
 
 
+def positions_by_value(mart: DataFrame) -> DataFrame:
+    """The mart listed largest market value first, as the positions table shows it."""
+    return mart.orderBy(F.col("market_value").desc_nulls_first(), "account_id", "symbol")
+
+
+def symbol_allocation(market: DataFrame, holdings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Market value per symbol across all accounts and its share of the book.
+
+    Sums the exact position values per symbol (an aggregate with map-side
+    combine, so a symbol held by many accounts is no hot spot), then divides
+    by the one-row book total.
+    """
+    mart = V.portfolio_performance(market, holdings, settings, keep_exact=True)
+    per_symbol = mart.groupBy("symbol").agg(F.sum("_mv").alias("_value"), F.count(F.lit(1)).alias("positions"))
+    total = per_symbol.agg(F.sum("_value").alias("_total"))
+    return (
+        per_symbol.crossJoin(F.broadcast(total))
+        .select(
+            "symbol",
+            F.col("_value").cast("double").alias("total_value"),
+            F.when(F.col("_total") > 0, (F.col("_value").cast("double") / F.col("_total").cast("double")) * 100.0)
+            .otherwise(F.lit(0.0))
+            .alias("allocation_percentage"),
+            "positions",
+            F.col("_value").alias("_order"),
+        )
+        .orderBy(F.col("_order").desc(), "symbol")
+        .drop("_order")
+    )
+
+
+def buy_sell_summary(summary: DataFrame) -> DataFrame:
+    """The buying and the selling rows of the recent trading summary, side by side.
+
+    Actions match exactly, so 'buy' or ' SELL' rows stay out; each side keeps
+    the summary's newest-first order.
+    """
+    return summary.where(F.col("action").isin("BUY", "SELL")).orderBy("action", F.col("last_transaction").desc(), "symbol")
+
+
 def last_update(mart: DataFrame) -> DataFrame:
     return mart.agg(F.max("analysis_timestamp").alias("last_update"))
 
@@ -167,6 +207,19 @@ def positions_by_return_job(spark: SparkSession, folder: str, settings: Settings
     return positions_by_return(_mart(spark, folder, settings))
 
 
+def positions_by_value_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return positions_by_value(_mart(spark, folder, settings))
+
+
+def symbol_allocation_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, folder)
+    return symbol_allocation(t.market, t.holdings, settings)
+
+
+def buy_sell_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return buy_sell_summary(T.transaction_summary(Tables(spark, folder).transactions, settings))
+
+
 def last_update_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     return last_update(_mart(spark, folder, settings))
 
@@ -375,3 +428,14 @@ POSITIONS_REPORT_SQL = (
     "CASE WHEN t_mv > 0 AND mv * 5 > t_mv THEN 'High Concentration' WHEN t_mv > 0 AND mv * 10 > t_mv THEN 'Medium Concentration' "
     "ELSE 'Diversified' END AS concentration_risk FROM valued CROSS JOIN totals ORDER BY mv DESC"
 )
+
+POSITIONS_BY_VALUE_SQL = "SELECT * FROM " + _MART + " ORDER BY market_value DESC NULLS FIRST"
+
+BUY_SELL_SUMMARY_SQL = "SELECT * FROM (" + T.TRANSACTION_SUMMARY_SQL + ") WHERE action IN ('BUY', 'SELL')"
+
+SYMBOL_ALLOCATION_SQL = (
+    "WITH" + V._QUOTES_SQL + ", s AS (SELECT symbol, SUM(mv) AS v, COUNT(*) AS positions FROM valued GROUP BY symbol), "
+    "t AS (SELECT SUM(v) AS total FROM s) "
+    "SELECT symbol, CAST(v AS DOUBLE) AS total_value, CASE WHEN total > 0 THEN CAST(v AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0.0 END "
+    "AS allocation_percentage, positions FROM s CROSS JOIN t ORDER BY v DESC, symbol"
+)

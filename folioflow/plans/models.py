@@ -134,14 +134,22 @@ def portfolio_performance_from_staging(stg_market: DataFrame, stg_holdings: Data
 
 
 def build_models(market: DataFrame, holdings: DataFrame, transactions: DataFrame, mart_path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Expose the staging models as views, write the mart over ``mart_path``, return it."""
+    """Expose the staging models as views, write the mart over ``mart_path``, return it.
+
+    The views are lazy: nothing is computed until a reader queries them. The
+    mart needs only the rows staged prices rank first and second per symbol
+    and the valid staged holdings, so it is built through the pruned
+    newest-two plan rather than by ranking every price
+    (:func:`portfolio_performance_from_staging` gives the same rows from
+    the views themselves).
+    """
     stg_m = stg_market_data(market, settings)
     stg_h = stg_portfolio_holdings(holdings, settings)
     stg_t = stg_transactions(transactions, settings)
     stg_m.createOrReplaceTempView("stg_market_data")
     stg_h.createOrReplaceTempView("stg_portfolio_holdings")
     stg_t.createOrReplaceTempView("stg_transactions")
-    mart = portfolio_performance_from_staging(stg_m, stg_h, settings)
+    mart = V.portfolio_performance(market, holdings, settings)
     return materialize(mart, mart_path, mode="overwrite")
 
 

@@ -11,6 +11,7 @@ nothing.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,22 @@ def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Setting
     wh = Warehouse(spark, root, raw.market)
     rid = run_id or f"scheduled__{settings.as_of.isoformat()}"
 
-    prices_loaded = I.ingest_last_trades(raw.landed, raw.holdings, wh.prices, settings).count()
-    holdings_loaded = I.load_holdings_snapshot(
-        raw.holdings, wh.path("holdings_snapshot"), wh.path("holdings_quarantine"), settings
-    ).count()
-    transactions_loaded = I.load_recent_transactions(
-        raw.transactions, wh.transactions, wh.path(f"transactions_quarantine/run={_slug(rid)}"), settings
-    ).count()
+    # The three loads touch different stores: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        loads = [
+            pool.submit(lambda: I.ingest_last_trades(raw.landed, raw.holdings, wh.prices, settings).count()),
+            pool.submit(
+                lambda: I.load_holdings_snapshot(
+                    raw.holdings, wh.path("holdings_snapshot"), wh.path("holdings_quarantine"), settings
+                ).count()
+            ),
+            pool.submit(
+                lambda: I.load_recent_transactions(
+                    raw.transactions, wh.transactions, wh.path(f"transactions_quarantine/run={_slug(rid)}"), settings
+                ).count()
+            ),
+        ]
+        prices_loaded, holdings_loaded, transactions_loaded = [f.result() for f in loads]
 
     market = wh.prices.read()
     holdings = wh.holdings()
@@ -72,8 +82,6 @@ def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Setting
 
     mart_rows = 0
     if summary.gate_passed:
-        mart = M.build_models(market, holdings, transactions, wh.path("portfolio_performance"), settings)
-        mart_rows = mart.count()
         tests = E.run_source_tests(
             {
                 "raw_market_data": market,
@@ -82,7 +90,15 @@ def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Setting
                 "data_quality_checks": wh.history.read(),
             }
         )
-        materialize(tests, wh.path(f"source_tests/run={_slug(rid)}"))
+        # The mart and the source tests read the same stores and write
+        # different tables: run them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            mart = pool.submit(
+                lambda: M.build_models(market, holdings, transactions, wh.path("portfolio_performance"), settings).count()
+            )
+            tested = pool.submit(lambda: materialize(tests, wh.path(f"source_tests/run={_slug(rid)}")))
+            mart_rows = mart.result()
+            tested.result()
 
     records = prices_loaded + holdings_loaded + transactions_loaded
     audit = I.run_audit_row(market.limit(0), holdings.limit(0), transactions.limit(0), settings, rid).withColumn(

@@ -81,3 +81,47 @@ def test_suite_counts(spark):
     assert between.unexpected_count == 1 and not between.success
     hold = audit["raw_portfolio_holdings_suite"]
     assert not hold.success and hold.expectation_results[0].unexpected_count == 0
+
+
+def test_schema_conformance_reports_drift(spark, odd_dir):
+    from folioflow.operators import expectations as E
+    from folioflow.sources.tables import read_file_schema
+    from pyspark.sql.types import StructType
+
+    actual = {t: read_file_schema(spark, odd_dir, t) for t in schemas.TABLE_COLUMNS}
+    rows = E.schema_conformance(actual)
+    assert all(r[4] for r in rows) and len(rows) == sum(len(c) for c in schemas.TABLE_COLUMNS.values())
+    # A made-up drifted schema: price stored as double, volume missing.
+    drifted = dict(actual)
+    drifted["raw_market_data"] = StructType.fromDDL("id string, symbol string, price double, timestamp timestamp")
+    bad = {(r[0], r[1]): r for r in E.schema_conformance(drifted) if not r[4]}
+    assert bad[("raw_market_data", "price")][3] == "double"
+    assert bad[("raw_market_data", "volume")][3] is None
+
+
+def test_quality_log_rows(spark, data_dir):
+    from folioflow.plans import quality as QJ
+
+    checks = spark.createDataFrame(
+        [("market_data_freshness", True, 98.765, 10, {}, None), ("mystery_check", False, 0.0, 0, {}, "boom")],
+        Q.RUN_DDL,
+    )
+    rows = {r.check_name: r for r in QJ.history_rows(checks).collect()}
+    assert rows["market_data_freshness"].table_name == "raw_market_data"
+    assert rows["market_data_freshness"].accuracy_percentage == Decimal("98.77")
+    assert rows["mystery_check"].table_name == "unknown" and rows["mystery_check"].error_details == "boom"
+    assert rows["mystery_check"].check_timestamp == dt.datetime(2025, 12, 31, 23, 0)
+    assert len({r.id for r in rows.values()}) == 2
+
+
+def test_failing_check_becomes_error_row(spark):
+    holdings = _empty(spark, "raw_portfolio_holdings")
+    tx = _empty(spark, "raw_transactions")
+    # A price table whose price column cannot be read as a number (made up for the test).
+    broken = spark.createDataFrame([("m1", "AAA", "not-a-price")], "id string, symbol string, price string").selectExpr(
+        "id", "symbol", "CAST(price AS DECIMAL(19,4)) AS price", "CAST(NULL AS TIMESTAMP) AS timestamp"
+    )
+    rows = {r.check_name: r for r in Q.run_all_checks(broken, holdings, tx).collect()}
+    assert rows["market_data_freshness"].error is not None and not rows["market_data_freshness"].passed
+    assert rows["market_data_freshness"].accuracy == 0.0 and rows["market_data_freshness"].details == {}
+    assert rows["portfolio_consistency"].error is None

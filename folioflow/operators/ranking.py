@@ -24,32 +24,37 @@ def minute_bucket(ts: str = "timestamp") -> Column:
 def rank_with_next(
     df: DataFrame,
     group: str,
-    order: list[Column],
+    keys: list[str],
     value: str,
     rank_col: str = "rn",
     next_col: str = "next_value",
+    descending: bool = True,
     bucket: Column | None = None,
-    bucket_descending: bool = True,
 ) -> DataFrame:
-    """Add ``rank_col`` (1-based position in ``order`` within ``group``) and
-    ``next_col`` (``value`` of the following row in that order, NULL on the last).
+    """Add ``rank_col`` (1-based position within ``group`` when ordered by
+    ``keys``, newest first when ``descending``) and ``next_col`` (``value`` of
+    the following row in that order, NULL on the last).
 
-    ``order`` must be a total order within a group (end it in a unique
-    column), and ``bucket`` must be monotone in it: descending buckets when
-    ``bucket_descending`` (newest first), ascending otherwise.
+    ``keys`` must order a group totally (end them in a unique column), and
+    ``bucket`` must be monotone in the order's first key (default: the minute
+    of ``timestamp``).
     """
     b = minute_bucket() if bucket is None else bucket
     sliced = df.withColumn("_slice", b)
+    order = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
 
     w = Window.partitionBy(group, "_slice").orderBy(*order)
     local = sliced.withColumn("_local_rn", F.row_number().over(w)).withColumn("_local_next", F.lead(value).over(w))
 
-    # One row per (group, slice): its size and the value of its first row.
-    slices = local.groupBy(group, "_slice").agg(
+    # One row per (group, slice): its size and the value of its first row in
+    # the order. A plain aggregate of the input (combined map-side), so only
+    # this small table is shuffled a second time.
+    pick = F.max if descending else F.min
+    slices = sliced.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_local_rn") == 1, F.col(value))).alias("_first_value"),
+        pick(F.struct(*[F.col(k) for k in keys], F.col(value).alias("_v"))).getField("_v").alias("_first_value"),
     )
-    slice_order = F.col("_slice").desc() if bucket_descending else F.col("_slice").asc()
+    slice_order = F.col("_slice").desc() if descending else F.col("_slice").asc()
     sw = Window.partitionBy(group).orderBy(slice_order)
     slices = slices.select(
         group,

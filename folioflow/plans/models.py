@@ -30,7 +30,7 @@ def stg_market_data(market: DataFrame, settings: Settings = DEFAULT) -> DataFram
     from :func:`rank_with_next`, which splits a hot symbol over many tasks.
     """
     rows = P.valid_prices(P.observable(market, settings), settings)
-    ranked = rank_with_next(rows, "symbol", P.recency_order(), "price", "rn", "prev_price")
+    ranked = rank_with_next(rows, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price")
     change = F.when(
         F.col("prev_price").isNotNull(),
         (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price").cast("double"),

@@ -28,14 +28,14 @@ def test_hot_symbol_with_many_minutes(spark):
     rows += [(f"q{i}", "QA", float(i + 1), base + dt.timedelta(hours=i), base) for i in range(5)]
     rows += [("z0", "QB", 3.0, base, base)]
     df = spark.createDataFrame(rows, "id string, symbol string, price double, timestamp timestamp, created_at timestamp")
-    got = rank_with_next(df, "symbol", P.recency_order(), "price", "rn", "prev_price").select("id", "rn", "prev_price")
+    got = rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price").select("id", "rn", "prev_price")
     want = _plain(df).select("id", "rn", "prev_price")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_matches_plain_window_on_prices(spark, odd_dir):
     rows = Tables(spark, odd_dir).market
-    got = rank_with_next(rows, "symbol", P.recency_order(), "price", "rn", "prev_price").select("id", "rn", "prev_price")
+    got = rank_with_next(rows, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price").select("id", "rn", "prev_price")
     want = _plain(rows).select("id", "rn", "prev_price")
     assert got.count() == rows.count()
     assert got.exceptAll(want).count() == 0

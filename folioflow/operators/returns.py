@@ -63,10 +63,11 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     rets = closes.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "daily_return", "prev_close")
     # The join multiplies rows (each position meets every trading day of its
     # symbol). The closes are a small aggregate that AQE would coalesce into a
-    # single partition, leaving the whole expansion to one task; an explicit
-    # round-robin spread keeps it on every core.
+    # single partition, leaving the whole expansion to one task; spreading
+    # them by their unique (symbol, day) key keeps it on every core, evenly
+    # and deterministically (a retried task gets the same rows).
     parts = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rets = rets.repartition(parts)
+    rets = rets.repartition(parts, "symbol", "trade_date")
     weighted = positions.join(rets, "symbol").select(
         "account_id",
         "trade_date",

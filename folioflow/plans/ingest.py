@@ -223,18 +223,63 @@ def append_new_keys(batch: DataFrame, store: KeyedStore, order: list[str]) -> Da
     return store.append_unseen(first)
 
 
-def apply_defaults(batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Fill the stored table's defaults into columns the batch lacks (explicit NULLs stay)."""
-    defaults = {
-        "fees": F.lit("0.00").cast("decimal(10,2)"),
-        "currency": F.lit("USD"),
-        "source": F.lit("alpaca"),
-        "account_id": F.lit("default"),
-        "created_at": ts_lit(settings.as_of),
-    }
-    missing = {k: v for k, v in defaults.items() if k not in batch.columns}
-    out = batch.withColumns(missing) if missing else batch
-    order = [c for c, _ in TABLE_COLUMNS["raw_transactions"]]
+# Natural-key columns a missing id is derived from, so a retried load gets the same ids.
+ID_SOURCES = {
+    "raw_market_data": ("symbol", "timestamp"),
+    "raw_benchmark_data": ("symbol", "timestamp"),
+    "raw_portfolio_holdings": ("account_id", "symbol"),
+    "raw_economic_indicators": ("indicator_name", "indicator_date"),
+}
+
+
+def table_defaults(table: str, settings: Settings = DEFAULT) -> dict:
+    """Column defaults of a stored table, used for columns a batch lacks."""
+    now = ts_lit(settings.as_of)
+    price_key = F.concat_ws("|", F.col("symbol"), F.unix_micros("timestamp").cast("string"))
+    return {
+        "raw_market_data": {"id": F.sha2(price_key, 256), "source": F.lit("polygon"), "created_at": now, "updated_at": now},
+        "raw_benchmark_data": {"id": F.sha2(price_key, 256), "source": F.lit("polygon"), "created_at": now},
+        "raw_portfolio_holdings": {
+            "id": F.sha2(F.concat_ws("|", F.col("account_id"), F.col("symbol")), 256),
+            "account_id": F.lit("default"),
+            "asset_class": F.lit("equity"),
+            "currency": F.lit("USD"),
+            "created_at": now,
+            "updated_at": now,
+        },
+        "raw_transactions": {
+            "account_id": F.lit("default"),
+            "fees": F.lit("0.00").cast("decimal(10,2)"),
+            "currency": F.lit("USD"),
+            "source": F.lit("alpaca"),
+            "created_at": now,
+        },
+        "raw_economic_indicators": {
+            "id": F.sha2(F.concat_ws("|", F.col("indicator_name"), F.col("indicator_date").cast("string")), 256),
+            "frequency": F.lit("daily"),
+            "created_at": now,
+        },
+    }[table]
+
+
+def apply_defaults(batch: DataFrame, settings: Settings = DEFAULT, table: str = "raw_transactions") -> DataFrame:
+    """Fill the stored table's defaults into columns the batch lacks (explicit NULLs stay).
+
+    A default that derives from other columns (a hashed id) is filled only when
+    those columns are present; columns come out in the stored table's order.
+    """
+    missing = {}
+    for name, value in table_defaults(table, settings).items():
+        if name not in batch.columns:
+            missing[name] = value
+    out = batch
+    if missing:
+        # Fill plain defaults first, so a derived one may use them (id from account_id).
+        plain = {k: v for k, v in missing.items() if k != "id"}
+        out = out.withColumns(plain) if plain else out
+        if "id" in missing and set(ID_SOURCES[table]) <= set(out.columns):
+            out = out.withColumn("id", missing["id"])
+    order = [c for c, _ in TABLE_COLUMNS[table]]
     return out.select(*[c for c in order if c in out.columns], *[c for c in out.columns if c not in order])
 
 

@@ -55,3 +55,22 @@ class Tables:
     @property
     def landed(self) -> DataFrame:
         return self.landed_responses
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Expose raw tables as temporary views under their own names."""
+    registered = []
+    for name in names or list(schemas.TABLE_COLUMNS):
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
+def query_tables(spark: SparkSession, folder: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run parameterized SQL over the raw tables of ``folder``.
+
+    Parameters are bound by Spark (named ``:name`` markers), never pasted
+    into the text, and the tables are read with their declared schemas.
+    """
+    register_views(spark, folder)
+    return spark.sql(sql, args=args or {})

@@ -31,6 +31,19 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
+def append_rows(df: DataFrame, path: str, mode: str = "append") -> int:
+    """Write ``df`` to ``path`` and return how many rows the write carried.
+
+    The count is observed while the rows are written, so it costs no second
+    pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("rows_written")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(seen.get["rows"])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

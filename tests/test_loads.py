@@ -90,3 +90,23 @@ def test_quality_log_rerun(spark, data_dir, scratch_dir):
     checks = QJ.run_all_checks_job(spark, data_dir)
     assert QJ.log_quality_results(checks, store).count() == 5
     assert QJ.log_quality_results(checks, store).count() == 0
+
+
+def test_defaults_fill_only_absent_columns(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    tx = t.transactions
+    assert sorted(map(repr, I.apply_defaults(tx).collect())) == sorted(map(repr, tx.collect()))
+    trimmed = I.apply_defaults(tx.drop("fees", "currency", "source", "created_at"))
+    assert trimmed.columns == tx.columns
+    assert trimmed.where("fees = 0 AND currency = 'USD' AND source = 'alpaca'").count() == tx.count()
+    holdings = I.apply_defaults(t.holdings.drop("id", "asset_class"), table="raw_portfolio_holdings")
+    assert holdings.columns == t.holdings.columns and holdings.where("asset_class = 'equity'").count() == t.holdings.count()
+
+
+def test_sql_over_tables_and_observed_append(spark, data_dir):
+    from folioflow.sources.tables import query_tables
+    from folioflow.storage import append_rows
+
+    top = query_tables(spark, data_dir, "SELECT COUNT(*) AS n FROM raw_market_data WHERE price > :p", {"p": 100}).first().n
+    assert top == Tables(spark, data_dir).market.where("price > 100").count()
+    assert append_rows(Tables(spark, data_dir).holdings, _fresh(None, "rows")) == Tables(spark, data_dir).holdings.count()

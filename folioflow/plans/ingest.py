@@ -314,55 +314,67 @@ def run_log(spark: SparkSession, path: str) -> KeyedStore:
 
 
 def price_snapshot_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Current quote per held symbol from the landed last trades, in the price layout."""
     t = Tables(spark, folder)
     return price_snapshot(t.landed, t.holdings, settings)
 
 
 def conform_snapshot_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, source: str = "polygon", blank_volume: bool = False) -> DataFrame:
+    """The price snapshot prepared for loading; an empty snapshot is an error."""
     return conform_snapshot(price_snapshot_job(spark, folder, settings), source, blank_volume)
 
 
 def failed_symbols_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Held symbols for which no usable last-trade quote was landed."""
     t = Tables(spark, folder)
     return failed_symbols(t.landed, t.holdings, settings)
 
 
 def parse_last_trades_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One quote per valid landed last-trade response."""
     return L.parse_last_trades(Tables(spark, folder).landed)
 
 
 def parse_open_close_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One bar per valid landed open-close response, dated at the requested day."""
     return L.parse_open_close(Tables(spark, folder).landed)
 
 
 def parse_daily_bars_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One price row per bar of each valid landed daily-bars response."""
     return L.parse_daily_bars(Tables(spark, folder).landed)
 
 
 def parse_company_info_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One profile row per valid landed company-information response."""
     return L.parse_company_info(Tables(spark, folder).landed)
 
 
 def ingest_last_trades_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Append quotes of held symbols whose symbol and time the price store lacks."""
     t = Tables(spark, folder)
     store = price_store(spark, t.market, work_dir(spark, "price_store"))
     return ingest_last_trades(t.landed, t.holdings, store, settings)
 
 
 def backfill_daily_bars_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write parsed daily bars partitioned by year and month, skipping keys already written."""
     return backfill_daily_bars(Tables(spark, folder).landed, work_dir(spark, "daily_bars"))
 
 
 def load_company_profiles_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One current profile per symbol from the landed company information, written as a table."""
     return load_company_profiles(Tables(spark, folder).landed, work_dir(spark, "company_profiles"))
 
 
 def load_holdings_snapshot_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Quarantine bad and duplicate holdings, then replace the snapshot once."""
     root = work_dir(spark, "holdings")
     return load_holdings_snapshot(Tables(spark, folder).holdings, os.path.join(root, "snapshot"), os.path.join(root, "quarantine"), settings)
 
 
 def load_recent_transactions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Quarantine bad recent transactions and append those with unseen ids."""
     root = work_dir(spark, "transactions")
     store = transaction_store(spark, os.path.join(root, "store"))
     return load_recent_transactions(Tables(spark, folder).transactions, store, os.path.join(root, "quarantine"), settings)
@@ -384,12 +396,14 @@ def append_new_keys_job(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def append_new_indicators_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Store the first publication of each indicator and date; later revisions are ignored."""
     rows = Tables(spark, folder).raw_economic_indicators
     store = KeyedStore(spark, work_dir(spark, "economic_indicators"), rows.columns, ["indicator_name", "indicator_date"], range_key="indicator_date")
     return append_new_keys(rows, store, ["created_at", "id"])
 
 
 def write_time_partitioned_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write the price table partitioned by year and month and read it back."""
     market = Tables(spark, folder).market
     path = work_dir(spark, "market_data_by_month")
     write_time_partitioned(market, path)
@@ -398,6 +412,7 @@ def write_time_partitioned_job(spark: SparkSession, folder: str, settings: Setti
 
 
 def record_run_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
+    """Append one run-log row counting the records the day's loads processed."""
     t = Tables(spark, folder)
     log = run_log(spark, work_dir(spark, "run_log"))
     return log.append_unseen(run_audit_row(t.market, t.holdings, t.transactions, settings, run_id))

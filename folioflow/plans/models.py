@@ -157,14 +157,17 @@ def build_models(market: DataFrame, holdings: DataFrame, transactions: DataFrame
 
 
 def stg_market_data_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Staged valid prices with recency rank, previous price, change and flags."""
     return stg_market_data(Tables(spark, folder).market, settings)
 
 
 def stg_portfolio_holdings_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Staged holdings with cost, validity, size flags and size band."""
     return stg_portfolio_holdings(Tables(spark, folder).holdings, settings)
 
 
 def stg_transactions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Staged transactions with amounts, signed flows, calendar parts and validity flags."""
     return stg_transactions(Tables(spark, folder).transactions, settings)
 
 
@@ -181,22 +184,26 @@ def portfolio_performance_job(spark: SparkSession, folder: str, settings: Settin
 
 
 def account_portfolio_performance_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The valuation mart with totals, allocation and concentration per account."""
     t = Tables(spark, folder)
     return V.portfolio_performance(t.market, t.holdings, settings, group_by=["account_id"])
 
 
 def portfolio_performance_simple_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, out: str | None = None) -> DataFrame:
+    """The simpler valuation mart on raw prices of any age, written as a table."""
     t = Tables(spark, folder)
     path = out or work_dir(spark, "portfolio_performance_simple")
     return materialize(V.portfolio_performance_simple(t.market, t.holdings, settings), path, mode="overwrite")
 
 
 def current_portfolio_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each held position at the newest raw price of its symbol."""
     t = Tables(spark, folder)
     return V.current_portfolio_summary(t.market, t.holdings, settings)
 
 
 def build_models_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, out: str | None = None) -> DataFrame:
+    """Expose the staging views and write the valuation mart, returning it."""
     t = Tables(spark, folder)
     path = out or work_dir(spark, "portfolio_performance")
     return build_models(t.market, t.holdings, t.transactions, path, settings)

@@ -45,26 +45,32 @@ def _stats(spark: SparkSession, folder: str, settings: Settings):
 
 
 def check_freshness_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of recent price rows observed within the freshness window."""
     return Q.freshness_check(Q.market_stats(Tables(spark, folder).market, settings), settings)
 
 
 def check_price_validity_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of today's and yesterday's prices inside the inclusive valid range."""
     return Q.price_validity_check(Q.market_stats(Tables(spark, folder).market, settings), settings)
 
 
 def check_portfolio_consistency_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of held positions with positive shares and positive cost."""
     return Q.consistency_check(Q.holdings_stats(Tables(spark, folder).holdings, settings), settings)
 
 
 def check_transaction_integrity_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of valid action, shares, price and date components over the last year."""
     return Q.integrity_check(Q.transaction_stats(Tables(spark, folder).transactions, settings), settings)
 
 
 def check_completeness_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Whether today's prices, held positions and recent transactions exist in minimum numbers."""
     return Q.completeness_check(*_stats(spark, folder, settings), settings)
 
 
 def run_all_checks_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The five scored checks together; a check that cannot run becomes a failed row with its message."""
     t = Tables(spark, folder)
     return Q.run_all_checks(t.market, t.holdings, t.transactions, settings)
 
@@ -97,6 +103,7 @@ def log_quality_results(checks: DataFrame, store: KeyedStore, settings: Settings
 
 
 def log_quality_results_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, dag_run_id: str = "manual", task_id: str = "run_quality_checks") -> DataFrame:
+    """Append the five check results of a run to a quality history, table looked up by check name."""
     store = quality_history_store(spark, work_dir(spark, "quality_history"))
     return log_quality_results(run_all_checks_job(spark, folder, settings), store, settings, dag_run_id, task_id)
 
@@ -109,6 +116,7 @@ def quality_check_run(market: DataFrame, holdings: DataFrame, transactions: Data
 
 
 def quality_check_run_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Run, log and summarise the five scored checks; the summary carries the gate decision."""
     t = Tables(spark, folder)
     store = quality_history_store(spark, work_dir(spark, "quality_history"))
     return quality_check_run(t.market, t.holdings, t.transactions, store, settings)
@@ -125,26 +133,32 @@ def _tables(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str,
 
 
 def null_counts_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """NULLs per column of the price, holdings, transaction and quality-history tables."""
     return E.null_counts(_tables(spark, folder))
 
 
 def duplicate_keys_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Duplicated identifiers and natural keys, counted as values and as rows."""
     return E.duplicate_keys(_tables(spark, folder))
 
 
 def range_violations_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Values outside the declared numeric ranges of prices, shares and costs."""
     return E.range_violations(_tables(spark, folder, SOURCE_TABLES[:3]))
 
 
 def action_set_violations_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Transactions whose action lies outside the core or the stored action set."""
     return E.action_set_violations(Tables(spark, folder).transactions)
 
 
 def symbol_format_violations_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Symbols that are not one to five capital letters, per table."""
     return E.symbol_format_violations(_tables(spark, folder, SOURCE_TABLES[:3]))
 
 
 def run_source_tests_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """All declared source tests, one result row each; failures only warn."""
     return E.run_source_tests(_tables(spark, folder))
 
 
@@ -176,12 +190,14 @@ def store_failures(tables: dict[str, DataFrame], root: str, tests=E.SOURCE_TESTS
 
 
 def store_failures_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Keep the failing values of every source test, one table per test."""
     return store_failures(_tables(spark, folder), work_dir(spark, "test_failures"))
 
 
 def row_count_expectations_job(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT, price_bounds: tuple[int, int] = (1, 10000), holding_bounds: tuple[int, int] = (1, 1000)
 ) -> DataFrame:
+    """Row counts of today's price batch and of the held positions against their bounds."""
     t = Tables(spark, folder)
     b = S.batches(t.market, t.holdings, t.transactions, settings)
     return E.row_count_expectation(b["raw_market_data"], "prices", *price_bounds).unionByName(
@@ -190,6 +206,7 @@ def row_count_expectations_job(
 
 
 def schema_conformance_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Declared columns and types of every raw table against the file footers (no row scan)."""
     from .. import schemas
 
     from concurrent.futures import ThreadPoolExecutor
@@ -219,6 +236,7 @@ def suite_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 
 def run_checkpoint_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Run the three expectation suites on today's batches and report each suite's score."""
     return S.run_checkpoint(suite_audit_job(spark, folder, settings))
 
 
@@ -260,10 +278,12 @@ def validate_transactions(batch: DataFrame) -> DataFrame:
 
 
 def validate_holdings_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Whole-batch verdict on the holdings table before it may replace the snapshot."""
     return validate_holdings(Tables(spark, folder).holdings)
 
 
 def validate_transactions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Whole-batch verdict on the transaction table before it may be appended."""
     return validate_transactions(Tables(spark, folder).transactions)
 
 
@@ -284,24 +304,29 @@ def _enforce_job(spark: SparkSession, folder: str, table: str, settings: Setting
 
 
 def enforce_price_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Check price rows against the stored table's rules, naming each failed rule; write both splits."""
     return _enforce_job(spark, folder, "raw_market_data", settings, ("id",))
 
 
 def enforce_holding_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Check holdings rows against the stored table's rules; write accepted and rejected rows."""
     return _enforce_job(spark, folder, "raw_portfolio_holdings", settings, ("id",))
 
 
 def enforce_transaction_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Check transaction rows against the stored table's rules; write accepted and rejected rows."""
     return _enforce_job(
         spark, folder, "raw_transactions", settings, ("transaction_id", "account_id", "transaction_date", "symbol", "action")
     )
 
 
 def enforce_indicator_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Check indicator rows against the stored table's NOT NULL and length rules; write accepted and rejected rows."""
     return _enforce_job(spark, folder, "raw_economic_indicators", settings, ("id",))
 
 
 def enforce_run_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Check run-log rows against NOT NULL, length and allowed-status rules; write accepted and rejected rows."""
     return _enforce_job(spark, folder, "job_runs", settings, ("id",))
 
 

@@ -122,4 +122,5 @@ def _slug(text: str) -> str:
 
 
 def daily_refresh_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """The whole daily refresh over a new warehouse folder; one row of counts and the gate."""
     return daily_refresh(spark, folder, root or work_dir(spark, "warehouse"), settings)

@@ -186,6 +186,7 @@ def quality_report(history: DataFrame, settings: Settings = DEFAULT, days: int |
 
 
 def portfolio_totals_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Total value, cost and unrealized profit across all accounts."""
     t = Tables(spark, folder)
     mart = V.portfolio_performance(t.market, t.holdings, settings, keep_exact=True)
     return mart.agg(
@@ -196,60 +197,74 @@ def portfolio_totals_job(spark: SparkSession, folder: str, settings: Settings =
 
 
 def portfolio_kpis_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, show_all: bool = True, min_value: float = 0.0) -> DataFrame:
+    """Headline figures of the valued book, optionally over positions above a minimum value."""
     return portfolio_kpis(_mart(spark, folder, settings), show_all, min_value)
 
 
 def sector_allocation_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Value, position count and mean return per sector, largest first."""
     return sector_allocation(_mart(spark, folder, settings))
 
 
 def positions_by_return_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Valued positions from worst to best return."""
     return positions_by_return(_mart(spark, folder, settings))
 
 
 def positions_by_value_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Valued positions, largest market value first."""
     return positions_by_value(_mart(spark, folder, settings))
 
 
 def symbol_allocation_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Market value per symbol across all accounts and its share of the book."""
     t = Tables(spark, folder)
     return symbol_allocation(t.market, t.holdings, settings)
 
 
 def buy_sell_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Buying and selling rows of the recent trading summary."""
     return buy_sell_summary(T.transaction_summary(Tables(spark, folder).transactions, settings))
 
 
 def last_update_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Time of the last valuation, read from the mart."""
     return last_update(_mart(spark, folder, settings))
 
 
 def positions_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Display form of the valued positions, rounded from exact values, largest first."""
     t = Tables(spark, folder)
     return positions_report(t.market, t.holdings, settings)
 
 
 def transaction_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Recent trading per symbol and action over the raw rows of the last 30 days."""
     return T.transaction_summary(Tables(spark, folder).transactions, settings)
 
 
 def active_symbols_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Symbols currently held with positive shares (the fallback list when none are)."""
     return H.active_symbols(Tables(spark, folder).holdings, settings)
 
 
 def quality_history_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Quality-check history of the last days, newest first."""
     return quality_history(Tables(spark, folder).data_quality_checks, settings, days)
 
 
 def mean_quality_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Mean accuracy of the checks logged in the last days."""
     return mean_quality(Tables(spark, folder).data_quality_checks, settings, days)
 
 
 def latest_quality_results_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Most recent logged result of each check within the history window."""
     return latest_quality_results(Tables(spark, folder).data_quality_checks, settings, days)
 
 
 def quality_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Display form of the latest result per check: readable name, Pass or Fail, rounded accuracy."""
     return quality_report(Tables(spark, folder).data_quality_checks, settings, days)
 
 
@@ -257,42 +272,52 @@ def quality_report_job(spark: SparkSession, folder: str, settings: Settings = DE
 
 
 def valid_prices_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Price rows usable for valuation: strictly inside the valid range and within the lookback."""
     return P.valid_prices(Tables(spark, folder).market, settings)
 
 
 def price_flags_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Freshness and volume flags of every price row."""
     return P.price_flags(Tables(spark, folder).market, settings)
 
 
 def latest_market_prices_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Newest raw price row per symbol, any age or price."""
     return P.latest_market_prices(Tables(spark, folder).market, settings)
 
 
 def latest_fresh_prices_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Newest valid price per symbol if fresh, with its change from the previous valid price."""
     return P.latest_fresh_prices(Tables(spark, folder).market, settings)
 
 
 def cost_basis_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored cost basis of every holding: shares times average cost, rounded to cents."""
     return H.cost_basis(Tables(spark, folder).holdings)
 
 
 def holding_flags_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Held positions flagged for validity and large size, with their unrounded cost."""
     return H.holding_flags(Tables(spark, folder).holdings, settings)
 
 
 def position_size_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Size band of every holding by its cost."""
     return H.position_size(Tables(spark, folder).holdings)
 
 
 def total_amount_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored total of every transaction: gross value with fees added or subtracted by action."""
     return T.total_amount(Tables(spark, folder).transactions)
 
 
 def net_flows_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Signed cash and share flow of each buy and sell."""
     return T.net_flows(Tables(spark, folder).transactions)
 
 
 def transaction_flags_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Staged transactions flagged for date and amount validity (flagged rows are kept)."""
     return T.transaction_flags(Tables(spark, folder).transactions, settings)
 
 
@@ -300,26 +325,31 @@ def transaction_flags_job(spark: SparkSession, folder: str, settings: Settings =
 
 
 def daily_closes_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily close and daily return per symbol from the last valid price of each UTC day."""
     return P.daily_closes(Tables(spark, folder).market, settings).select("symbol", "trade_date", "close", "daily_return")
 
 
 def time_weighted_return_job(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT, start_date: dt.date | None = None, end_date: dt.date | None = None
 ) -> DataFrame:
+    """Compounded return per symbol over a date window."""
     closes = P.daily_closes(Tables(spark, folder).market, settings)
     return R.time_weighted_return(closes, start_date, end_date)
 
 
 def portfolio_daily_returns_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Value-weighted daily return of each account from its held symbols' returns."""
     t = Tables(spark, folder)
     return R.portfolio_daily_returns(t.holdings, P.daily_closes(t.market, settings))
 
 
 def sharpe_ratio_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Annualised Sharpe ratio of each account from its daily returns."""
     return R.sharpe_ratio(portfolio_daily_returns_job(spark, folder, settings), settings)
 
 
 def alpha_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each account's compounded return minus the benchmark's over their shared dates."""
     t = Tables(spark, folder)
     daily = R.portfolio_daily_returns(t.holdings, P.daily_closes(t.market, settings))
     return R.alpha(daily, P.benchmark_returns(t.raw_benchmark_data, settings))

@@ -90,6 +90,7 @@ def run_price_ingest(spark: SparkSession, source: DataFrame, store: DataFrame, r
 
 
 def stream_price_ingest_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """Stream landed last trades into price rows the store lacks, resumable after a stop."""
     base = root or work_dir(spark, "price_stream")
     return run_price_ingest(spark, file_stream(spark, folder, "landed_responses"), Tables(spark, folder).market, base, settings)
 
@@ -152,6 +153,7 @@ def run_latest_fresh_prices(spark: SparkSession, source: DataFrame, root: str, s
 
 
 def stream_latest_fresh_prices_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """Maintain the newest fresh valid price per symbol while price files arrive."""
     base = root or work_dir(spark, "latest_price_stream")
     return run_latest_fresh_prices(spark, file_stream(spark, folder, "raw_market_data"), base, settings)
 

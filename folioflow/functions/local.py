@@ -48,3 +48,12 @@ def literal_frame(spark: SparkSession, rows: list, schema: StructType | str) ->
     if not structs:
         return seed.where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return seed.select(F.inline(F.array(*structs))).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
+
+    The one-row side is broadcast: its size is one row however large the
+    data, so every task gets it without a shuffle of ``df``.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions import labels
 from ..functions.exprs import dec, exact_product, false_if_null, round_half_up
-from ..functions.local import literal_frame
+from ..functions.local import literal_frame, with_one_row
 
 
 def cost_product():
@@ -59,7 +59,7 @@ def active_symbols(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFra
     spark = holdings.sparkSession
     fallback = literal_frame(spark, [(s,) for s in settings.fallback_symbols], "symbol string")
     none_held = held(holdings).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
-    return active.unionByName(fallback.crossJoin(F.broadcast(none_held)).select("symbol"))
+    return active.unionByName(with_one_row(fallback, none_held).select("symbol"))
 
 
 # Expected-result SQL (DuckDB, default settings) stating what each holdings query returns.

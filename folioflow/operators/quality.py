@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ..config import CORE_ACTIONS, DEFAULT, Settings
 from ..functions.exprs import date_lit, dec, ts_lit
-from ..functions.local import literal_frame
+from ..functions.local import literal_frame, with_one_row
 
 CHECK_DDL = "check_name string, passed boolean, accuracy double, total_records bigint, details map<string,double>"
 RUN_DDL = CHECK_DDL + ", error string"
@@ -158,10 +158,9 @@ def integrity_check(stats: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 def completeness_check(market_s: DataFrame, holdings_s: DataFrame, tx_s: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Counts against minimums 1, 1 and 0; score = minimums met / 3 x 100."""
     c = F.col
-    stats = (
-        market_s.select(c("today_rows").alias("market_data"))
-        .crossJoin(holdings_s.select(c("held_rows").alias("portfolio_holdings")))
-        .crossJoin(tx_s.select(c("recent_rows").alias("transactions")))
+    stats = with_one_row(
+        with_one_row(market_s.select(c("today_rows").alias("market_data")), holdings_s.select(c("held_rows").alias("portfolio_holdings"))),
+        tx_s.select(c("recent_rows").alias("transactions")),
     )
     minimums = {"market_data": 1, "portfolio_holdings": 1, "transactions": 0}
     met = sum((F.when(c(k) >= m, 1).otherwise(0) for k, m in minimums.items()), F.lit(0))

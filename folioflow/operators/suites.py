@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, STORED_ACTIONS, Settings
 from ..functions.exprs import date_lit, dec, round_half_up, ts_lit
+from ..functions.local import with_one_row
 from .expectations import SYMBOL_PATTERN, duplicate_groups
 
 RESULT_TYPE = "array<struct<expectation_type:string,column:string,success:boolean,unexpected_count:bigint>>"
@@ -148,7 +149,7 @@ def suite_results(suite: Suite, batch: DataFrame) -> DataFrame:
             dup = duplicate_groups(batch, (r.column,), nulls_equal=False).agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(f"_u{i}")
             )
-            stats = dup if stats is None else stats.crossJoin(dup)
+            stats = dup if stats is None else with_one_row(stats, dup)
     results = [
         F.struct(
             F.lit(r.expectation_type).alias("expectation_type"),

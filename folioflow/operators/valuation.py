@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions import labels
 from ..functions.exprs import dec, exact_product, safe_ratio, ts_lit
+from ..functions.local import with_one_row
 from ..session import checkpoint_root
 from . import holdings as H
 from . import prices as P
@@ -93,8 +94,7 @@ def with_totals(positions: DataFrame, group_by: list[str] | None = None) -> Data
     ]
     if not group_by:
         # A global aggregate is exactly one row: a bounded broadcast.
-        totals = positions.agg(*aggs)
-        return positions.crossJoin(F.broadcast(totals))
+        return with_one_row(positions, positions.agg(*aggs))
     totals = positions.groupBy(*group_by).agg(*aggs)
     return positions.join(totals, group_by, "left")
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CORE_ACTIONS, DEFAULT, Settings
 from ..functions.exprs import date_lit, ntz_lit, ts_lit, utc_date
+from ..functions.local import with_one_row
 from ..operators import constraints as C
 from ..operators import holdings as H
 from ..operators import transactions as T
@@ -138,21 +139,33 @@ def load_company_profiles(landed: DataFrame, path: str) -> DataFrame:
 def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path: str, settings: Settings = DEFAULT) -> DataFrame:
     """Quarantine bad and duplicate rows, then replace the whole snapshot once.
 
-    Duplicates of one (account_id, symbol) are a handful of rows, so ranking
-    them in a window keyed by the pair is cheap; the latest updated_at, then
-    the largest id, is kept.
+    Of accepted rows sharing (account_id, symbol) the latest updated_at, then
+    the largest id, is kept. The pick is an aggregate (combined map-side, so
+    even a pair repeated millions of times costs one row per task), and rows
+    learn whether they were picked by a join on their unique id.
     """
     spark = batch.sparkSession
     checked = C.check_rows(batch, C.holding_rules(settings))
-    w = Window.partitionBy("account_id", "symbol").orderBy(F.col("updated_at").desc(), F.col("id").desc())
-    ranked = checked.withColumn("_rank", F.when(F.col("accepted"), F.row_number().over(w)))
-    staged = ranked.withColumn(
-        "status",
-        F.when(~F.col("accepted"), F.lit("rejected")).when(F.col("_rank") == 1, F.lit("kept")).otherwise(F.lit("duplicate")),
-    ).withColumn(
-        "failed_rules",
-        F.when(F.col("status") == "duplicate", F.array(F.lit("duplicate_account_symbol"))).otherwise(F.col("failed_rules")),
-    ).drop("_rank", "accepted")
+    picks = first_per_key(
+        checked.where(F.col("accepted")).select("account_id", "symbol", "updated_at", "id"),
+        ["account_id", "symbol"],
+        ["updated_at", "id"],
+        largest=True,
+    ).select("id", F.lit(True).alias("_kept"))
+    staged = (
+        checked.join(picks, "id", "left")
+        .withColumn(
+            "status",
+            F.when(~F.col("accepted"), F.lit("rejected"))
+            .when(F.coalesce(F.col("_kept"), F.lit(False)), F.lit("kept"))
+            .otherwise(F.lit("duplicate")),
+        )
+        .withColumn(
+            "failed_rules",
+            F.when(F.col("status") == "duplicate", F.array(F.lit("duplicate_account_symbol"))).otherwise(F.col("failed_rules")),
+        )
+        .drop("_kept", "accepted")
+    )
     staged.write.mode("overwrite").partitionBy("status").parquet(quarantine_path)
     kept_path = os.path.join(quarantine_path, "status=kept")
     columns = [c for c, _ in TABLE_COLUMNS["raw_portfolio_holdings"]]
@@ -286,10 +299,9 @@ def apply_defaults(batch: DataFrame, settings: Settings = DEFAULT, table: str =
 def run_audit_row(market: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
     """One run-log row counting the records the day's three loads processed."""
     today = date_lit(settings.today)
-    counts = (
-        market.agg(F.count_if(utc_date("created_at") == today).alias("p"))
-        .crossJoin(holdings.agg(F.count(F.lit(1)).alias("h")))
-        .crossJoin(transactions.agg(F.count_if(utc_date("created_at") == today).alias("t")))
+    counts = with_one_row(
+        with_one_row(market.agg(F.count_if(utc_date("created_at") == today).alias("p")), holdings.agg(F.count(F.lit(1)).alias("h"))),
+        transactions.agg(F.count_if(utc_date("created_at") == today).alias("t")),
     )
     rid = run_id or f"manual__{settings.as_of.isoformat()}"
     return counts.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.exprs import ntz_lit, title_words
+from ..functions.local import with_one_row
 from ..operators import holdings as H
 from ..operators import prices as P
 from ..operators import returns as R
@@ -91,7 +92,7 @@ def symbol_allocation(market: DataFrame, holdings: DataFrame, settings: Settings
     per_symbol = mart.groupBy("symbol").agg(F.sum("_mv").alias("_value"), F.count(F.lit(1)).alias("positions"))
     total = per_symbol.agg(F.sum("_value").alias("_total"))
     return (
-        per_symbol.crossJoin(F.broadcast(total))
+        with_one_row(per_symbol, total)
         .select(
             "symbol",
             F.col("_value").cast("double").alias("total_value"),

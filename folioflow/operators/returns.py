@@ -60,7 +60,7 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     symbol that many accounts hold when it is not.
     """
     positions = account_positions(holdings)
-    rets = closes.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "daily_return", "prev_close")
+    rets = closes.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "close", "prev_close")
     # The join multiplies rows (each position meets every trading day of its
     # symbol). The closes are a small aggregate that AQE would coalesce into a
     # single partition, leaving the whole expansion to one task; spreading
@@ -68,25 +68,30 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     # and deterministically (a retried task gets the same rows).
     parts = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rets = rets.repartition(parts, "symbol", "trade_date")
+    # weight x return = shares x prev_close x (close / prev_close - 1)
+    #                 = shares x (close - prev_close),
+    # so both sums are exact decimals: the result does not depend on the
+    # order rows are added in, hence not on partitioning or retries.
+    # Operands are narrowed (up to 10^12 shares, 10^14 per price step) so
+    # Spark's product type keeps 10 and 11 fraction digits.
+    shares = F.col("shares").cast("decimal(20,8)")
     weighted = positions.join(rets, "symbol").select(
         "account_id",
         "trade_date",
-        # Weights only scale returns, so double precision is enough; it keeps the
-        # per-row arithmetic off the arbitrary-precision decimal path.
-        (F.col("shares").cast("double") * F.col("prev_close").cast("double")).alias("_w"),
-        "daily_return",
+        (shares * F.col("prev_close")).alias("_w"),
+        (shares * (F.col("close") - F.col("prev_close")).cast("decimal(18,4)")).alias("_wr"),
     )
     return (
         weighted.groupBy("account_id", "trade_date")
         .agg(
-            F.sum(F.col("_w") * F.col("daily_return")).alias("_wr"),
+            F.sum("_wr").alias("_wr"),
             F.sum("_w").alias("_ws"),
             F.count(F.lit(1)).alias("positions"),
         )
         .select(
             "account_id",
             "trade_date",
-            F.when(F.col("_ws") != 0, F.col("_wr") / F.col("_ws")).alias("daily_return"),
+            F.when(F.col("_ws") != 0, F.col("_wr").cast("double") / F.col("_ws").cast("double")).alias("daily_return"),
             "positions",
         )
     )

@@ -25,8 +25,15 @@ from ..sources.tables import Tables
 
 
 def _mart(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    """The mart with its exact value columns, so report sums are exact."""
     t = Tables(spark, folder)
-    return V.portfolio_performance(t.market, t.holdings, settings)
+    return V.portfolio_performance(t.market, t.holdings, settings, keep_exact=True)
+
+
+def _exact_sum(mart: DataFrame, exact: str, shown: str):
+    """Sum of a value column: of its exact decimal form when the mart carries it,
+    so the total does not depend on the order rows are added in."""
+    return F.sum(exact).cast("double") if exact in mart.columns else F.sum(shown)
 
 
 def portfolio_totals(mart: DataFrame) -> DataFrame:
@@ -42,8 +49,8 @@ def portfolio_kpis(mart: DataFrame, show_all: bool = True, min_value: float = 0.
     rows = mart if show_all else mart.where(F.col("market_value") >= F.lit(float(min_value)))
     total_cost = F.coalesce(F.sum("cost_basis"), F.lit(0)).cast("double")
     return rows.agg(
-        F.coalesce(F.sum("market_value"), F.lit(0.0)).alias("total_value"),
-        F.coalesce(F.sum("unrealized_pnl"), F.lit(0.0)).alias("total_pnl"),
+        F.coalesce(_exact_sum(mart, "_mv", "market_value"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(_exact_sum(mart, "_pnl", "unrealized_pnl"), F.lit(0.0)).alias("total_pnl"),
         total_cost.alias("total_cost"),
         F.avg("return_percentage").alias("avg_return"),
         F.count(F.lit(1)).alias("position_count"),
@@ -62,7 +69,7 @@ def sector_allocation(mart: DataFrame) -> DataFrame:
         mart.where(F.col("sector").isNotNull())
         .groupBy("sector")
         .agg(
-            F.sum("market_value").alias("total_value"),
+            _exact_sum(mart, "_mv", "market_value").alias("total_value"),
             F.count(F.lit(1)).alias("holdings_count"),
             F.avg("return_percentage").alias("avg_return"),
         )
@@ -78,7 +85,7 @@ def positions_by_return(mart: DataFrame) -> DataFrame:
 
 def positions_by_value(mart: DataFrame) -> DataFrame:
     """The mart listed largest market value first, as the positions table shows it."""
-    return mart.orderBy(F.col("market_value").desc_nulls_first(), "account_id", "symbol")
+    return mart.select(*V.MART_COLUMNS).orderBy(F.col("market_value").desc_nulls_first(), "account_id", "symbol")
 
 
 def symbol_allocation(market: DataFrame, holdings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

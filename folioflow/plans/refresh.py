@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions.local import literal_frame
 from ..operators import expectations as E
+from ..operators import valuation as V
 from ..plans import ingest as I
 from ..plans import models as M
 from ..plans import quality as QJ
@@ -124,3 +125,37 @@ def _slug(text: str) -> str:
 def daily_refresh_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """The whole daily refresh over a new warehouse folder; one row of counts and the gate."""
     return daily_refresh(spark, folder, root or work_dir(spark, "warehouse"), settings)
+
+
+# Expected-result SQL (DuckDB, default settings) of one refresh over empty stores: the stores are
+# CTEs named like the raw tables, so the check and mart SQL read them instead of the raw tables.
+def _daily_refresh_sql() -> str:
+    appended = (
+        "SELECT sha256(symbol || '|' || CAST(epoch_us(\"timestamp\") AS VARCHAR)) AS id, symbol, price, volume, open_price, high_price, "
+        "low_price, close_price, adjusted_close, timezone('UTC', \"timestamp\") AS \"timestamp\", source, "
+        "TIMESTAMPTZ '2025-12-31 23:00:00+00' AS created_at, TIMESTAMPTZ '2025-12-31 23:00:00+00' AS updated_at FROM ("
+        + I.INGEST_LAST_TRADES_SQL
+        + ")"
+    )
+    loads = (
+        "(SELECT COUNT(*) FROM (" + I.INGEST_LAST_TRADES_SQL + ")) AS prices_loaded, "
+        "(SELECT COUNT(*) FROM (" + I.LOAD_HOLDINGS_SNAPSHOT_SQL + ")) AS holdings_loaded, "
+        "(SELECT COUNT(*) FROM (" + I.LOAD_RECENT_TRANSACTIONS_SQL + ")) AS transactions_loaded"
+    )
+    stores = (
+        "WITH raw_market_data AS (SELECT * FROM raw_market_data UNION ALL BY NAME " + appended + "), "
+        "raw_portfolio_holdings AS (SELECT * EXCLUDE (cost_basis) FROM (" + I.LOAD_HOLDINGS_SNAPSHOT_SQL + ")), "
+        "raw_transactions AS (SELECT * EXCLUDE (total_amount) FROM (" + I.LOAD_RECENT_TRANSACTIONS_SQL + ")) "
+    )
+    gate = "(" + stores + QJ.QUALITY_CHECK_RUN_SQL + ")"
+    mart = "(" + stores + "SELECT COUNT(*) AS n FROM (" + V.PORTFOLIO_PERFORMANCE_SQL + "))"
+    return (
+        "SELECT CAST(l.prices_loaded AS BIGINT) AS prices_loaded, CAST(l.holdings_loaded AS BIGINT) AS holdings_loaded, "
+        "CAST(l.transactions_loaded AS BIGINT) AS transactions_loaded, g.overall_score, g.gate_passed, "
+        "CAST(CASE WHEN g.gate_passed THEN m.n ELSE 0 END AS BIGINT) AS mart_rows, "
+        "CAST(l.prices_loaded + l.holdings_loaded + l.transactions_loaded AS BIGINT) AS records_processed "
+        "FROM (SELECT " + loads + ") l, " + gate + " g, " + mart + " m"
+    )
+
+
+DAILY_REFRESH_SQL = _daily_refresh_sql()

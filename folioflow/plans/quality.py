@@ -634,3 +634,21 @@ def _failure_sql(t) -> str:
 
 
 STORE_FAILURES_SQL = "\nUNION ALL\n".join(_failure_sql(t) for t in E.SOURCE_TESTS)
+
+
+def _schema_conformance_sql() -> str:
+    from .. import schemas
+
+    expected = ", ".join(f"('{t}', '{c}', '{ty}')" for t, cols in schemas.TABLE_COLUMNS.items() for c, ty in cols)
+    return (
+        f"WITH expected(table_name, column_name, expected_type) AS (VALUES {expected}), "
+        "actual AS (SELECT table_name, column_name, CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+        "WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' "
+        "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+        "ELSE lower(replace(data_type, ' ', '')) END AS actual_type FROM information_schema.columns) "
+        "SELECT e.table_name, e.column_name, e.expected_type, a.actual_type, COALESCE(e.expected_type = a.actual_type, false) AS success "
+        "FROM expected e LEFT JOIN actual a USING (table_name, column_name)"
+    )
+
+
+SCHEMA_CONFORMANCE_SQL = _schema_conformance_sql()

@@ -39,3 +39,42 @@ def test_matches_plain_window_on_prices(spark, odd_dir):
     want = _plain(rows).select("id", "rn", "prev_price")
     assert got.count() == rows.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_random_histories_match_plain_window(spark):
+    from hypothesis import given, settings as hsettings, strategies as st
+
+    base = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    # Made-up rows: a few symbols, timestamps drawn from a narrow range so that
+    # minutes hold many rows and equal timestamps are common.
+    row = st.tuples(
+        st.sampled_from(["HOT", "HOT", "HOT", "A", "B"]),
+        st.integers(min_value=0, max_value=600),
+        st.integers(min_value=0, max_value=3),
+        st.floats(min_value=1, max_value=100, allow_nan=False),
+    )
+
+    @hsettings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=300))
+    def check(rows):
+        data = [
+            (f"id{i:04d}", s, p, base + dt.timedelta(seconds=sec), base + dt.timedelta(seconds=c))
+            for i, (s, sec, c, p) in enumerate(rows)
+        ]
+        df = spark.createDataFrame(data, "id string, symbol string, price double, timestamp timestamp, created_at timestamp")
+        got = sorted(rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price").select("id", "rn", "prev_price").collect())
+        want = sorted(_plain(df).select("id", "rn", "prev_price").collect())
+        assert got == want
+
+    check()
+
+
+def test_newest_per_key_matches_python(spark, odd_dir):
+    rows = Tables(spark, odd_dir).market.select("symbol", "timestamp", "created_at", "id", "price").collect()
+    best = {}
+    for r in rows:
+        k = (r.timestamp, r.created_at, r.id)
+        if r.symbol not in best or k > best[r.symbol][0]:
+            best[r.symbol] = (k, r.price)
+    got = {r.symbol: r.price for r in P.newest_per_key(Tables(spark, odd_dir).market, ["symbol"], ["price"]).collect()}
+    assert got == {s: v[1] for s, v in best.items()}

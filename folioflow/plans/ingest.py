@@ -21,6 +21,7 @@ from ..operators import constraints as C
 from ..operators import holdings as H
 from ..operators import transactions as T
 from ..schemas import PRICE_COLUMNS, PRICE_LAYOUT, TABLE_COLUMNS
+from ..schemas import schema as schemas_schema
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
@@ -122,10 +123,10 @@ def backfill_daily_bars(landed: DataFrame, path: str) -> DataFrame:
         # the month bounds prune partition folders before any file is read.
         lo, hi = with_year_month(new).agg(F.min(F.col("year") * 100 + F.col("month")), F.max(F.col("year") * 100 + F.col("month"))).first()
         if lo is not None:
-            written = spark.read.parquet(path).where((F.col("year") * 100 + F.col("month")).between(lo, hi))
+            written = spark.read.schema(with_year_month(new).schema).parquet(path).where((F.col("year") * 100 + F.col("month")).between(lo, hi))
             new = new.join(written.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
     write_time_partitioned(new, path, mode="append")
-    return spark.read.parquet(path).select(*cols, F.col("year").cast("int"), F.col("month").cast("int"))
+    return spark.read.schema(with_year_month(new).schema).parquet(path).select(*cols, "year", "month")
 
 
 def load_company_profiles(landed: DataFrame, path: str) -> DataFrame:
@@ -190,7 +191,13 @@ TRANSACTION_STORE_COLUMNS = (
 
 
 def transaction_store(spark: SparkSession, log_path: str) -> KeyedStore:
-    return KeyedStore(spark, log_path, list(TRANSACTION_STORE_COLUMNS), ["transaction_id"])
+    """Loaded transactions keyed by transaction_id; empty until the first load appends."""
+    from pyspark.sql.types import DecimalType, StructField, StructType
+
+    raw = dict((f.name, f) for f in schemas_schema("raw_transactions").fields)
+    raw["total_amount"] = StructField("total_amount", DecimalType(19, 2))
+    schema = StructType([raw[c] for c in TRANSACTION_STORE_COLUMNS])
+    return KeyedStore(spark, log_path, list(TRANSACTION_STORE_COLUMNS), ["transaction_id"], schema=schema)
 
 
 def load_recent_transactions(transactions: DataFrame, store: KeyedStore, quarantine_path: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -419,8 +426,8 @@ def write_time_partitioned_job(spark: SparkSession, folder: str, settings: Setti
     market = Tables(spark, folder).market
     path = work_dir(spark, "market_data_by_month")
     write_time_partitioned(market, path)
-    back = spark.read.parquet(path)
-    return back.select(*PRICE_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
+    back = spark.read.schema(with_year_month(market).schema).parquet(path)
+    return back.select(*PRICE_COLUMNS, "year", "month")
 
 
 def record_run_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:

@@ -94,7 +94,9 @@ def history_rows(checks: DataFrame, settings: Settings = DEFAULT, dag_run_id: st
 
 
 def quality_history_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, list(HISTORY_COLUMNS), ["id"])
+    from .. import schemas
+
+    return KeyedStore(spark, path, list(HISTORY_COLUMNS), ["id"], schema=schemas.schema("data_quality_checks"))
 
 
 def log_quality_results(checks: DataFrame, store: KeyedStore, settings: Settings = DEFAULT, dag_run_id: str = "manual", task_id: str = "run_quality_checks") -> DataFrame:
@@ -294,40 +296,41 @@ def enforce(df: DataFrame, rules, out: str) -> DataFrame:
     """Check every row, write accepted and rejected rows in one pass, return the checked rows."""
     checked = C.check_rows(df, rules)
     checked.write.mode("overwrite").partitionBy("accepted").parquet(out)
-    return df.sparkSession.read.parquet(out)
+    # The declared schema types the partition column and covers an empty input.
+    return df.sparkSession.read.schema(checked.schema).parquet(out)
 
 
-def _enforce_job(spark: SparkSession, folder: str, table: str, settings: Settings, keep: tuple[str, ...]) -> DataFrame:
+def _enforce_table(spark: SparkSession, folder: str, table: str, settings: Settings, keep: tuple[str, ...]) -> DataFrame:
     df = getattr(Tables(spark, folder), table)
     out = enforce(df, C.RULES[table](settings), work_dir(spark, f"checked_{table}"))
-    return out.select(*keep, F.col("accepted").cast("boolean").alias("accepted"), "failed_rules")
+    return out.select(*keep, "accepted", "failed_rules")
 
 
 def enforce_price_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Check price rows against the stored table's rules, naming each failed rule; write both splits."""
-    return _enforce_job(spark, folder, "raw_market_data", settings, ("id",))
+    return _enforce_table(spark, folder, "raw_market_data", settings, ("id",))
 
 
 def enforce_holding_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Check holdings rows against the stored table's rules; write accepted and rejected rows."""
-    return _enforce_job(spark, folder, "raw_portfolio_holdings", settings, ("id",))
+    return _enforce_table(spark, folder, "raw_portfolio_holdings", settings, ("id",))
 
 
 def enforce_transaction_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Check transaction rows against the stored table's rules; write accepted and rejected rows."""
-    return _enforce_job(
+    return _enforce_table(
         spark, folder, "raw_transactions", settings, ("transaction_id", "account_id", "transaction_date", "symbol", "action")
     )
 
 
 def enforce_indicator_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Check indicator rows against the stored table's NOT NULL and length rules; write accepted and rejected rows."""
-    return _enforce_job(spark, folder, "raw_economic_indicators", settings, ("id",))
+    return _enforce_table(spark, folder, "raw_economic_indicators", settings, ("id",))
 
 
 def enforce_run_constraints_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Check run-log rows against NOT NULL, length and allowed-status rules; write accepted and rejected rows."""
-    return _enforce_job(spark, folder, "job_runs", settings, ("id",))
+    return _enforce_table(spark, folder, "job_runs", settings, ("id",))
 
 
 

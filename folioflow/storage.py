@@ -28,7 +28,8 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    # Reading with the written schema keeps partition column types and covers an empty write.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, path: str, mode: str = "append") -> int:
@@ -79,6 +80,7 @@ class KeyedStore:
         keys: list[str],
         base: list[DataFrame] | None = None,
         range_key: str | None = None,
+        schema=None,
     ):
         """``range_key``, a key column such as an observation time, lets an
         append read only the stored keys inside the batch's range of that
@@ -90,6 +92,7 @@ class KeyedStore:
         self.keys = list(keys)
         self.base = list(base or [])
         self.range_key = range_key
+        self.schema = schema
 
     def appended(self) -> DataFrame | None:
         if not exists(self.spark, self.log_path):
@@ -102,7 +105,9 @@ class KeyedStore:
         if log is not None:
             parts.append(log)
         if not parts:
-            raise ValueError("empty store without a base table")
+            if self.schema is None:
+                raise ValueError("empty store without a base table or a schema")
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

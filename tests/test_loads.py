@@ -110,3 +110,18 @@ def test_sql_over_tables_and_observed_append(spark, data_dir):
     top = query_tables(spark, data_dir, "SELECT COUNT(*) AS n FROM raw_market_data WHERE price > :p", {"p": 100}).first().n
     assert top == Tables(spark, data_dir).market.where("price > 100").count()
     assert append_rows(Tables(spark, data_dir).holdings, _fresh(None, "rows")) == Tables(spark, data_dir).holdings.count()
+
+
+def test_refresh_stops_before_models_when_gate_fails(spark, odd_dir):
+    import datetime as dt
+
+    from folioflow import Settings
+    from folioflow.storage import exists
+
+    # A valuation instant long after the data: nothing is fresh or recent, so the gate closes.
+    late = Settings(as_of=dt.datetime(2027, 6, 1, tzinfo=dt.timezone.utc))
+    root = _fresh(None, "wh-late")
+    out = RF.daily_refresh(spark, odd_dir, root, late).collect()[0]
+    assert not out.gate_passed and out.mart_rows == 0 and out.overall_score < 60
+    assert not exists(spark, os.path.join(root, "portfolio_performance"))
+    assert spark.read.parquet(os.path.join(root, "run_log")).count() == 1

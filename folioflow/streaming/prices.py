@@ -132,12 +132,29 @@ def update_state(batch: DataFrame, previous: DataFrame | None, settings: Setting
     return P.top_two(rows).drop("rn")
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def run_latest_fresh_prices(spark: SparkSession, source: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Process everything available on ``source`` (resuming from ``root``) and return the latest fresh prices.
+
+    Each batch writes a new state version from the previous one. The two
+    newest versions are kept (a batch replayed after a crash reads the one
+    before it); older versions this run wrote are removed as it goes.
+    """
     state_path = os.path.join(root, "state")
+    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, previous = latest_state(spark, state_path, before=batch_id)
         update_state(batch, previous, settings).write.mode("overwrite").parquet(os.path.join(state_path, f"v={batch_id}"))
+        written.append(batch_id)
+        for old in [v for v in written if v < batch_id - 1]:
+            _remove(spark, os.path.join(state_path, f"v={old}"))
+            written.remove(old)
 
     query = (
         source.writeStream.foreachBatch(handle)

@@ -114,6 +114,28 @@ def symbol_allocation(market: DataFrame, holdings: DataFrame, settings: Settings
     )
 
 
+def sector_report(sectors: DataFrame) -> DataFrame:
+    """Display form of the sector allocation: value to whole units, mean return to one place (half to even)."""
+    return sectors.select(
+        "sector",
+        F.bround("total_value", 0).alias("total_value"),
+        "holdings_count",
+        F.bround("avg_return", 1).alias("avg_return"),
+    ).orderBy(F.col("total_value").desc(), "sector")
+
+
+def transaction_report(summary: DataFrame) -> DataFrame:
+    """Display form of the recent trading summary: shares and mean price to two places (half to even)."""
+    return summary.select(
+        "symbol",
+        "action",
+        F.bround("total_shares", 2).cast("double").alias("total_shares"),
+        F.bround("avg_price", 2).alias("avg_price"),
+        "transaction_count",
+        "last_transaction",
+    ).orderBy(F.col("last_transaction").desc(), "symbol", "action")
+
+
 def buy_sell_summary(summary: DataFrame) -> DataFrame:
     """The buying and the selling rows of the recent trading summary, side by side.
 
@@ -230,6 +252,16 @@ def symbol_allocation_job(spark: SparkSession, folder: str, settings: Settings =
     return symbol_allocation(t.market, t.holdings, settings)
 
 
+def sector_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Sector allocation rounded for display."""
+    return sector_report(sector_allocation(_mart(spark, folder, settings)))
+
+
+def transaction_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Recent trading summary rounded for display."""
+    return transaction_report(T.transaction_summary(Tables(spark, folder).transactions, settings))
+
+
 def buy_sell_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Buying and selling rows of the recent trading summary."""
     return buy_sell_summary(T.transaction_summary(Tables(spark, folder).transactions, settings))
@@ -477,3 +509,13 @@ SYMBOL_ALLOCATION_SQL = (
     "SELECT symbol, CAST(v AS DOUBLE) AS total_value, CASE WHEN total > 0 THEN CAST(v AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0.0 END "
     "AS allocation_percentage, positions FROM s CROSS JOIN t ORDER BY v DESC, symbol"
 )
+
+SECTOR_REPORT_SQL = (
+    "SELECT sector, round_even(total_value, 0) AS total_value, holdings_count, round_even(avg_return, 1) AS avg_return "
+    "FROM (" + SECTOR_ALLOCATION_SQL + ") ORDER BY total_value DESC"
+)
+
+TRANSACTION_REPORT_SQL = (
+    "SELECT symbol, action, CAST(round_even(total_shares, 2) AS DOUBLE) AS total_shares, round_even(avg_price, 2) AS avg_price, "
+    "transaction_count, last_transaction FROM (" + T.TRANSACTION_SUMMARY_SQL + ")"
+)

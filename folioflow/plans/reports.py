@@ -212,6 +212,18 @@ def quality_report(history: DataFrame, settings: Settings = DEFAULT, days: int |
     )
 
 
+def quality_history_report(history: DataFrame, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Display form of the whole history window: Pass or Fail, accuracy to one place (half to even), newest first."""
+    return quality_window(history, settings, days).select(
+        "check_name",
+        F.when(F.col("check_result"), F.lit("Pass")).when(~F.col("check_result"), F.lit("Fail")).alias("check_result"),
+        F.bround("accuracy_percentage", 1).cast("double").alias("accuracy_percentage"),
+        "total_records",
+        "check_timestamp",
+        F.col("id").alias("_id"),
+    ).orderBy(F.col("check_timestamp").desc(), F.col("_id").desc()).drop("_id")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -262,6 +274,11 @@ def transaction_report_job(spark: SparkSession, folder: str, settings: Settings
     return transaction_report(T.transaction_summary(Tables(spark, folder).transactions, settings))
 
 
+def quality_history_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, days: int | None = None) -> DataFrame:
+    """Quality history of the last days rounded and labelled for display."""
+    return quality_history_report(Tables(spark, folder).data_quality_checks, settings, days)
+
+
 def buy_sell_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Buying and selling rows of the recent trading summary."""
     return buy_sell_summary(T.transaction_summary(Tables(spark, folder).transactions, settings))
@@ -519,3 +536,10 @@ TRANSACTION_REPORT_SQL = (
     "SELECT symbol, action, CAST(round_even(total_shares, 2) AS DOUBLE) AS total_shares, round_even(avg_price, 2) AS avg_price, "
     "transaction_count, last_transaction FROM (" + T.TRANSACTION_SUMMARY_SQL + ")"
 )
+
+QUALITY_HISTORY_REPORT_SQL = (
+    "SELECT check_name, CASE WHEN check_result THEN 'Pass' WHEN NOT check_result THEN 'Fail' END AS check_result, "
+    "CAST(round_even(accuracy_percentage, 1) AS DOUBLE) AS accuracy_percentage, total_records, check_timestamp "
+    + _HISTORY_WINDOW
+    + " ORDER BY check_timestamp DESC, id DESC"
+)

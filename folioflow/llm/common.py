@@ -16,6 +16,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column already."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint root and read it back.
 

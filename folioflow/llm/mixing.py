@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import written
+from .common import free_name, written
 
 BUCKETS = 4096  # hashed words a domain has a weight for
 MAX_LABELLED = 20_000  # rows the classifier learns from, about; chosen by the hash of their text
@@ -24,12 +24,6 @@ EVIDENCE = 5  # independent words a text counts as; more would make every member
 TOLERANCE = 1e-3  # of each domain's target
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    while name in df.columns:
-        name = f"_{name}"
-    return name
-
-
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(F.lower(word)), F.lit(BUCKETS)).cast("int")
 
@@ -116,10 +110,13 @@ def mix(docs: DataFrame, weights: dict[str, float], labelled: DataFrame, domain:
     return rated.select(*key, "n_tokens", named.alias("posteriors"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
 
 
-def repeated_to_weights(docs: DataFrame, weights: dict[str, float], labelled: DataFrame, domain: str, text: str = "text") -> DataFrame:
-    """``docs`` with rows repeated so that the domains' tokens match ``weights``; every row stays at least once."""
-    row = free_name(docs, "row_key")
-    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
-    copies = mix(keyed, weights, labelled, domain, [row], text, min_rate=1.0).select(row, F.col("copies").alias(free_name(docs, "copies")))
-    many = copies.columns[1]
+def repeated_to_weights(docs: DataFrame, weights: dict[str, float], labelled: DataFrame, domain: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """``docs`` with rows repeated so that the domains' tokens match ``weights``; every row stays at least once.
+
+    Rows are told apart by ``id_column`` and a hash of their text; rows equal
+    in both are repeated alike.
+    """
+    row, many = free_name(docs, "row_key"), free_name(docs, "copies")
+    keyed = docs.withColumn(row, F.struct(F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.coalesce(F.xxhash64(text), F.lit(0)).alias("text")))
+    copies = mix(keyed, weights, labelled, domain, [row], text, min_rate=1.0).select(row, F.col("copies").alias(many))
     return keyed.join(copies, row).withColumn(many, F.explode(F.sequence(F.lit(1), F.greatest(F.col(many), F.lit(1))))).select(*docs.columns)

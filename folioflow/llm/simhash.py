@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected_components, written
+from .common import connected_components, free_name, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3  # two segments, one of which then differs by at most one bit
@@ -146,14 +146,11 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 def one_per_group(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
     """``docs`` with exactly one row of each group of near copies: the one with the smallest ``order``, nulls last.
 
-    All columns stay as they are. The rows get a key of their own, so repeated
-    rows and missing ids are told apart.
+    All columns stay as they are. Rows are told apart by ``order`` and a hash
+    of their text; of rows equal in both, one stays. Only the columns of the
+    rows that stay are gathered by these keys.
     """
-    key = "row_key"
-    while key in docs.columns:
-        key = f"_{key}"
-    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_copies(keyed, key, text)
-    ranked = keyed.select(key, F.struct(F.col(order).isNull(), F.col(order), F.col(key)).alias("rank")).join(groups.select(key, "group"), key)
-    first = ranked.groupBy("group").agg(F.min("rank").alias("rank")).select(F.col(f"rank.{key}").alias(key))
-    return keyed.join(first, key, "left_semi").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.struct(F.col(order).isNull().alias("missing"), F.col(order).alias("first"), F.xxhash64(text).alias("text")))
+    first = near_copies(keyed, key, text).groupBy("group").agg(F.min(key).alias(key)).select(key)
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

@@ -14,6 +14,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 PSEUDONYM_KEY = b"change me for each corpus"
 SHARDS = 8
+TOXICITY_LABELS = 30_000  # labelled documents the toxicity models learn from at most
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -27,10 +28,19 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with one label per document: rows repeated in either table add nothing new."""
-    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, folder: str, label: str, most: int, fold: tuple[int, int] | None = None) -> DataFrame:
+    """Whole texts of about ``most`` labelled documents at most, none of them in the held-out ``fold`` (folds, fold).
+
+    The sample is chosen by a hash of the id. Its size bounds the labels that
+    are broadcast, so no text is shuffled to meet its label. Repeated labels
+    count once.
+    """
+    labels = table(spark, folder, "labels").where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    if fold:
+        labels = labels.where(~in_fold(F.col("doc_id"), *fold))
+    share = min(1.0, most / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).groupBy("doc_id").agg(F.max(label).alias(label))
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def encoded_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -79,7 +89,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learnt from labels outside the held-out fifth."""
-    model = toxicity.train(labelled_documents(spark, folder, "toxic").where(~in_fold(F.col("doc_id"), 5, 0)))
+    model = toxicity.train(labelled_documents(spark, folder, "toxic", TOXICITY_LABELS, (5, 0)))
     scored = table(spark, folder, "documents").select("doc_id", toxicity.toxicity_score(model).alias("score"))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -92,7 +102,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learnt from labels outside the held-out third."""
-    model = quality.train(labelled_documents(spark, folder, "quality").where(~in_fold(F.col("doc_id"), 3, 1)))
+    model = quality.train(labelled_documents(spark, folder, "quality", quality.MAX_TRAINING_ROWS, (3, 1)))
     scored = table(spark, folder, "documents").select("doc_id", quality.quality_score(model).alias("score"))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

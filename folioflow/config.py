@@ -56,8 +56,8 @@ class Settings:
     large_position: int = 1_000_000
     recent_days: int = 30
     history_days: int = 7
-    # Symbols priced when nobody holds anything yet.
-    fallback_symbols: tuple[str, ...] = ("AAPL", "GOOGL", "MSFT", "TSLA", "AMZN", "NVDA", "META", "NFLX")
+    # Symbols priced when nobody holds anything yet: broad funds.
+    fallback_symbols: tuple[str, ...] = ("SPY", "VTI", "EFA", "AGG")
     source_label: str = "polygon"
 
     def __post_init__(self) -> None:

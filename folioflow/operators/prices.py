@@ -122,7 +122,7 @@ def daily_closes(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def benchmark_returns(benchmark: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Daily returns of one benchmark index from its newest price of each UTC day."""
+    """Daily returns of one benchmark index from its newest price of each UTC day; none after a price of 0."""
     rows = (
         benchmark.where(F.col("symbol") == F.lit(settings.benchmark_symbol))
         .where(F.col("timestamp") <= ts_lit(settings.as_of))
@@ -132,7 +132,7 @@ def benchmark_returns(benchmark: DataFrame, settings: Settings = DEFAULT) -> Dat
     # After the aggregate there is one row per calendar day of one index.
     w = Window.partitionBy("symbol").orderBy("trade_date")
     prev = F.lag("price").over(w)
-    return closes.select("trade_date", (F.col("price").cast("double") / prev.cast("double") - 1).alias("benchmark_return")).where(
+    return closes.select("trade_date", (F.try_divide(F.col("price").cast("double"), prev.cast("double")) - 1).alias("benchmark_return")).where(
         F.col("benchmark_return").isNotNull()
     )
 

@@ -40,7 +40,8 @@ def market_stats(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     base2 = ts >= ts_lit(settings.midnight(2))
     base1 = ts >= ts_lit(settings.midnight(1))
     in_base1 = F.when(base1, price)
-    return market.agg(
+    # Every figure is about the last two days, so older files and row groups are never read.
+    return market.where(base2).agg(
         _count(base2).alias("fresh_base"),
         _count(base2 & (ts >= ts_lit(settings.fresh_since))).alias("fresh_rows"),
         _count(base1).alias("validity_base"),
@@ -68,13 +69,14 @@ def holdings_stats(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFra
 def transaction_stats(transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     d = F.col("transaction_date")
     year_base = d >= date_lit(settings.one_year_back)
-    return transactions.agg(
+    recent = d >= date_lit(settings.today - dt.timedelta(days=settings.recent_days))
+    return transactions.where(year_base | recent).agg(
         _count(year_base).alias("year_rows"),
         _count(year_base & F.col("action").isin(*CORE_ACTIONS)).alias("valid_actions"),
         _count(year_base & (F.col("shares") > 0)).alias("positive_shares"),
         _count(year_base & (F.col("price") > 0)).alias("positive_prices"),
         _count(year_base & (d <= date_lit(settings.today))).alias("valid_dates"),
-        _count(d >= date_lit(settings.today - dt.timedelta(days=settings.recent_days))).alias("recent_rows"),
+        _count(recent).alias("recent_rows"),
     )
 
 
@@ -195,14 +197,11 @@ def run_all_checks(
     the checks that read it.
     """
     spark: SparkSession = market.sparkSession
-    stats_frames = {
-        "market": market_stats(market, settings),
-        "holdings": holdings_stats(holdings, settings),
-        "transactions": transaction_stats(transactions, settings),
-    }
+    tables = {"market": (market_stats, market), "holdings": (holdings_stats, holdings), "transactions": (transaction_stats, transactions)}
     stats: dict[str, DataFrame | Exception] = {}
-    for key, frame in stats_frames.items():
+    for key, (summarise, rows) in tables.items():
         try:
+            frame = summarise(rows, settings)  # fails here if a column is missing
             row = frame.collect()[0]  # a single aggregate row
             stats[key] = literal_frame(spark, [row], frame.schema)
         except Exception as exc:  # the check reports the failure instead of stopping the run
@@ -234,7 +233,7 @@ def run_all_checks(
             r = build(*[stats[n] for n in needs]).collect()[0]
             rows.append((r.check_name, r.passed, r.accuracy, r.total_records, dict(r.details), None))
         except Exception as exc:  # the check reports the failure instead of stopping the run
-            rows.append((name, False, 0.0, 0, {}, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            rows.append((name, False, 0.0, 0, {}, str(exc) or type(exc).__name__))
     return literal_frame(spark, rows, StructType.fromDDL(RUN_DDL))
 
 

@@ -159,9 +159,11 @@ def symbol_format_violations_job(spark: SparkSession, folder: str, settings: Set
     return E.symbol_format_violations(_tables(spark, folder, SOURCE_TABLES[:3]))
 
 
-def run_source_tests_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    """All declared source tests, one result row each; failures only warn."""
-    return E.run_source_tests(_tables(spark, folder))
+def run_source_tests_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """All declared source tests, one result row each; failing rows are stored per test under ``root``."""
+    tables = _tables(spark, folder)
+    store_failures(tables, root or work_dir(spark, "source_test_failures"))
+    return E.run_source_tests(tables)
 
 
 def store_failures(tables: dict[str, DataFrame], root: str, tests=E.SOURCE_TESTS) -> DataFrame:

@@ -83,21 +83,29 @@ def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Setting
 
     mart_rows = 0
     if summary.gate_passed:
-        tests = E.run_source_tests(
-            {
-                "raw_market_data": market,
-                "raw_portfolio_holdings": holdings,
-                "raw_transactions": transactions,
-                "data_quality_checks": wh.history.read(),
-            }
-        )
+        tables = {
+            "raw_market_data": market,
+            "raw_portfolio_holdings": holdings,
+            "raw_transactions": transactions,
+            "data_quality_checks": wh.history.read(),
+        }
+
+        def run_tests() -> None:
+            """Results and failing rows of the source tests; an error in them is stored and stops nothing else."""
+            path = wh.path(f"source_tests/run={_slug(rid)}")
+            try:
+                materialize(E.run_source_tests(tables), f"{path}/results")
+                QJ.store_failures(tables, f"{path}/failures")
+            except Exception as exc:  # the refresh goes on and is audited
+                materialize(literal_frame(spark, [(str(exc) or type(exc).__name__,)], "error string"), f"{path}/error")
+
         # The mart and the source tests read the same stores and write
         # different tables: run them side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
             mart = pool.submit(
                 lambda: M.build_models(market, holdings, transactions, wh.path("portfolio_performance"), settings).count()
             )
-            tested = pool.submit(lambda: materialize(tests, wh.path(f"source_tests/run={_slug(rid)}")))
+            tested = pool.submit(run_tests)
             mart_rows = mart.result()
             tested.result()
 

@@ -1,8 +1,9 @@
 """Holdings and transactions from CSV exports, read with the declared schema.
 
 The header of the files names the columns; types come from the declared
-schema, never from inference. Reading checks the header first (one line per
-file) so a file missing a required column fails before any row is read.
+schema, never from inference. Reading checks the first header for the
+required columns and every other file's header against it. Quoted fields may
+hold line breaks, and a quoted empty field is an empty text, not NULL.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from .. import schemas
 from ..functions.exprs import date_lit
@@ -32,6 +33,11 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# A file whose header differs from the schema fails instead of being read by position.
+# A quoted empty field is read as EMPTY: as "" the reader would take it for NULL.
+EMPTY = "\0"
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY, "multiLine": "true", "enforceSchema": "false"}
+
 REQUIRED = {
     "raw_portfolio_holdings": ("symbol", "shares", "avg_cost"),
     "raw_transactions": ("symbol", "action", "shares", "price", "transaction_date"),
@@ -42,18 +48,19 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.schema(table))
 
 
-def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read CSV files of ``table`` under ``path``; a missing folder gives no rows."""
     if not exists(spark, path):
         return _empty(spark, table)
-    header = spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false"}).csv(path).columns
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
     missing = sorted(set(REQUIRED.get(table, ())) - set(header))
     if missing:
         raise ValueError(f"CSV export of {table} lacks required columns: {', '.join(missing)}")
     declared = dict(schemas.TABLE_COLUMNS[table])
     file_schema = StructType.fromDDL(", ".join(f"`{c}` {declared.get(c, 'string')}" for c in header))
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).schema(file_schema).csv(path)
-    return df.select(*[c for c, _ in schemas.TABLE_COLUMNS[table] if c in header])
+    df = spark.read.options(**READ_OPTIONS).schema(file_schema).csv(path)
+    texts = {f.name: F.when(F.col(f.name) != EMPTY, F.col(f.name)).when(F.col(f.name).isNotNull(), "") for f in file_schema if f.dataType == StringType()}
+    return df.withColumns(texts).select(*[c for c, _ in schemas.TABLE_COLUMNS[table] if c in header])
 
 
 def read_holdings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -54,12 +54,12 @@ def text(v: Column, path: str) -> Column:
 
 def price4(v: Column, path: str) -> Column:
     """A number rounded half up to 4 places as decimal(19,4)."""
-    return round_half_up(F.try_variant_get(v, path, "decimal(38,10)"), 4)
+    return round_half_up(F.try_variant_get(v, path, "decimal(38,18)"), 4)
 
 
 def whole(v: Column, path: str) -> Column:
     """A number truncated toward zero as bigint (1.5e3 gives 1500)."""
-    return F.try_variant_get(v, path, "decimal(38,6)").try_cast("bigint")
+    return F.try_variant_get(v, path, "decimal(38,18)").try_cast("bigint")
 
 
 def ok_response(df: DataFrame, endpoint: str) -> DataFrame:
@@ -95,7 +95,7 @@ def parse_last_trades(landed: DataFrame) -> DataFrame:
         text(v, "$.results.T").alias("symbol"),
         price4(v, "$.results.p").alias("price"),
         whole(v, "$.results.s").alias("volume"),
-        F.timestamp_micros(F.floor(nanos / 1000).cast("bigint")).alias("timestamp"),
+        F.timestamp_micros(F.floor(nanos / 1000).try_cast("bigint")).alias("timestamp"),
     )
 
 
@@ -144,7 +144,7 @@ def parse_daily_bars(landed: DataFrame) -> DataFrame:
         "response_id",
         "received_at",
         "symbol",
-        F.timestamp_millis(F.try_variant_get(b, "$.t", "decimal(38,0)").cast("bigint")).alias("timestamp"),
+        F.timestamp_millis(F.try_variant_get(b, "$.t", "decimal(38,0)").try_cast("bigint")).alias("timestamp"),
         close.alias("price"),
         price4(b, "$.o").alias("open_price"),
         price4(b, "$.h").alias("high_price"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
+from ..functions.exprs import ts_lit
 from ..operators import constraints as C
 from ..operators import prices as P
 from ..plans import ingest as I
@@ -27,14 +28,15 @@ from ..sources.tables import Tables
 from ..storage import exists, first_per_key, within_range
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet files of one table in ``folder`` read as a stream."""
-    return (
-        spark.readStream.schema(schema(table))
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """One table in ``folder``, a file or a folder of files, read as a stream.
+
+    A micro-batch takes all files that have arrived unless ``files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(schema(table))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -121,15 +123,17 @@ def latest_state(spark: SparkSession, state_path: str, before: int | None = None
 
 
 def update_state(batch: DataFrame, previous: DataFrame | None, settings: Settings) -> DataFrame:
-    """Top two valid observable rows per symbol over the previous state and the batch.
+    """Top two valid observable rows per symbol over the previous state and the batch, and all later ones.
 
-    The top two of a union are the top two of the parts' top twos, so the
-    state never holds more than two rows per symbol whatever has arrived.
+    The top two of a union are the top two of the parts' top twos, so older
+    rows can go. Rows dated after the valuation instant wait in the state
+    until a later run can observe them.
     """
-    rows = P.valid_prices(P.observable(batch, settings), settings).select(*STATE_COLUMNS)
+    rows = P.valid_prices(batch, settings).select(*STATE_COLUMNS)
     if previous is not None:
         rows = rows.unionByName(previous.select(*STATE_COLUMNS))
-    return P.top_two(rows).drop("rn")
+    later = rows.where(F.col("timestamp") > ts_lit(settings.as_of))
+    return P.top_two(P.observable(rows, settings)).drop("rn").unionByName(later)
 
 
 def _remove(spark: SparkSession, path: str) -> None:

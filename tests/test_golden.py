@@ -21,38 +21,38 @@ AS_OF = dt.datetime(2024, 6, 3, 12, 0, tzinfo=UTC)
 NOON = dt.datetime(2024, 6, 3, 10, 0, tzinfo=UTC)
 
 HOLDINGS = [  # symbol, shares, avg_cost, sector
-    ("AAPL", "100", "150", "Technology"),
-    ("GOOGL", "50", "2600", "Technology"),
-    ("MSFT", "75", "380", "Technology"),
-    ("TSLA", "25", "800", "Automotive"),
-    ("AMZN", "30", "3200", "Technology"),
-    ("NVDA", "40", "450", "Technology"),
-    ("META", "60", "300", "Technology"),
-    ("NFLX", "20", "400", "Technology"),
+    ("KELP", "200", "40", "Energy"),
+    ("MOSS", "10", "700", "Health"),
+    ("FERN", "30", "100", "Health"),
+    ("REED", "50", "20", "Energy"),
+    ("DUNE", "4", "500", "Health"),
+    ("LARK", "17", "50", "Health"),
+    ("GULL", "40", "30", "Health"),
+    ("WREN", "6", "10", "Health"),
 ]
 
 PRICES = [  # symbol, price, timestamp
-    ("GOOGL", "2600", dt.datetime(2024, 5, 31, 20, 0, tzinfo=UTC)),
-    ("GOOGL", "2730", NOON),
-    ("AMZN", "3040", dt.datetime(2024, 6, 2, 12, 0, 0, tzinfo=UTC)),  # exactly 24 h old: still fresh
-    ("MSFT", "475", NOON),
-    ("AAPL", "160", dt.datetime(2024, 6, 2, 20, 0, tzinfo=UTC)),
-    ("AAPL", "180", NOON),
-    ("TSLA", "640", NOON),
-    ("NFLX", "400", NOON),
-    ("NVDA", "500", dt.datetime(2024, 6, 2, 11, 59, 59, tzinfo=UTC)),  # one second too old
-    ("META", "60000", NOON),  # above the valid range
+    ("KELP", "50", NOON),
+    ("MOSS", "665", dt.datetime(2024, 6, 2, 12, 0, 0, tzinfo=UTC)),  # exactly 24 h old: still fresh
+    ("FERN", "96", dt.datetime(2024, 6, 2, 20, 0, tzinfo=UTC)),
+    ("FERN", "120", NOON),
+    ("REED", "16", NOON),
+    ("DUNE", "500", dt.datetime(2024, 5, 31, 20, 0, tzinfo=UTC)),
+    ("DUNE", "525", NOON),
+    ("LARK", "50", NOON),
+    ("GULL", "35", dt.datetime(2024, 6, 2, 11, 59, 59, tzinfo=UTC)),  # one second too old
+    ("WREN", "60000", NOON),  # above the valid range
 ]
 
 EXPECTED = {  # market_value, unrealized_pnl, return %, daily change, allocation %, concentration, performance
-    "GOOGL": (136500, 6500, 5, 0.05, 44.7065, "High Concentration", "Neutral"),
-    "AMZN": (91200, -4800, -5, 0, 29.8698, "High Concentration", "Underperformer"),
-    "MSFT": (35625, 7125, 25, 0, 11.6679, "Medium Concentration", "Strong Performer"),
-    "AAPL": (18000, 3000, 20, 0.125, 5.8954, "Diversified", "Good Performer"),
-    "TSLA": (16000, -4000, -20, 0, 5.2403, "Diversified", "Poor Performer"),
-    "NFLX": (8000, 0, 0, 0, 2.6202, "Diversified", "Neutral"),
-    "NVDA": (0, 0, 0, 0, 0, "Diversified", "Neutral"),
-    "META": (0, 0, 0, 0, 0, "Diversified", "Neutral"),
+    "KELP": (10000, 2000, 25, 0, 41.6667, "High Concentration", "Strong Performer"),
+    "MOSS": (6650, -350, -5, 0, 27.7083, "High Concentration", "Underperformer"),
+    "FERN": (3600, 600, 20, 0.25, 15, "Medium Concentration", "Good Performer"),
+    "REED": (800, -200, -20, 0, 3.3333, "Diversified", "Poor Performer"),
+    "DUNE": (2100, 100, 5, 0.05, 8.75, "Diversified", "Neutral"),
+    "LARK": (850, 0, 0, 0, 3.5417, "Diversified", "Neutral"),
+    "GULL": (0, 0, 0, 0, 0, "Diversified", "Neutral"),
+    "WREN": (0, 0, 0, 0, 0, "Diversified", "Neutral"),
 }
 
 
@@ -82,9 +82,9 @@ def test_mart_values_and_labels(book):
         assert r.return_percentage == pytest.approx(ret) and r.daily_change_pct == pytest.approx(chg)
         assert r.allocation_percentage == pytest.approx(alloc, abs=5e-5)
         assert (r.concentration_risk, r.performance_category) == (conc, perf), sym
-    first = rows["GOOGL"]
-    assert (first.total_portfolio_value, first.total_cost_basis, first.total_unrealized_pnl) == (305325.0, 333500.0, 7825.0)
-    assert rows["NVDA"].price_timestamp is None and rows["NVDA"].current_price == Decimal("0.0000")
+    first = rows["KELP"]
+    assert (first.total_portfolio_value, first.total_cost_basis, first.total_unrealized_pnl) == (24000.0, 23110.0, 2150.0)
+    assert rows["GULL"].price_timestamp is None and rows["GULL"].current_price == Decimal("0.0000")
 
 
 def test_kpis_and_sectors(book):
@@ -92,14 +92,14 @@ def test_kpis_and_sectors(book):
     mart = V.portfolio_performance(market, holdings, settings)
     k = reports.portfolio_kpis(mart).collect()[0]
     assert k.position_count == 8 and k.avg_return == pytest.approx(3.125)
-    assert k.overall_return == pytest.approx(7825 / 333500 * 100)
+    assert k.overall_return == pytest.approx(2150 / 23110 * 100)
     sectors = {r.sector: r for r in reports.sector_allocation(mart).collect()}
-    assert sectors["Technology"].total_value == pytest.approx(289325) and sectors["Technology"].holdings_count == 7
-    assert sectors["Technology"].avg_return == pytest.approx(45 / 7)
-    assert sectors["Automotive"].total_value == pytest.approx(16000) and sectors["Automotive"].avg_return == pytest.approx(-20)
+    assert sectors["Health"].total_value == pytest.approx(13200) and sectors["Health"].holdings_count == 6
+    assert sectors["Health"].avg_return == pytest.approx(20 / 6)
+    assert sectors["Energy"].total_value == pytest.approx(10800) and sectors["Energy"].avg_return == pytest.approx(2.5)
 
 
 def test_simple_mart_prices_everything(book):
     market, holdings, settings = book
     rows = V.portfolio_performance_simple(market, holdings, settings).collect()
-    assert rows[0].total_portfolio_value == pytest.approx(3925325)
+    assert rows[0].total_portfolio_value == pytest.approx(385400)

@@ -6,11 +6,14 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.session import checkpoint_root
 
+BLOCK_BYTES = 1 << 22  # of text worked on at once; arrays over its bytes take up to a hundred times that
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -35,6 +38,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def blocks(texts: pa.Array) -> list[slice]:
+    """Consecutive ranges of ``texts`` of about ``BLOCK_BYTES`` each; a longer text has a range of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a]
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an Arrow string array, and where each text begins (one entry more than texts).
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_buffer
+from .common import blocks, text_buffer
 
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
@@ -80,7 +80,7 @@ def _hash_place(place: np.ndarray) -> np.ndarray:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's buckets and how often it has them, with its label."""
-    for batch in batches:
+    for batch in (whole[part] for whole in batches for part in blocks(whole.column(0))):
         parts = list(features(batch.column(0)))
         buckets, counts = [], []
         for i in range(batch.num_rows):
@@ -146,10 +146,11 @@ def quality_score(model: QualityModel, text: str = "text") -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        for buckets, begins in features(texts):
-            sums = np.concatenate([[0.0], np.cumsum(model.weights[buckets])])
-            total += sums[begins[1:]] - sums[begins[:-1]]
-            count += np.diff(begins)
+        for part in blocks(texts):
+            for buckets, begins in features(texts[part]):
+                sums = np.concatenate([[0.0], np.cumsum(model.weights[buckets])])
+                total[part] += sums[begins[1:]] - sums[begins[:-1]]
+                count[part] += np.diff(begins)
         return pa.array(1 / (1 + np.exp(-(total / np.maximum(count, 1) + model.bias))))
 
     return score(F.col(text))

@@ -119,7 +119,7 @@ def test_failing_check_becomes_error_row(spark):
     tx = _empty(spark, "raw_transactions")
     # A price table whose price column cannot be read as a number (made up for the test).
     broken = spark.createDataFrame([("m1", "AAA", "not-a-price")], "id string, symbol string, price string").selectExpr(
-        "id", "symbol", "CAST(price AS DECIMAL(19,4)) AS price", "CAST(NULL AS TIMESTAMP) AS timestamp"
+        "id", "symbol", "CAST(price AS DECIMAL(19,4)) AS price", "TIMESTAMP '2025-12-31 20:00:00' AS timestamp"
     )
     rows = {r.check_name: r for r in Q.run_all_checks(broken, holdings, tx).collect()}
     assert rows["market_data_freshness"].error is not None and not rows["market_data_freshness"].passed

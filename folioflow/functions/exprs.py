@@ -94,6 +94,19 @@ def round_half_up(col: Column, scale: int, precision: int = 19) -> Column:
     return F.round(col, scale).try_cast(f"decimal({precision},{scale})")
 
 
+def ratio_to_tenths(num: Column, den: Column) -> Column:
+    """100 x num / den of exact decimals to one place, half to even; 0 unless den > 0.
+
+    Ties are decided from the remainder of the whole division, not from a
+    quotient that was rounded before.
+    """
+    whole = F.abs(num) * F.lit(1000)
+    tenths = F.call_function("div", whole, den)
+    left = whole % den
+    up = (left > den - left) | ((left == den - left) & (tenths % 2 == 1))
+    return F.when(den > 0, F.signum(num) * (tenths + up.cast("int")) / F.lit(10.0)).otherwise(F.lit(0.0))
+
+
 def safe_ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     """num / den x scale as a double, 0 unless den > 0."""
     return F.when(den > 0, (num.cast("double") / den.cast("double")) * F.lit(scale)).otherwise(F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions import labels
-from ..functions.exprs import dec, exact_product, false_if_null, round_half_up
+from ..functions.exprs import date_lit, dec, exact_product, false_if_null, round_half_up
 from ..functions.local import literal_frame, with_one_row
 
 
@@ -62,11 +62,72 @@ def active_symbols(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return active.unionByName(with_one_row(fallback, none_held).select("symbol"))
 
 
+RUNNING_SHARES = "decimal(28,12)"  # times a split ratio this is still exact
+
+
+def traded_shares(transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Shares each account and symbol's transactions up to today add up to.
+
+    A split multiplies the shares of the days before it. Rows are first added
+    up by day, so what one task folds in order has at most one entry a day.
+    """
+    rows = (
+        transactions.where((F.col("transaction_date") <= date_lit(settings.today)) & (F.col("shares") > 0) & (F.col("price") > 0))
+        .withColumn("notes", F.sha2("notes", 256))  # exact repeats count once; long notes are compared by digest
+        .distinct()
+    )
+    action = F.col("action")
+    moved = F.when(action.isin("BUY", "TRANSFER_IN"), F.col("shares")).when(action.isin("SELL", "TRANSFER_OUT"), -F.col("shares")).otherwise(dec("0"))
+    days = rows.groupBy("account_id", "symbol", "transaction_date").agg(
+        F.sum(moved).cast(RUNNING_SHARES).alias("moved"),
+        F.collect_list(F.when(action == "SPLIT", F.col("price").cast("decimal(9,4)"))).alias("ratios"),
+    )
+    history = F.array_sort(F.collect_list(F.struct("transaction_date", "moved", "ratios")))
+    none = F.lit(0).cast(RUNNING_SHARES)
+
+    def after_day(shares, day):
+        split = F.aggregate(day["ratios"], shares, lambda held_, ratio: (held_ * ratio).cast(RUNNING_SHARES))
+        return (split + day["moved"]).cast(RUNNING_SHARES)
+
+    return days.groupBy("account_id", "symbol").agg(F.round(F.aggregate(history, none, after_day), 8).cast("decimal(38,8)").alias("traded_shares"))
+
+
+def reconcile_holdings(holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Held against traded shares of every account and symbol that has holdings or transactions."""
+    missing = F.lit(None).cast("decimal(38,8)")
+    pair = ["account_id", "symbol"]
+    owned = held(holdings).groupBy(*pair).agg(F.sum("shares").cast("decimal(38,8)").alias("h")).withColumn("t", missing)
+    traded = traded_shares(transactions, settings).select(*pair, missing.alias("h"), F.col("traded_shares").alias("t"))
+    both = owned.unionByName(traded).groupBy(*pair).agg(F.max("h").alias("h"), F.max("t").alias("t"))
+    h, t = F.coalesce("h", dec("0")).cast("decimal(38,8)"), F.coalesce("t", dec("0")).cast("decimal(38,8)")
+    return both.select(
+        *pair,
+        h.alias("held_shares"),
+        t.alias("traded_shares"),
+        (h - t).cast("decimal(38,8)").alias("difference"),
+        F.when(F.col("t").isNull(), "no transactions").when(F.col("h").isNull(), "not held").when(h == t, "balanced").otherwise("off").alias("status"),
+    )
+
+
 # Expected-result SQL (DuckDB, default settings) stating what each holdings query returns.
 COST_BASIS_SQL = """
 SELECT id, CAST(ROUND(shares * avg_cost, 2) AS DECIMAL(19,2)) AS cost_basis FROM raw_portfolio_holdings
 """
 
+RECONCILE_HOLDINGS_SQL = """
+WITH tx AS (SELECT DISTINCT * FROM raw_transactions WHERE transaction_date <= DATE '2025-12-31' AND shares > 0 AND price > 0),
+moves AS (
+  SELECT t.account_id, t.symbol, CASE WHEN t.action IN ('BUY', 'TRANSFER_IN') THEN 1 WHEN t.action IN ('SELL', 'TRANSFER_OUT') THEN -1 ELSE 0 END
+         * t.shares * COALESCE((SELECT product(s.price) FROM tx s WHERE s.action = 'SPLIT' AND s.account_id = t.account_id
+                                AND s.symbol = t.symbol AND s.transaction_date > t.transaction_date), 1) AS moved
+  FROM tx t),
+traded AS (SELECT account_id, symbol, CAST(ROUND(SUM(moved), 8) AS DECIMAL(38,8)) AS t FROM moves GROUP BY ALL),
+held AS (SELECT account_id, symbol, CAST(SUM(shares) AS DECIMAL(38,8)) AS h FROM raw_portfolio_holdings WHERE shares > 0 GROUP BY ALL)
+SELECT account_id, symbol, COALESCE(h, 0) AS held_shares, COALESCE(t, 0) AS traded_shares, COALESCE(h, 0) - COALESCE(t, 0) AS difference,
+       CASE WHEN t IS NULL THEN 'no transactions' WHEN h IS NULL THEN 'not held' WHEN h = t THEN 'balanced' ELSE 'off' END AS status
+FROM held FULL JOIN traded USING (account_id, symbol)
+"""
+
 HOLDING_FLAGS_SQL = """
 SELECT id,
        COALESCE(avg_cost > 0, false) AS is_valid_holding,

@@ -176,17 +176,6 @@ def completeness_check(market_s: DataFrame, holdings_s: DataFrame, tx_s: DataFra
     )
 
 
-def all_checks_lazy(market: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT) -> list[tuple[str, DataFrame]]:
-    ms, hs, ts_ = market_stats(market, settings), holdings_stats(holdings, settings), transaction_stats(transactions, settings)
-    return [
-        ("market_data_freshness", freshness_check(ms, settings)),
-        ("price_validity", price_validity_check(ms, settings)),
-        ("portfolio_consistency", consistency_check(hs, settings)),
-        ("transaction_integrity", integrity_check(ts_, settings)),
-        ("data_completeness", completeness_check(ms, hs, ts_, settings)),
-    ]
-
-
 def run_all_checks(
     market: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:

@@ -4,6 +4,9 @@ Loads follow one pattern: check rows against the stored table's rules,
 quarantine what fails with its reasons, keep one row per key, and append
 only keys the store lacks (or replace a snapshot once, after checking). A
 rerun over the same inputs therefore adds nothing.
+
+Each load job keeps its tables in ``root`` and goes on with what it finds
+there; without a ``root`` it starts a new folder.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CORE_ACTIONS, DEFAULT, Settings
-from ..functions.exprs import date_lit, ntz_lit, ts_lit, utc_date
+from ..functions.exprs import date_lit, ntz_lit, ts_lit
 from ..functions.local import with_one_row
 from ..operators import constraints as C
 from ..operators import holdings as H
@@ -25,7 +28,7 @@ from ..schemas import schema as schemas_schema
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
-from ..storage import KeyedStore, exists, first_per_key, materialize, with_year_month, write_time_partitioned
+from ..storage import KeyedStore, exists, first_per_key, next_version, replace_table, staged, with_year_month, write_time_partitioned
 
 # ---------------------------------------------------------------- quotes
 
@@ -117,21 +120,52 @@ def backfill_daily_bars(landed: DataFrame, path: str) -> DataFrame:
     spark = landed.sparkSession
     bars = first_per_key(L.parse_daily_bars(landed), ["symbol", "timestamp"], ["received_at", "response_id"], largest=True)
     cols = ["symbol", "timestamp", "price", "open_price", "high_price", "low_price", "close_price", "volume"]
-    new = bars.select(*cols)
-    if exists(spark, path):
-        # Only the written months the new bars fall in can hold their keys:
-        # the month bounds prune partition folders before any file is read.
-        lo, hi = with_year_month(new).agg(F.min(F.col("year") * 100 + F.col("month")), F.max(F.col("year") * 100 + F.col("month"))).first()
-        if lo is not None:
-            written = spark.read.schema(with_year_month(new).schema).parquet(path).where((F.col("year") * 100 + F.col("month")).between(lo, hi))
-            new = new.join(written.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-    write_time_partitioned(new, path, mode="append")
-    return spark.read.schema(with_year_month(new).schema).parquet(path).select(*cols, "year", "month")
+    layout = with_year_month(bars.select(*cols)).schema
+    with staged(bars.select(*cols), path) as new:
+        if exists(spark, path):
+            # Only the written months the new bars fall in can hold their keys:
+            # the month bounds prune partition folders before any file is read.
+            month = F.col("year") * 100 + F.col("month")
+            lo, hi = with_year_month(new).agg(F.min(month), F.max(month)).first()
+            if lo is not None:
+                written = spark.read.schema(layout).parquet(path).where(month.between(lo, hi))
+                new = new.join(written.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
+        write_time_partitioned(new, path, mode="append")
+    return spark.read.schema(layout).parquet(path).select(*cols, "year", "month")
+
+
+def repair_price_store(prices: DataFrame, root: str) -> DataFrame:
+    """Keep one row per symbol and time: the one landed last, then the one with the largest id.
+
+    Writes the cleaned store by year and month as the next version in
+    ``root/prices`` and the rows set aside as the next version in
+    ``root/set_aside``; the store before stays readable. ``copies`` counts the
+    rows a key had, ``price_conflict`` tells whether their prices differed.
+    Both are aggregates combined within each task, and the rows set aside are
+    the difference of the two tables, so a key repeated many times meets in no
+    single task and rows equal in every column are told apart too.
+    """
+    keys = ["symbol", "timestamp"]
+    old = prices.select(*PRICE_COLUMNS)
+    order = ["created_at", "id"]
+    rest = [c for c in PRICE_COLUMNS if c not in keys + order]
+    newest = old.groupBy(*keys).agg(
+        F.max(F.struct(*order, *rest)).alias("_row"),
+        F.count(F.lit(1)).alias("copies"),
+        (F.min("price") != F.max("price")).alias("price_conflict"),
+    )
+    kept = newest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in PRICE_COLUMNS], "copies", "price_conflict")
+    spark = prices.sparkSession
+    path = next_version(spark, os.path.join(root, "prices"))
+    write_time_partitioned(kept, path)
+    cleaned = spark.read.schema(with_year_month(kept).schema).parquet(path).select(*kept.columns)
+    replace_table(old.exceptAll(cleaned.select(*PRICE_COLUMNS)), os.path.join(root, "set_aside"))
+    return cleaned
 
 
 def load_company_profiles(landed: DataFrame, path: str) -> DataFrame:
     newest = first_per_key(L.parse_company_info(landed), ["symbol"], ["received_at", "response_id"], largest=True)
-    return materialize(newest.drop("response_id", "received_at"), path, mode="overwrite")
+    return replace_table(newest.drop("response_id", "received_at"), path)
 
 
 # ---------------------------------------------------------------- snapshots and appends
@@ -167,13 +201,14 @@ def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path
         )
         .drop("_kept", "accepted")
     )
-    staged.write.mode("overwrite").partitionBy("status").parquet(quarantine_path)
+    quarantine_path = next_version(spark, quarantine_path)
+    staged.write.partitionBy("status").parquet(quarantine_path)
     kept_path = os.path.join(quarantine_path, "status=kept")
     columns = [c for c, _ in TABLE_COLUMNS["raw_portfolio_holdings"]]
     if not exists(spark, kept_path):
         return spark.createDataFrame([], batch.schema).withColumn("cost_basis", H.cost_basis_col()).select(*_snapshot_columns())
     kept = spark.read.parquet(kept_path).select(*columns)
-    written = materialize(kept, snapshot_path, mode="overwrite")
+    written = replace_table(kept, snapshot_path)
     return written.withColumn("cost_basis", H.cost_basis_col()).select(*_snapshot_columns())
 
 
@@ -206,15 +241,18 @@ def load_recent_transactions(transactions: DataFrame, store: KeyedStore, quarant
     batch = transactions.where(
         (F.col("transaction_date") >= date_lit(since)) & (F.col("transaction_date") <= date_lit(settings.today))
     ).dropDuplicates()
+    # Rows without an id match no conflict; the second key spreads them over the join's partitions.
+    spread = F.when(F.col("transaction_id").isNull(), F.pmod(F.xxhash64("account_id", "symbol", "shares", "price", "created_at"), F.lit(1024))).otherwise(F.lit(0))
+    batch = batch.withColumn("_spread", spread.cast("int"))
     # An id carried by two different rows is a conflict: neither row is trusted.
     conflicts = (
         batch.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
+        .agg(F.count(F.lit(1)).alias("_versions"), F.max("_spread").alias("_spread"))
         .where(F.col("_versions") > 1)
-        .select("transaction_id", F.lit(True).alias("_conflict"))
+        .select("transaction_id", "_spread", F.lit(True).alias("_conflict"))
     )
-    checked = C.check_rows(batch, C.transaction_rules(settings)).join(conflicts, "transaction_id", "left")
+    checked = C.check_rows(batch, C.transaction_rules(settings)).join(conflicts, ["transaction_id", "_spread"], "left")
     extra = F.array_compact(
         F.array(
             F.when(F.col("action").isNull() | ~F.col("action").isin(*CORE_ACTIONS), F.lit("action_not_core")),
@@ -223,9 +261,10 @@ def load_recent_transactions(transactions: DataFrame, store: KeyedStore, quarant
     )
     staged = checked.withColumn("failed_rules", F.array_sort(F.array_distinct(F.concat("failed_rules", extra)))).withColumn(
         "status", F.when(F.size("failed_rules") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-    ).drop("_conflict", "accepted")
-    staged.write.mode("overwrite").partitionBy("status").parquet(quarantine_path)
+    ).drop("_conflict", "_spread", "accepted")
     spark = transactions.sparkSession
+    quarantine_path = next_version(spark, quarantine_path)
+    staged.write.partitionBy("status").parquet(quarantine_path)
     ok_path = os.path.join(quarantine_path, "status=accepted")
     if not exists(spark, ok_path):
         return spark.createDataFrame([], _transaction_store_schema(transactions))
@@ -305,10 +344,11 @@ def apply_defaults(batch: DataFrame, settings: Settings = DEFAULT, table: str =
 
 def run_audit_row(market: DataFrame, holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
     """One run-log row counting the records the day's three loads processed."""
-    today = date_lit(settings.today)
+    landed_today = (F.col("created_at") >= ts_lit(settings.midnight())) & (F.col("created_at") < ts_lit(settings.midnight(-1)))
+    one = F.count(F.lit(1))
     counts = with_one_row(
-        with_one_row(market.agg(F.count_if(utc_date("created_at") == today).alias("p")), holdings.agg(F.count(F.lit(1)).alias("h"))),
-        transactions.agg(F.count_if(utc_date("created_at") == today).alias("t")),
+        with_one_row(market.where(landed_today).agg(one.alias("p")), holdings.agg(one.alias("h"))),
+        transactions.where(landed_today).agg(one.alias("t")),
     )
     rid = run_id or f"manual__{settings.as_of.isoformat()}"
     return counts.select(
@@ -369,43 +409,48 @@ def parse_company_info_job(spark: SparkSession, folder: str, settings: Settings
     return L.parse_company_info(Tables(spark, folder).landed)
 
 
-def ingest_last_trades_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def ingest_last_trades_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Append quotes of held symbols whose symbol and time the price store lacks."""
     t = Tables(spark, folder)
-    store = price_store(spark, t.market, work_dir(spark, "price_store"))
+    store = price_store(spark, t.market, root or work_dir(spark, "price_store"))
     return ingest_last_trades(t.landed, t.holdings, store, settings)
 
 
-def backfill_daily_bars_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def backfill_daily_bars_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Write parsed daily bars partitioned by year and month, skipping keys already written."""
-    return backfill_daily_bars(Tables(spark, folder).landed, work_dir(spark, "daily_bars"))
+    return backfill_daily_bars(Tables(spark, folder).landed, root or work_dir(spark, "daily_bars"))
+
 
+def repair_price_store_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """The price table without replays and superseded corrections; what was set aside has a table of its own."""
+    return repair_price_store(Tables(spark, folder).market, root or work_dir(spark, "price_repair"))
 
-def load_company_profiles_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+
+def load_company_profiles_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """One current profile per symbol from the landed company information, written as a table."""
-    return load_company_profiles(Tables(spark, folder).landed, work_dir(spark, "company_profiles"))
+    return load_company_profiles(Tables(spark, folder).landed, root or work_dir(spark, "company_profiles"))
 
 
-def load_holdings_snapshot_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def load_holdings_snapshot_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Quarantine bad and duplicate holdings, then replace the snapshot once."""
-    root = work_dir(spark, "holdings")
+    root = root or work_dir(spark, "holdings")
     return load_holdings_snapshot(Tables(spark, folder).holdings, os.path.join(root, "snapshot"), os.path.join(root, "quarantine"), settings)
 
 
-def load_recent_transactions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def load_recent_transactions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Quarantine bad recent transactions and append those with unseen ids."""
-    root = work_dir(spark, "transactions")
+    root = root or work_dir(spark, "transactions")
     store = transaction_store(spark, os.path.join(root, "store"))
     return load_recent_transactions(Tables(spark, folder).transactions, store, os.path.join(root, "quarantine"), settings)
 
 
-def append_new_keys_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, cutoff: dt.datetime | None = None) -> DataFrame:
+def append_new_keys_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, cutoff: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Append the rows landed at or after ``cutoff`` to the store of earlier rows."""
     cut = cutoff or dt.datetime(2025, 12, 30, tzinfo=dt.timezone.utc)
     market = Tables(spark, folder).market
     store = KeyedStore(
         spark,
-        work_dir(spark, "price_store"),
+        root or work_dir(spark, "price_store"),
         list(PRICE_COLUMNS),
         ["symbol", "timestamp"],
         base=[market.where(F.col("created_at") < ts_lit(cut))],
@@ -414,26 +459,26 @@ def append_new_keys_job(spark: SparkSession, folder: str, settings: Settings = D
     return append_new_keys(market.where(F.col("created_at") >= ts_lit(cut)), store, ["created_at", "id"])
 
 
-def append_new_indicators_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def append_new_indicators_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Store the first publication of each indicator and date; later revisions are ignored."""
     rows = Tables(spark, folder).raw_economic_indicators
-    store = KeyedStore(spark, work_dir(spark, "economic_indicators"), rows.columns, ["indicator_name", "indicator_date"], range_key="indicator_date")
+    store = KeyedStore(spark, root or work_dir(spark, "economic_indicators"), rows.columns, ["indicator_name", "indicator_date"], range_key="indicator_date")
     return append_new_keys(rows, store, ["created_at", "id"])
 
 
-def write_time_partitioned_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def write_time_partitioned_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Write the price table partitioned by year and month and read it back."""
     market = Tables(spark, folder).market
-    path = work_dir(spark, "market_data_by_month")
+    path = next_version(spark, root or work_dir(spark, "market_data_by_month"))
     write_time_partitioned(market, path)
     back = spark.read.schema(with_year_month(market).schema).parquet(path)
     return back.select(*PRICE_COLUMNS, "year", "month")
 
 
-def record_run_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
+def record_run_audit_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, run_id: str | None = None, root: str | None = None) -> DataFrame:
     """Append one run-log row counting the records the day's loads processed."""
     t = Tables(spark, folder)
-    log = run_log(spark, work_dir(spark, "run_log"))
+    log = run_log(spark, root or work_dir(spark, "run_log"))
     return log.append_unseen(run_audit_row(t.market, t.holdings, t.transactions, settings, run_id))
 
 
@@ -536,3 +581,11 @@ SELECT transaction_id, account_id, transaction_date, symbol, action, shares, pri
        currency, exchange, settlement_date, notes, source, created_at
 FROM ok
 """
+
+REPAIR_PRICE_STORE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, COUNT(*) OVER k AS copies, MIN(price) OVER k <> MAX(price) OVER k AS price_conflict,
+         row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY created_at DESC, id DESC) AS rn
+  FROM raw_market_data WINDOW k AS (PARTITION BY symbol, "timestamp")
+) WHERE rn = 1
+"""

@@ -20,7 +20,7 @@ from ..operators import valuation as V
 from ..operators.ranking import rank_with_next
 from ..session import work_dir
 from ..sources.tables import Tables
-from ..storage import materialize
+from ..storage import replace_table
 
 
 def stg_market_data(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -97,51 +97,13 @@ def stg_transactions(transactions: DataFrame, settings: Settings = DEFAULT) -> D
     )
 
 
-def portfolio_performance_from_staging(stg_market: DataFrame, stg_holdings: DataFrame, settings: Settings = DEFAULT, group_by: list[str] | None = None) -> DataFrame:
-    """The mart built from the staging models rather than the raw tables.
-
-    Reads the newest fresh valid row per symbol (rn 1) and its previous price
-    from staged prices, and the valid holdings from staged holdings.
-    """
-    quotes = stg_market.where((F.col("rn") == 1) & F.col("is_fresh")).select(
-        "symbol",
-        F.col("price").alias("current_price"),
-        F.col("price_change_pct").alias("daily_change_pct"),
-        "volume",
-        F.col("timestamp").alias("price_timestamp"),
-    )
-    positions = stg_holdings.where(F.col("is_valid_holding"))
-    priced = F.coalesce(F.col("_priced"), F.lit(False))
-    mv, pnl = V.exact_values(priced, F.col("current_price"))
-    valued = (
-        V.attach_price(positions, quotes)
-        .withColumns(
-            {
-                "current_price": F.when(priced, F.col("current_price")).otherwise(dec("0")).cast("decimal(19,4)"),
-                "daily_change_pct": F.when(priced, F.col("daily_change_pct")).otherwise(F.lit(0.0)),
-                "_mv": mv,
-                "_pnl": pnl,
-            }
-        )
-        .withColumns(
-            {
-                "return_percentage": V.safe_ratio(F.col("_pnl"), F.col("cost_basis"), 100.0),
-                "profit_margin": V.safe_ratio(F.col("_pnl"), F.col("_mv")),
-            }
-        )
-    )
-    return V.finish_mart(V.with_totals(valued, group_by), settings, V.MART_COLUMNS)
-
-
 def build_models(market: DataFrame, holdings: DataFrame, transactions: DataFrame, mart_path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Expose the staging models as views, write the mart over ``mart_path``, return it.
+    """Expose the staging models as views, write the mart as the next version in ``mart_path``, return it.
 
     The views are lazy: nothing is computed until a reader queries them. The
     mart needs only the rows staged prices rank first and second per symbol
     and the valid staged holdings, so it is built through the pruned
-    newest-two plan rather than by ranking every price
-    (:func:`portfolio_performance_from_staging` gives the same rows from
-    the views themselves).
+    newest-two plan rather than by ranking every price.
     """
     stg_m = stg_market_data(market, settings)
     stg_h = stg_portfolio_holdings(holdings, settings)
@@ -150,7 +112,7 @@ def build_models(market: DataFrame, holdings: DataFrame, transactions: DataFrame
     stg_h.createOrReplaceTempView("stg_portfolio_holdings")
     stg_t.createOrReplaceTempView("stg_transactions")
     mart = V.portfolio_performance(market, holdings, settings)
-    return materialize(mart, mart_path, mode="overwrite")
+    return replace_table(mart, mart_path)
 
 
 # ---------------------------------------------------------------- jobs
@@ -180,7 +142,7 @@ def portfolio_performance_view(spark: SparkSession, folder: str, settings: Setti
 def portfolio_performance_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, out: str | None = None) -> DataFrame:
     """Build the valuation mart and write it as an overwritten table."""
     path = out or work_dir(spark, "portfolio_performance")
-    return materialize(portfolio_performance_view(spark, folder, settings), path, mode="overwrite")
+    return replace_table(portfolio_performance_view(spark, folder, settings), path)
 
 
 def account_portfolio_performance_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -193,7 +155,7 @@ def portfolio_performance_simple_job(spark: SparkSession, folder: str, settings:
     """The simpler valuation mart on raw prices of any age, written as a table."""
     t = Tables(spark, folder)
     path = out or work_dir(spark, "portfolio_performance_simple")
-    return materialize(V.portfolio_performance_simple(t.market, t.holdings, settings), path, mode="overwrite")
+    return replace_table(V.portfolio_performance_simple(t.market, t.holdings, settings), path)
 
 
 def current_portfolio_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:

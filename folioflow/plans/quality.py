@@ -104,9 +104,9 @@ def log_quality_results(checks: DataFrame, store: KeyedStore, settings: Settings
     return store.append_unseen(history_rows(checks, settings, dag_run_id, task_id))
 
 
-def log_quality_results_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, dag_run_id: str = "manual", task_id: str = "run_quality_checks") -> DataFrame:
+def log_quality_results_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, dag_run_id: str = "manual", task_id: str = "run_quality_checks", root: str | None = None) -> DataFrame:
     """Append the five check results of a run to a quality history, table looked up by check name."""
-    store = quality_history_store(spark, work_dir(spark, "quality_history"))
+    store = quality_history_store(spark, root or work_dir(spark, "quality_history"))
     return log_quality_results(run_all_checks_job(spark, folder, settings), store, settings, dag_run_id, task_id)
 
 
@@ -117,10 +117,10 @@ def quality_check_run(market: DataFrame, holdings: DataFrame, transactions: Data
     return Q.quality_summary(checks, settings)
 
 
-def quality_check_run_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def quality_check_run_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Run, log and summarise the five scored checks; the summary carries the gate decision."""
     t = Tables(spark, folder)
-    store = quality_history_store(spark, work_dir(spark, "quality_history"))
+    store = quality_history_store(spark, root or work_dir(spark, "quality_history"))
     return quality_check_run(t.market, t.holdings, t.transactions, store, settings)
 
 

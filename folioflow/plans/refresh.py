@@ -25,7 +25,7 @@ from ..plans import models as M
 from ..plans import quality as QJ
 from ..session import work_dir
 from ..sources.tables import Tables
-from ..storage import exists, materialize
+from ..storage import current_table, materialize
 
 RESULT_DDL = (
     "prices_loaded bigint, holdings_loaded bigint, transactions_loaded bigint, overall_score double, "
@@ -48,8 +48,7 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def holdings(self) -> DataFrame | None:
-        p = self.path("holdings_snapshot")
-        return self.spark.read.parquet(p) if exists(self.spark, p) else None
+        return current_table(self.spark, self.path("holdings_snapshot"))
 
 
 def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:

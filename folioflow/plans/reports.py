@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..functions.exprs import ntz_lit, title_words
+from ..functions.exprs import ntz_lit, ratio_to_tenths, title_words
 from ..functions.local import with_one_row
 from ..operators import holdings as H
 from ..operators import prices as P
 from ..operators import returns as R
 from ..operators import transactions as T
 from ..operators import valuation as V
-from ..sources.tables import Tables
+from ..sources.tables import Tables, query_tables
 
 # ---------------------------------------------------------------- mart readers
 
@@ -36,15 +36,6 @@ def _exact_sum(mart: DataFrame, exact: str, shown: str):
     return F.sum(exact).cast("double") if exact in mart.columns else F.sum(shown)
 
 
-def portfolio_totals(mart: DataFrame) -> DataFrame:
-    """Totals across all accounts; no rows gives 0 for each."""
-    return mart.agg(
-        F.coalesce(F.sum(F.col("market_value").cast("decimal(38,12)")), F.lit(0)).cast("double").alias("total_portfolio_value"),
-        F.coalesce(F.sum("cost_basis"), F.lit(0)).cast("double").alias("total_cost_basis"),
-        F.coalesce(F.sum(F.col("unrealized_pnl").cast("decimal(38,12)")), F.lit(0)).cast("double").alias("total_unrealized_pnl"),
-    )
-
-
 def portfolio_kpis(mart: DataFrame, show_all: bool = True, min_value: float = 0.0) -> DataFrame:
     rows = mart if show_all else mart.where(F.col("market_value") >= F.lit(float(min_value)))
     total_cost = F.coalesce(F.sum("cost_basis"), F.lit(0)).cast("double")
@@ -149,12 +140,14 @@ def last_update(mart: DataFrame) -> DataFrame:
     return mart.agg(F.max("analysis_timestamp").alias("last_update"))
 
 
-def positions_report(market: DataFrame, holdings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Display form of the mart, rounded half to even from the exact values."""
-    mart = V.portfolio_performance(market, holdings, settings, keep_exact=True)
+def positions_report(market: DataFrame, holdings: DataFrame, settings: Settings = DEFAULT, by_account: bool = False) -> DataFrame:
+    """Display form of the mart, rounded half to even from the exact values, largest position first.
 
-    def pct(num, den):
-        return F.when(den > 0, F.bround((num * 100) / den, 1)).otherwise(F.lit(0))
+    ``by_account`` lists account after account, with allocation and
+    concentration within each.
+    """
+    mart = V.portfolio_performance(market, holdings, settings, group_by=["account_id"] if by_account else None, keep_exact=True)
+    order = [F.col("account_id")] if by_account else []
 
     return mart.select(
         "account_id",
@@ -164,12 +157,12 @@ def positions_report(market: DataFrame, holdings: DataFrame, settings: Settings
         F.bround("current_price", 2).cast("double").alias("current_price"),
         F.bround("_mv", 0).cast("double").alias("market_value"),
         F.bround("_pnl", 0).cast("double").alias("unrealized_pnl"),
-        pct(F.col("_pnl"), F.col("cost_basis")).cast("double").alias("return_percentage"),
-        pct(F.col("_mv"), F.col("_total_mv")).cast("double").alias("allocation_percentage"),
+        ratio_to_tenths(F.col("_pnl"), F.col("cost_basis")).alias("return_percentage"),
+        ratio_to_tenths(F.col("_mv"), F.col("_total_mv")).alias("allocation_percentage"),
         "performance_category",
         "concentration_risk",
         F.col("_mv").alias("_order"),
-    ).orderBy(F.col("_order").desc()).drop("_order")
+    ).orderBy(*order, F.col("_order").desc()).drop("_order")
 
 
 # ---------------------------------------------------------------- quality history
@@ -224,6 +217,37 @@ def quality_history_report(history: DataFrame, settings: Settings = DEFAULT, day
     ).orderBy(F.col("check_timestamp").desc(), F.col("_id").desc()).drop("_id")
 
 
+def refresh_health(runs: DataFrame) -> DataFrame:
+    """One row per job and task of the run log; runs without a task form one task of their job."""
+    task = ["dag_id", "task_id"]
+    ok, failed = F.col("status") == "SUCCESS", F.col("status") == "FAILED"
+    took = "(end_time - start_time)"
+    seconds = F.expr(f"extract(DAY FROM {took}) * 86400 + extract(HOUR FROM {took}) * 3600 + extract(MINUTE FROM {took}) * 60 + extract(SECOND FROM {took})")
+    counted = runs.groupBy(*task).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(ok).alias("succeeded"),
+        F.count_if(failed).alias("failed"),
+        F.count_if(F.col("status") == "SKIPPED").alias("skipped"),
+        F.max(F.struct("start_time", "id", "status")).getField("status").alias("last_status"),
+        F.max(F.when(ok, F.col("start_time"))).alias("last_success"),
+        F.avg(F.when(ok, seconds.cast("double"))).alias("mean_seconds"),
+    )
+    # A struct around a NULL task is itself not NULL, so those rows join too.
+    key = F.struct(*task)
+    last = counted.select(key.alias("_task"), F.col("last_success").alias("_last"))
+    since = runs.where(failed).withColumn("_task", key).join(last, "_task").where(F.col("_last").isNull() | (F.col("start_time") > F.col("_last")))
+    since = since.groupBy("_task").agg(F.count(F.lit(1)).alias("failures_since"))
+    ended = F.col("succeeded") + F.col("failed")
+    hundredths = F.call_function("div", F.col("succeeded") * 20000 + ended, ended * 2)  # half up
+    return counted.withColumn("_task", key).join(since, "_task", "left").select(
+        *task, "runs", "succeeded", "failed", "skipped",
+        F.when(ended > 0, hundredths.cast("decimal(5,0)") / 100).otherwise(F.lit(0)).cast("decimal(5,2)").alias("success_percent"),
+        "last_status", "last_success",
+        F.coalesce("failures_since", F.lit(0)).alias("failures_since"),
+        "mean_seconds",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -295,6 +319,40 @@ def positions_report_job(spark: SparkSession, folder: str, settings: Settings =
     return positions_report(t.market, t.holdings, settings)
 
 
+def positions_report_by_account_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Display form of each account's valued positions, for its statement."""
+    t = Tables(spark, folder)
+    return positions_report(t.market, t.holdings, settings, by_account=True)
+
+
+PRICE_HISTORY = """
+SELECT id, symbol, timestamp, price, open_price, high_price, low_price, close_price, volume, source, created_at
+FROM raw_market_data
+WHERE symbol = :symbol
+  AND timestamp >= timestamp_seconds(86400L * unix_date(:start_date))
+  AND timestamp < timestamp_seconds(86400L * (unix_date(:end_date) + 1))
+ORDER BY timestamp, created_at, id
+"""
+
+
+def price_history_job(
+    spark: SparkSession, folder: str, symbol: str = "QXT", start_date: dt.date = dt.date(2025, 1, 1), end_date: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """One symbol's prices between two UTC dates, both included, oldest first."""
+    return query_tables(spark, folder, PRICE_HISTORY, {"symbol": symbol, "start_date": start_date, "end_date": end_date})
+
+
+def reconcile_holdings_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Shares each account holds against the shares its transactions add up to."""
+    t = Tables(spark, folder)
+    return H.reconcile_holdings(t.holdings, t.transactions, settings)
+
+
+def refresh_health_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Success rate, last success, failures since then and usual duration of each task."""
+    return refresh_health(Tables(spark, folder).job_runs)
+
+
 def transaction_summary_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Recent trading per symbol and action over the raw rows of the last 30 days."""
     return T.transaction_summary(Tables(spark, folder).transactions, settings)
@@ -501,8 +559,7 @@ ALPHA_SQL = (
     "FROM p JOIN b USING (trade_date) WHERE daily_return IS NOT NULL GROUP BY account_id"
 )
 
-POSITIONS_REPORT_SQL = (
-    "WITH" + V._QUOTES_SQL + ", totals AS (SELECT SUM(mv) AS t_mv FROM valued) "
+_POSITIONS_SQL = (
     "SELECT account_id, symbol, CAST(round_even(shares, 2) AS DOUBLE) AS shares, CAST(round_even(avg_cost, 2) AS DOUBLE) AS avg_cost, "
     "CAST(round_even(CAST(current_price AS DECIMAL(19,4)), 2) AS DOUBLE) AS current_price, "
     "CAST(round_even(mv, 0) AS DOUBLE) AS market_value, CAST(round_even(pnl, 0) AS DOUBLE) AS unrealized_pnl, "
@@ -513,9 +570,36 @@ POSITIONS_REPORT_SQL = (
     "WHEN cost_basis <= 0 OR pnl * 100 > -5 * cost_basis THEN 'Neutral' "
     "WHEN pnl * 100 > -20 * cost_basis THEN 'Underperformer' ELSE 'Poor Performer' END AS performance_category, "
     "CASE WHEN t_mv > 0 AND mv * 5 > t_mv THEN 'High Concentration' WHEN t_mv > 0 AND mv * 10 > t_mv THEN 'Medium Concentration' "
-    "ELSE 'Diversified' END AS concentration_risk FROM valued CROSS JOIN totals ORDER BY mv DESC"
+    "ELSE 'Diversified' END AS concentration_risk "
 )
 
+POSITIONS_REPORT_SQL = (
+    "WITH" + V._QUOTES_SQL + ", totals AS (SELECT SUM(mv) AS t_mv FROM valued) " + _POSITIONS_SQL + "FROM valued CROSS JOIN totals ORDER BY mv DESC"
+)
+
+POSITIONS_REPORT_BY_ACCOUNT_SQL = (
+    "WITH" + V._QUOTES_SQL + ", totals AS (SELECT account_id, SUM(mv) AS t_mv FROM valued GROUP BY account_id) "
+    + _POSITIONS_SQL
+    + "FROM valued JOIN totals USING (account_id) ORDER BY account_id, mv DESC"
+)
+
+PRICE_HISTORY_SQL = """
+SELECT id, symbol, "timestamp", price, open_price, high_price, low_price, close_price, volume, source, created_at FROM raw_market_data
+WHERE symbol = 'QXT' AND CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+ORDER BY "timestamp", created_at, id
+"""
+
+REFRESH_HEALTH_SQL = """
+WITH last AS (SELECT dag_id, task_id, MAX(start_time) FILTER (status = 'SUCCESS') AS last_success FROM job_runs GROUP BY ALL)
+SELECT r.dag_id, r.task_id, COUNT(*) AS runs, COUNT(*) FILTER (status = 'SUCCESS') AS succeeded, COUNT(*) FILTER (status = 'FAILED') AS failed,
+       COUNT(*) FILTER (status = 'SKIPPED') AS skipped,
+       CAST(COALESCE(ROUND(CAST(100.0 * succeeded AS DECIMAL(20,6)) / NULLIF(succeeded + failed, 0), 2), 0) AS DECIMAL(5,2)) AS success_percent,
+       arg_max(status, (start_time, id)) AS last_status, ANY_VALUE(last_success) AS last_success,
+       COUNT(*) FILTER (status = 'FAILED' AND (last_success IS NULL OR start_time > last_success)) AS failures_since,
+       AVG(epoch_us(end_time - start_time) / 1e6) FILTER (status = 'SUCCESS') AS mean_seconds
+FROM job_runs r JOIN last l ON r.dag_id = l.dag_id AND r.task_id IS NOT DISTINCT FROM l.task_id GROUP BY r.dag_id, r.task_id
+"""
+
 POSITIONS_BY_VALUE_SQL = "SELECT * FROM " + _MART + " ORDER BY market_value DESC NULLS FIRST"
 
 BUY_SELL_SUMMARY_SQL = "SELECT * FROM (" + T.TRANSACTION_SUMMARY_SQL + ") WHERE action IN ('BUY', 'SELL')"

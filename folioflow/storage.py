@@ -2,16 +2,19 @@
 
 Parquet has no transactions, so every writer follows the same rules: a new
 batch is first written to a folder of its own and only then becomes part of
-a table; a job never overwrites a path its own plan reads; and a rerun of the
-same batch adds no rows because keys already stored are anti-joined away.
+a table; a replaced table gets a new version, which readers see once it is
+complete; and a rerun of the same batch adds no rows because keys already
+stored are anti-joined away.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -32,6 +35,47 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The highest version number used in ``path`` and the folder of its newest complete version."""
+    fs, p = _hadoop_path(spark, path)
+    found = []
+    if fs.exists(p):
+        for entry in fs.listStatus(p):
+            name = entry.getPath().getName()
+            if name.startswith("version="):
+                folder = f"{path.rstrip('/')}/{name}"
+                found.append((int(name.removeprefix("version=")), folder, exists(spark, f"{folder}/_SUCCESS")))
+    complete = [v for v in found if v[2]]
+    return max([v[0] for v in found], default=0), max(complete)[1] if complete else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version of the table in ``path``; readers see it once its write has ended."""
+    return f"{path.rstrip('/')}/version={_versions(spark, path)[0] + 1:06d}"
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a replaced table, None before the first."""
+    folder = _versions(spark, path)[1]
+    return None if folder is None else spark.read.parquet(folder)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table in ``path`` and return what was written.
+
+    The version before stays readable: a write that stops halfway leaves no
+    complete version, so :func:`current_table` goes on giving the old rows.
+    Old versions are left for the readers that still use them.
+    """
+    return materialize(df, next_version(df.sparkSession, path))
+
+
 def append_rows(df: DataFrame, path: str, mode: str = "append") -> int:
     """Write ``df`` to ``path`` and return how many rows the write carried.
 
@@ -45,11 +89,20 @@ def append_rows(df: DataFrame, path: str, mode: str = "append") -> int:
     return int(seen.get["rows"])
 
 
+@contextmanager
+def staged(df: DataFrame, table_path: str) -> Iterator[DataFrame]:
+    """``df`` computed once into a folder beside ``table_path``, which is removed at the end."""
+    path = f"{table_path.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    try:
+        yield materialize(df, path)
+    finally:
+        fs, p = _hadoop_path(df.sparkSession, path)
+        fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], largest: bool = False) -> DataFrame:
@@ -128,19 +181,25 @@ class KeyedStore:
     def append_unseen(self, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Append the rows whose key the store lacks; return exactly those rows.
 
-        ``batch`` must already hold one row per key. The new rows are written
-        once into their own batch folder and read back from it, so the result
-        does not change when the store grows afterwards.
+        ``batch`` must already hold one row per key. It is computed once, into
+        a staging folder beside the store, and compared with the store from
+        there. Of the stored keys, only those the batch also has take part in
+        the comparison; a small batch is broadcast to find them, so the store
+        is not shuffled. The new rows are read back from their own folder, so
+        the result does not change when the store grows afterwards.
         """
+        name = batch_id or uuid.uuid4().hex
+        batch_dir = os.path.join(self.log_path, f"batch={name}")
         known = self.known_keys()
-        new_rows = batch.select(*self.columns)
-        if known is not None and self.range_key is not None:
-            known = within_range(known, batch, self.range_key)
-        if known is not None:
-            new_rows = new_rows.join(known, self.keys, "left_anti")
-        batch_dir = os.path.join(self.log_path, f"batch={batch_id or uuid.uuid4().hex}")
-        new_rows.write.mode("overwrite").parquet(batch_dir)
-        return self.spark.read.parquet(batch_dir).select(*self.columns)
+        if known is None:
+            return materialize(batch.select(*self.columns), batch_dir)
+        with staged(batch.select(*self.columns), self.log_path) as new_rows:
+            if self.range_key is not None:
+                known = within_range(known, new_rows, self.range_key)
+            if known is not None:
+                known = known.join(new_rows.select(*self.keys), self.keys, "left_semi")
+                new_rows = new_rows.join(known, self.keys, "left_anti")
+            return materialize(new_rows, batch_dir)
 
 
 def within_range(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame | None:
@@ -182,11 +241,3 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str = "timestamp", sort
         .partitionBy("year", "month")
         .parquet(path)
     )
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

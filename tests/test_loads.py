@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from folioflow.plans import ingest as I
 from folioflow.plans import quality as QJ
 from folioflow.plans import refresh as RF
 from folioflow.sources.tables import Tables
-from folioflow.storage import KeyedStore
+from folioflow.storage import KeyedStore, current_table, replace_table
 
 
 def _fresh(scratch_dir, name):
@@ -56,7 +58,7 @@ def test_holdings_snapshot_partition_of_rows(spark, odd_dir, scratch_dir):
     root = _fresh(scratch_dir, "hold")
     batch = Tables(spark, odd_dir).holdings
     kept = I.load_holdings_snapshot(batch, os.path.join(root, "snap"), os.path.join(root, "q"))
-    q = spark.read.parquet(os.path.join(root, "q"))
+    q = current_table(spark, os.path.join(root, "q"))
     assert q.count() == batch.count()
     assert kept.count() == q.where("status = 'kept'").count()
     assert kept.groupBy("account_id", "symbol").count().where("count > 1").count() == 0
@@ -82,7 +84,7 @@ def test_daily_refresh_rerun(spark, data_dir, scratch_dir):
     assert spark.read.parquet(os.path.join(root, "quality_history")).count() == 5
     assert spark.read.parquet(os.path.join(root, "run_log")).count() == 1
     if first.gate_passed:
-        assert first.mart_rows == spark.read.parquet(os.path.join(root, "portfolio_performance")).count()
+        assert first.mart_rows == current_table(spark, os.path.join(root, "portfolio_performance")).count()
 
 
 def test_quality_log_rerun(spark, data_dir, scratch_dir):
@@ -125,3 +127,45 @@ def test_refresh_stops_before_models_when_gate_fails(spark, odd_dir):
     assert not out.gate_passed and out.mart_rows == 0 and out.overall_score < 60
     assert not exists(spark, os.path.join(root, "portfolio_performance"))
     assert spark.read.parquet(os.path.join(root, "run_log")).count() == 1
+
+
+def test_second_load_with_the_same_root_appends_nothing(spark, data_dir):
+    for job in (I.ingest_last_trades_job, I.load_recent_transactions_job, I.append_new_keys_job, I.append_new_indicators_job, I.record_run_audit_job, QJ.log_quality_results_job):
+        root = _fresh(None, "kept")
+        assert job(spark, data_dir, root=root).count() > 0, job.__name__
+        assert job(spark, data_dir, root=root).count() == 0, job.__name__
+    for job in (I.backfill_daily_bars_job, I.load_holdings_snapshot_job, I.load_company_profiles_job, I.write_time_partitioned_job):
+        root = _fresh(None, "kept")
+        first = sorted(map(repr, job(spark, data_dir, root=root).collect()))
+        assert sorted(map(repr, job(spark, data_dir, root=root).collect())) == first, job.__name__
+
+
+def test_a_write_that_fails_halfway_leaves_the_old_table(spark):
+    import pytest
+
+    path = _fresh(None, "replaced")
+    replace_table(spark.range(5), path)
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    assert current_table(spark, path).count() == 5
+    replace_table(spark.range(7), path)
+    assert current_table(spark, path).count() == 7
+
+
+def test_repaired_store_keeps_every_row_once(spark):
+    from folioflow.schemas import schema
+
+    # Prices made up for the test: one key with a replay repeated in every column and a correction.
+    names = schema("raw_market_data").names
+    empty = dict.fromkeys(names)
+    at = dt.datetime(2025, 12, 30, 15, tzinfo=dt.timezone.utc)
+    late = at + dt.timedelta(hours=1)
+    made = [("a", "X", 10, at, at), ("a", "X", 10, at, at), ("b", "X", 11, at, late), ("c", "Y", 5, at, at), ("d", "X", 12, late, late)]
+    rows = [tuple({**empty, "id": i, "symbol": s, "price": Decimal(p), "timestamp": t, "created_at": c}[n] for n in names) for i, s, p, t, c in made]
+    root = _fresh(None, "repair")
+    cleaned = I.repair_price_store(spark.createDataFrame(rows, schema("raw_market_data")), root)
+    assert sorted((r.id, r.copies, r.price_conflict) for r in cleaned.collect()) == [("b", 3, True), ("c", 1, False), ("d", 1, False)]
+    assert [r.id for r in current_table(spark, os.path.join(root, "set_aside")).collect()] == ["a", "a"]
+    assert I.repair_price_store(cleaned, root).count() == 3
+    assert current_table(spark, os.path.join(root, "set_aside")).count() == 0

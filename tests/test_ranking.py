@@ -28,7 +28,9 @@ def test_hot_symbol_with_many_minutes(spark):
     rows += [(f"q{i}", "QA", float(i + 1), base + dt.timedelta(hours=i), base) for i in range(5)]
     rows += [("z0", "QB", 3.0, base, base)]
     df = spark.createDataFrame(rows, "id string, symbol string, price double, timestamp timestamp, created_at timestamp")
-    got = rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price").select("id", "rn", "prev_price")
+    # Symbols that are not known form a group of their own.
+    df = df.withColumn("symbol", F.when(F.col("symbol") != "QB", F.col("symbol")))
+    got = rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price", max_day_rows=100).select("id", "rn", "prev_price")
     want = _plain(df).select("id", "rn", "prev_price")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -62,7 +64,7 @@ def test_random_histories_match_plain_window(spark):
             for i, (s, sec, c, p) in enumerate(rows)
         ]
         df = spark.createDataFrame(data, "id string, symbol string, price double, timestamp timestamp, created_at timestamp")
-        got = sorted(rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price").select("id", "rn", "prev_price").collect())
+        got = sorted(rank_with_next(df, "symbol", list(P.RECENCY_KEYS), "price", "rn", "prev_price", max_day_rows=50).select("id", "rn", "prev_price").collect())
         want = sorted(_plain(df).select("id", "rn", "prev_price").collect())
         assert got == want
 

@@ -104,7 +104,7 @@ def reconcile_holdings(holdings: DataFrame, transactions: DataFrame, settings: S
         *pair,
         h.alias("held_shares"),
         t.alias("traded_shares"),
-        (h - t).cast("decimal(38,8)").alias("difference"),
+        (h.cast("decimal(37,8)") - t.cast("decimal(37,8)")).alias("difference"),  # wider, it would lose a digit
         F.when(F.col("t").isNull(), "no transactions").when(F.col("h").isNull(), "not held").when(h == t, "balanced").otherwise("off").alias("status"),
     )
 

@@ -199,7 +199,7 @@ class KeyedStore:
             if known is not None:
                 known = known.join(new_rows.select(*self.keys), self.keys, "left_semi")
                 new_rows = new_rows.join(known, self.keys, "left_anti")
-            return materialize(new_rows, batch_dir)
+            return materialize(new_rows.select(*self.columns), batch_dir)
 
 
 def within_range(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame | None:

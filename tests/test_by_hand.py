@@ -66,7 +66,7 @@ def test_splits_multiply_the_shares_before_them(spark):
         _trade("2", "2025-03-03", "BUY", "1", "5"),  # the day of the split: after it
         _trade("3", "2025-03-03", "SPLIT", "10", "1.5"),
         _trade("4", "2025-04-01", "SELL", "6", "5"),
-        _trade("5", "2025-04-01", "BUY", "2", "5", symbol="SOLD"),
+        _trade("5", "2025-04-01", "BUY", "2.00000001", "5", symbol="SOLD"),
         _trade("6", "2026-02-01", "BUY", "9", "5"),  # after today
     ])
     made = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
@@ -74,7 +74,7 @@ def test_splits_multiply_the_shares_before_them(spark):
         {"id": s, "account_id": "A", "symbol": s, "shares": D(n), "avg_cost": D(1), "updated_at": made, "created_at": made} for s, n in (("ABC", 10), ("NEW", 3))
     ])
     got = {r.symbol: (r.held_shares, r.traded_shares, r.difference, r.status) for r in H.reconcile_holdings(owned, trades).collect()}
-    assert got == {"ABC": (10, 10, 0, "balanced"), "NEW": (3, 0, 3, "no transactions"), "SOLD": (0, 2, -2, "not held")}
+    assert got == {"ABC": (10, 10, 0, "balanced"), "NEW": (3, 0, 3, "no transactions"), "SOLD": (0, D("2.00000001"), D("-2.00000001"), "not held")}
 
 
 def test_source_faults_are_counted_and_stored(spark):

@@ -10,8 +10,6 @@ narrow table; everything is expressed with built-in functions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

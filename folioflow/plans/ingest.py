@@ -23,6 +23,7 @@ from ..functions.local import with_one_row
 from ..operators import constraints as C
 from ..operators import holdings as H
 from ..operators import transactions as T
+from ..operators.valuation import reusable_quotes
 from ..schemas import PRICE_COLUMNS, PRICE_LAYOUT, TABLE_COLUMNS
 from ..schemas import schema as schemas_schema
 from ..session import work_dir
@@ -68,7 +69,11 @@ def price_snapshot(landed: DataFrame, holdings: DataFrame, settings: Settings =
 
 
 def conform_snapshot(snapshot: DataFrame, source: str = "polygon", blank_volume: bool = False) -> DataFrame:
-    """Prepare a snapshot for loading; an empty snapshot is an error."""
+    """Prepare a snapshot for loading; an empty snapshot is an error.
+
+    The snapshot, one row a symbol, is checkpointed, so the look at its first row costs no second computation.
+    """
+    snapshot = reusable_quotes(snapshot)
     if snapshot.isEmpty():
         raise ValueError("empty price snapshot: nothing to load")
     none = F.lit(None).cast("decimal(19,4)")

@@ -1,7 +1,7 @@
 """The staging models and the valuation marts.
 
-Staging models are exposed as temporary views; the marts are written as
-overwritten tables. Each builder takes DataFrames and settings; the jobs at
+Staging models are exposed as temporary views; each write of a mart
+is a new version of its table. Each builder takes DataFrames and settings; the jobs at
 the bottom read a data folder and return the result.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions import labels
-from ..functions.exprs import dec
 from ..operators import holdings as H
 from ..operators import prices as P
 from ..operators import transactions as T

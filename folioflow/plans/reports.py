@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..functions.exprs import ntz_lit, ratio_to_tenths, title_words
+from ..functions.exprs import ntz_lit, ratio_to_tenths, title_words, ts_lit
 from ..functions.local import with_one_row
 from ..operators import holdings as H
 from ..operators import prices as P
@@ -136,8 +136,12 @@ def buy_sell_summary(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("action").isin("BUY", "SELL")).orderBy("action", F.col("last_transaction").desc(), "symbol")
 
 
-def last_update(mart: DataFrame) -> DataFrame:
-    return mart.agg(F.max("analysis_timestamp").alias("last_update"))
+def last_update(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The valuation instant if there is any position to value, else NULL.
+
+    All rows of the mart carry that instant, so no price is read.
+    """
+    return V.valuation_positions(holdings).limit(1).agg(F.max(ts_lit(settings.as_of)).alias("last_update"))
 
 
 def positions_report(market: DataFrame, holdings: DataFrame, settings: Settings = DEFAULT, by_account: bool = False) -> DataFrame:
@@ -309,8 +313,8 @@ def buy_sell_summary_job(spark: SparkSession, folder: str, settings: Settings =
 
 
 def last_update_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Time of the last valuation, read from the mart."""
-    return last_update(_mart(spark, folder, settings))
+    """Time of the last valuation."""
+    return last_update(Tables(spark, folder).holdings, settings)
 
 
 def positions_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:

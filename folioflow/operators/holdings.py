@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions import labels
-from ..functions.exprs import date_lit, dec, exact_product, false_if_null, round_half_up
+from ..functions.exprs import dec, exact_product, false_if_null, round_half_up
 from ..functions.local import literal_frame, with_one_row
+from .transactions import counted_rows
 
 
 def cost_product():
@@ -71,11 +72,7 @@ def traded_shares(transactions: DataFrame, settings: Settings = DEFAULT) -> Data
     A split multiplies the shares of the days before it. Rows are first added
     up by day, so what one task folds in order has at most one entry a day.
     """
-    rows = (
-        transactions.where((F.col("transaction_date") <= date_lit(settings.today)) & (F.col("shares") > 0) & (F.col("price") > 0))
-        .withColumn("notes", F.sha2("notes", 256))  # exact repeats count once; long notes are compared by digest
-        .distinct()
-    )
+    rows = counted_rows(transactions, settings)
     action = F.col("action")
     moved = F.when(action.isin("BUY", "TRANSFER_IN"), F.col("shares")).when(action.isin("SELL", "TRANSFER_OUT"), -F.col("shares")).otherwise(dec("0"))
     days = rows.groupBy("account_id", "symbol", "transaction_date").agg(

@@ -16,6 +16,7 @@ from ..functions.exprs import dec, false_if_null, ts_lit, utc_date
 
 # Order of observations of one symbol: later timestamp, then later landing, then larger id.
 RECENCY_KEYS = ("timestamp", "created_at", "id")
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def recency_order() -> list[Column]:
@@ -121,6 +122,24 @@ def daily_closes(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def hourly_bars(market: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Open, high, low and close price of each symbol and UTC clock hour with valid observable prices.
+
+    Of rows with the same symbol and time only the one that landed last counts.
+    """
+    rows = valid_prices(observable(market, settings), settings)
+    last = newest_per_key(rows, ["symbol", "timestamp"], ["price"], order=("created_at", "id"))
+    micros = F.unix_micros("timestamp")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    return last.groupBy("symbol", hour.alias("bar_start")).agg(
+        F.min_by("price", "timestamp").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "timestamp").alias("close_price"),
+        F.count(F.lit(1)).alias("prices"),
+    )
+
+
 def benchmark_returns(benchmark: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Daily returns of one benchmark index from its newest price of each UTC day; none after a price of 0."""
     rows = (
@@ -187,3 +206,11 @@ SELECT symbol, trade_date, price AS close,
        CAST(price AS DOUBLE) / CAST(lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) AS DOUBLE) - 1 AS daily_return
 FROM v WHERE rn = 1
 """
+
+HOURLY_BARS_SQL = """
+SELECT symbol, date_trunc('hour', "timestamp") AS bar_start, arg_min(price, "timestamp") AS open_price, MAX(price) AS high_price,
+       MIN(price) AS low_price, arg_max(price, "timestamp") AS close_price, COUNT(*) AS prices
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY created_at DESC, id DESC) AS rn FROM raw_market_data
+      WHERE price > 0.01 AND price < 50000 AND "timestamp" BETWEEN TIMESTAMPTZ '2023-12-31 00:00:00+00' AND TIMESTAMPTZ '2025-12-31 23:00:00+00')
+WHERE rn = 1 GROUP BY ALL
+"""

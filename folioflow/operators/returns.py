@@ -1,4 +1,4 @@
-"""Return metrics: time-weighted return, portfolio daily returns, Sharpe ratio, alpha.
+"""Return metrics: time-weighted return, portfolio daily returns, Sharpe ratio, alpha, account risk.
 
 Everything starts from daily closes (one row per symbol and trading day), so
 the per-symbol windows see at most one row per calendar day however many
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
@@ -56,18 +56,18 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     """Value-weighted mean of held symbols' daily returns per account and day.
 
     weight = current shares x the previous close the return starts from.
-    The join is on symbol: AQE broadcasts the closes when small and splits a
-    symbol that many accounts hold when it is not.
+    A symbol's closes are packed into one row a month, so the join and the
+    shuffle by account and month move one row per position and month. Only
+    then is a row expanded into days, which are added up where they are; a
+    large account is spread over as many tasks as there are months.
     """
-    positions = account_positions(holdings)
-    rets = closes.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "close", "prev_close")
-    # The join multiplies rows (each position meets every trading day of its
-    # symbol). The closes are a small aggregate that AQE would coalesce into a
-    # single partition, leaving the whole expansion to one task; spreading
-    # them by their unique (symbol, day) key keeps it on every core, evenly
-    # and deterministically (a retried task gets the same rows).
-    parts = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rets = rets.repartition(parts, "symbol", "trade_date")
+    month = F.trunc("trade_date", "month").alias("month")
+    packed = (
+        closes.where(F.col("daily_return").isNotNull())
+        .groupBy("symbol", month)
+        .agg(F.collect_list(F.struct("trade_date", "close", "prev_close")).alias("days"))
+    )
+    met = account_positions(holdings).join(packed, "symbol").repartition("account_id", "month")
     # weight x return = shares x prev_close x (close / prev_close - 1)
     #                 = shares x (close - prev_close),
     # so both sums are exact decimals: the result does not depend on the
@@ -75,14 +75,15 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     # Operands are narrowed (up to 10^12 shares, 10^14 per price step) so
     # Spark's product type keeps 10 and 11 fraction digits.
     shares = F.col("shares").cast("decimal(20,8)")
-    weighted = positions.join(rets, "symbol").select(
+    weighted = met.select("account_id", "month", "shares", F.inline("days")).select(
         "account_id",
+        "month",
         "trade_date",
         (shares * F.col("prev_close")).alias("_w"),
         (shares * (F.col("close") - F.col("prev_close")).cast("decimal(18,4)")).alias("_wr"),
     )
     return (
-        weighted.groupBy("account_id", "trade_date")
+        weighted.groupBy("account_id", "month", "trade_date")
         .agg(
             F.sum("_wr").alias("_wr"),
             F.sum("_w").alias("_ws"),
@@ -123,3 +124,33 @@ def alpha(daily: DataFrame, benchmark_daily: DataFrame) -> DataFrame:
         F.expm1(F.sum(F.log1p("benchmark_return"))).alias("benchmark_return"),
     )
     return agg.withColumn("alpha", F.col("portfolio_return") - F.col("benchmark_return"))
+
+
+def account_risk(daily: DataFrame, benchmark_daily: DataFrame) -> DataFrame:
+    """Deepest loss from a peak, value at risk and sensitivity to the benchmark of each account.
+
+    Windows and the exact quantile see one row per account and calendar day.
+    """
+    so_far = Window.partitionBy("account_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (
+        daily.where(F.col("daily_return").isNotNull())
+        .withColumn("index", F.product(F.col("daily_return") + 1).over(so_far))
+        .withColumn("loss", F.col("index") / F.greatest(F.lit(1.0), F.max("index").over(so_far)) - 1)
+        .join(F.broadcast(benchmark_daily), "trade_date", "left")
+    )
+    shared = F.col("benchmark_return")
+    figures = rows.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min(F.struct("loss", "trade_date")).alias("worst"),
+        (-F.percentile("daily_return", F.lit(0.05))).alias("value_at_risk"),
+        F.covar_samp("daily_return", shared).alias("together"),
+        F.var_samp(shared).alias("alone"),
+    )
+    return figures.select(
+        "account_id",
+        "days",
+        F.col("worst.loss").alias("max_drawdown"),
+        F.when(F.col("worst.loss") < 0, F.col("worst.trade_date")).alias("trough_date"),
+        "value_at_risk",
+        F.when(F.col("alone") > 0, F.col("together") / F.col("alone")).alias("beta"),
+    )

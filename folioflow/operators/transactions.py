@@ -53,6 +53,12 @@ def net_flows(transactions: DataFrame) -> DataFrame:
     return transactions.select(*KEY_COLUMNS, *[v.alias(k) for k, v in cols.items()])
 
 
+def counted_rows(transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Rows that move shares: dated up to today, with positive shares and price; exact repeats count once."""
+    rows = transactions.where((F.col("transaction_date") <= date_lit(settings.today)) & (F.col("shares") > 0) & (F.col("price") > 0))
+    return rows.withColumn("notes", F.sha2("notes", 256)).distinct()  # long notes are compared by digest
+
+
 def staged_rows(transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Rows dated on or after the first staged date with a core action."""
     return transactions.where(

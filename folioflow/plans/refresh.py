@@ -10,13 +10,16 @@ nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, Settings
+from ..config import DEFAULT, UTC, Settings
+from ..functions.exprs import ts_lit
 from ..functions.local import literal_frame
 from ..operators import expectations as E
 from ..operators import valuation as V
@@ -51,8 +54,27 @@ class Warehouse:
         return current_table(self.spark, self.path("holdings_snapshot"))
 
 
-def daily_refresh(spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
-    raw = Tables(spark, folder)
+class Inputs(NamedTuple):
+    """The tables one refresh reads."""
+
+    landed: DataFrame
+    market: DataFrame
+    holdings: DataFrame
+    transactions: DataFrame
+
+
+def inputs(spark: SparkSession, folder: str, known_at: dt.datetime | None = None) -> Inputs:
+    """The tables in ``folder``; with ``known_at``, without the responses, prices and transactions that landed later."""
+    t = Tables(spark, folder)
+
+    def known(rows: DataFrame, landed: str) -> DataFrame:
+        return rows if known_at is None else rows.where(F.col(landed) <= ts_lit(known_at))
+
+    return Inputs(known(t.landed, "received_at"), known(t.market, "created_at"), t.holdings, known(t.transactions, "created_at"))
+
+
+def daily_refresh(spark: SparkSession, raw: Inputs, root: str, settings: Settings = DEFAULT, run_id: str | None = None) -> DataFrame:
+    """One refresh of the stores under ``root``; one row of counts and the gate."""
     wh = Warehouse(spark, root, raw.market)
     rid = run_id or f"scheduled__{settings.as_of.isoformat()}"
 
@@ -131,7 +153,30 @@ def _slug(text: str) -> str:
 
 def daily_refresh_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """The whole daily refresh over a new warehouse folder; one row of counts and the gate."""
-    return daily_refresh(spark, folder, root or work_dir(spark, "warehouse"), settings)
+    return daily_refresh(spark, inputs(spark, folder), root or work_dir(spark, "warehouse"), settings)
+
+
+def refresh_missed_days_job(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT,
+    root: str | None = None,
+    first_day: dt.date = dt.date(2025, 12, 25),
+    last_day: dt.date = dt.date(2025, 12, 31),
+) -> DataFrame:
+    """Catch up after an outage: the refresh of each weekday from first to last day, in order, on the same stores.
+
+    A day sees what had landed by its end. One row per day.
+    """
+    base = root or work_dir(spark, "warehouse")
+    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    results = []
+    for day in days:
+        if day.weekday() < 5:
+            as_of = dt.datetime.combine(day, dt.time(23), UTC)
+            counts = daily_refresh(spark, inputs(spark, folder, as_of), base, settings.replace(as_of=as_of)).first()
+            results.append((day, *counts))
+    return literal_frame(spark, results, "run_date date, " + RESULT_DDL)
 
 
 # Expected-result SQL (DuckDB, default settings) of one refresh over empty stores: the stores are

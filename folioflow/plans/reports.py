@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions.exprs import ntz_lit, ratio_to_tenths, title_words, ts_lit
 from ..functions.local import with_one_row
+from ..operators import accounts as A
 from ..operators import holdings as H
 from ..operators import prices as P
 from ..operators import returns as R
@@ -474,6 +475,22 @@ def alpha_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
     return R.alpha(daily, P.benchmark_returns(t.raw_benchmark_data, settings))
 
 
+def account_risk_report_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Risk figures of each account from its daily returns."""
+    returns = P.benchmark_returns(Tables(spark, folder).raw_benchmark_data, settings)
+    return R.account_risk(portfolio_daily_returns_job(spark, folder, settings), returns)
+
+
+def realized_gains_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Profit of each account on the shares it sold, per symbol and year, oldest purchases first."""
+    return A.realized_gains(Tables(spark, folder).transactions, settings)
+
+
+def account_statements_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, year: int = 2025) -> DataFrame:
+    """Monthly statement of every account for one year."""
+    t = Tables(spark, folder)
+    return A.account_statements(t.holdings, t.transactions, P.daily_closes(t.market, settings), year, settings)
+
 
 # Expected-result SQL (DuckDB, default settings) stating what each report returns.
 _HISTORY_WINDOW = "FROM data_quality_checks WHERE check_timestamp >= TIMESTAMP '2025-12-24 00:00:00'"
@@ -563,6 +580,17 @@ ALPHA_SQL = (
     "FROM p JOIN b USING (trade_date) WHERE daily_return IS NOT NULL GROUP BY account_id"
 )
 
+ACCOUNT_RISK_SQL = (
+    "WITH p AS (" + PORTFOLIO_DAILY_RETURNS_SQL + "), b AS (" + _BENCHMARK_SQL + "), "
+    "i AS (SELECT *, product(1 + daily_return) OVER (PARTITION BY account_id ORDER BY trade_date) AS index FROM p WHERE daily_return IS NOT NULL), "
+    "l AS (SELECT *, index / greatest(1, MAX(index) OVER (PARTITION BY account_id ORDER BY trade_date)) - 1 AS loss FROM i) "
+    "SELECT account_id, COUNT(*) AS days, MIN(loss) AS max_drawdown, CASE WHEN MIN(loss) < 0 THEN arg_min(trade_date, (loss, trade_date)) END AS trough_date, "
+    "-quantile_cont(daily_return, 0.05) AS value_at_risk, "
+    "CASE WHEN COUNT(benchmark_return) > 1 AND var_samp(benchmark_return) > 0 "
+    "THEN covar_samp(daily_return, benchmark_return) / var_samp(benchmark_return) END AS beta "
+    "FROM l LEFT JOIN b USING (trade_date) GROUP BY account_id"
+)
+
 _POSITIONS_SQL = (
     "SELECT account_id, symbol, CAST(round_even(shares, 2) AS DOUBLE) AS shares, CAST(round_even(avg_cost, 2) AS DOUBLE) AS avg_cost, "
     "CAST(round_even(CAST(current_price AS DECIMAL(19,4)), 2) AS DOUBLE) AS current_price, "

@@ -1,6 +1,6 @@
-"""Streaming jobs: landed last trades into the price store, and the live latest price.
+"""Streaming jobs: landed last trades into the price store, the live latest price, and hourly bars.
 
-Both read Parquet files as a Structured Streaming file source and process
+All read Parquet files as a Structured Streaming file source and process
 each micro-batch with ``foreachBatch``, where the batch is an ordinary
 DataFrame (windows, anti-joins and writes are allowed). Each batch writes
 into a folder named by its batch id with mode overwrite, so a batch replayed
@@ -179,6 +179,37 @@ def stream_latest_fresh_prices_job(spark: SparkSession, folder: str, settings: S
     return run_latest_fresh_prices(spark, file_stream(spark, folder, "raw_market_data"), base, settings)
 
 
+# ---------------------------------------------------------------- hourly bars
+
+
+def run_hourly_bars(spark: SparkSession, source: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Process everything available on ``source`` (resuming from ``root``) and return the hourly bars so far.
+
+    A correction can change any earlier bar, so each batch stores its valid
+    prices, a few narrow columns, and the bars are built from all of them.
+    """
+    log_path = os.path.join(root, "valid_prices")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = P.valid_prices(batch, settings).select("symbol", "timestamp", "created_at", "id", "price")
+        rows.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
+
+    query = (
+        source.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    log = _batches(spark, log_path)
+    return P.hourly_bars(spark.createDataFrame([], schema("raw_market_data")) if log is None else log, settings)
+
+
+def stream_hourly_bars_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """Build hourly price bars while price files arrive, late rows and corrections included."""
+    return run_hourly_bars(spark, file_stream(spark, folder, "raw_market_data"), root or work_dir(spark, "hourly_bars"), settings)
+
+
 # Expected-result SQL (DuckDB) of the streamed price ingest once every response has arrived.
 STREAM_PRICE_INGEST_SQL = (
     "WITH q AS (" + L.PARSE_LAST_TRADES_SQL + "), ok AS (SELECT * FROM q WHERE symbol IS NOT NULL AND length(symbol) <= 20 "

@@ -76,8 +76,8 @@ def test_recent_transactions_rerun(spark, odd_dir, scratch_dir):
 
 def test_daily_refresh_rerun(spark, data_dir, scratch_dir):
     root = _fresh(scratch_dir, "wh")
-    first = RF.daily_refresh(spark, data_dir, root).collect()[0]
-    again = RF.daily_refresh(spark, data_dir, root).collect()[0]
+    first = RF.daily_refresh(spark, RF.inputs(spark, data_dir), root).collect()[0]
+    again = RF.daily_refresh(spark, RF.inputs(spark, data_dir), root).collect()[0]
     assert first.prices_loaded > 0 and first.transactions_loaded > 0
     assert again.prices_loaded == 0 and again.transactions_loaded == 0
     assert first.records_processed == first.prices_loaded + first.holdings_loaded + first.transactions_loaded
@@ -123,7 +123,7 @@ def test_refresh_stops_before_models_when_gate_fails(spark, odd_dir):
     # A valuation instant long after the data: nothing is fresh or recent, so the gate closes.
     late = Settings(as_of=dt.datetime(2027, 6, 1, tzinfo=dt.timezone.utc))
     root = _fresh(None, "wh-late")
-    out = RF.daily_refresh(spark, odd_dir, root, late).collect()[0]
+    out = RF.daily_refresh(spark, RF.inputs(spark, odd_dir), root, late).collect()[0]
     assert not out.gate_passed and out.mart_rows == 0 and out.overall_score < 60
     assert not exists(spark, os.path.join(root, "portfolio_performance"))
     assert spark.read.parquet(os.path.join(root, "run_log")).count() == 1

@@ -14,7 +14,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 PSEUDONYM_KEY = b"change me for each corpus"
 SHARDS = 8
-TOXICITY_LABELS = 30_000  # labelled documents the toxicity models learn from at most
+BROADCAST_LABELS = 5_000_000  # up to so many labels go to every task, so that no text is shuffled to meet its label
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -43,6 +43,19 @@ def labelled_documents(spark: SparkSession, folder: str, label: str, most: int,
     return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def documents_with_labels(spark: SparkSession, folder: str, label: str, fold: tuple[int, int] | None = None) -> DataFrame:
+    """Whole texts of all documents with their ``label``, null where there is none or in the held-out ``fold`` (folds, fold).
+
+    Repeated labels count once.
+    """
+    labels = table(spark, folder, "labels").where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    if fold:
+        labels = labels.where(~in_fold(F.col("doc_id"), *fold))
+    few = labels.count() <= BROADCAST_LABELS
+    labels = labels.groupBy("doc_id").agg(F.max(label).alias(label))
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(labels) if few else labels, "doc_id", "left")
+
+
 def encoded_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` with the tokens of ``text``, their number, and digests of the tokens and of the decoded text."""
     vocabulary = read_vocabulary()
@@ -88,8 +101,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, learnt from labels outside the held-out fifth."""
-    model = toxicity.train(labelled_documents(spark, folder, "toxic", TOXICITY_LABELS, (5, 0)))
+    """Every document's toxicity, learnt from all texts and the labels outside the held-out fifth."""
+    model = toxicity.train(documents_with_labels(spark, folder, "toxic", (5, 0)))
     scored = table(spark, folder, "documents").select("doc_id", toxicity.toxicity_score(model).alias("score"))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

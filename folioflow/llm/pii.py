@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS, FROM_TWO = string.digits, "23456789"
 
-# What to look for; each group's name is the kind. Separators stay where they are.
+# What to look for; each group's name is the kind, and national numbers are phones. Separators stay where they are.
 _PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)
     |(?P<key>\bAKIA[0-9A-Z]{16}\b)
@@ -33,8 +33,13 @@ _PATTERN = re.compile(
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
     |(?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]))
     |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
+    |(?P<national>(?<![\w+])(?<!\d[.,/-])(?:
+        0[1-9](?:[ .-]?\d\d){4}
+        |\(?0[1-9]\d{1,3}\)?\ ?[/-]?\ ?(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ -]\d{3,5}|\d{2,3}(?:\ \d\d){2,3})
+        |[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}
+        |(?i:(?:tel|tel[eé]fono|tfno|m[oó]vil|phone)[\s.:]{1,3})[6-9]\d{8})(?![\w-]))
     |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
-    |(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{2,8}){1,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w))""".replace("[ .-]", r"[\ .-]").replace("[ -]", r"[\ -]"),
+    |(?P<phone>(?<![\w+])\+\d{1,3}[ .-]\d(?:[ .-]\d\d){4}(?![\w-])|(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{2,8}){1,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w))""".replace("[ .-]", r"[\ .-]").replace("[ -]", r"[\ -]"),
     re.VERBOSE,
 )
 _HINT = re.compile(r"[0-9]+|@|AKIA")
@@ -165,6 +170,15 @@ def _phone(found: str, key: bytes) -> str | None:
     return _refill(found, digits[:kept] + _spelled(own, alphabets, key, "phone"))
 
 
+def _national(found: str, key: bytes) -> str | None:
+    """Numbers as dialled within Germany, France, Britain (leading zero) and Spain (nine digits, mobile or fixed)."""
+    digits = re.sub(r"\D", "", found)
+    if not digits.isascii() or (found.isdigit() and len(digits) < 9):  # the latter may be a date
+        return None
+    first = ["0", "123456789"] if digits[0] == "0" else ["67" if digits[0] in "67" else "89"]
+    return _refill(found, _spelled(digits, first + [DIGITS] * (len(digits) - len(first)), key, "phone"))
+
+
 def _email(found: str, key: bytes) -> str:
     name, _, host = found.partition("@")
     return f"{_spelled(name, _classes(name), key, 'email')}@{host}"
@@ -179,7 +193,7 @@ def _secret(found: str, key: bytes) -> str | None:
 
 _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "key": lambda found, key: "AKIA" + _spelled(found[4:], [DIGITS + string.ascii_uppercase] * 16, key, "key"),
-    "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _card,
+    "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "national": _national, "card": _card,
 }
 
 
@@ -200,8 +214,8 @@ def _matches(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
         while (m := _PATTERN.search(text, at, end)) and m.start() <= hint.end():
             new = _REPLACE[m.lastgroup](m[0], key)
             if new is not None:
-                yield m.start(), m.end(), m.lastgroup, new
                 done = m.end()
+                yield m.start(), done, "phone" if m.lastgroup == "national" else m.lastgroup, new
                 break
             at = m.start() + 1
             while at < m.end() and text[at - 1].isalnum() and text[at].isalnum():

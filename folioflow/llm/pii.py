@@ -105,11 +105,30 @@ def _card(found: str, key: bytes) -> str | None:
     return _refill(found, body + str(-_luhn(body + "0") % 10))
 
 
+# Characters of an account number, by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
 def _iban_check(country: str, account: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
 
 def _iban(found: str, key: bytes) -> str | None:
+    """The pseudonym of the account number that ``found`` begins with; words after it are left out."""
+    length = _IBAN_LENGTHS.get(found[:2])
+    if length:
+        ends = [i for i, c in enumerate(found, 1) if c != " "]
+        if len(ends) < length or found[ends[length - 1] :][:1].isalnum():
+            return None
+        found = found[: ends[length - 1]]
     plain = found.replace(" ", "")
     country, check, account = plain[:2], plain[2:4], plain[4:]
     if not 15 <= len(plain) <= 34 or _iban_check(country, account) != int(check):
@@ -214,7 +233,7 @@ def _matches(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
         while (m := _PATTERN.search(text, at, end)) and m.start() <= hint.end():
             new = _REPLACE[m.lastgroup](m[0], key)
             if new is not None:
-                done = m.end()
+                done = m.start() + len(new) if m.lastgroup == "iban" else m.end()
                 yield m.start(), done, "phone" if m.lastgroup == "national" else m.lastgroup, new
                 break
             at = m.start() + 1

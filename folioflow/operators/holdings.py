@@ -9,6 +9,7 @@ from ..config import DEFAULT, Settings
 from ..functions import labels
 from ..functions.exprs import dec, exact_product, false_if_null, round_half_up
 from ..functions.local import literal_frame, with_one_row
+from .splits import RESTATED, moved_shares, original, shares_by_day
 from .transactions import counted_rows
 
 
@@ -63,30 +64,12 @@ def active_symbols(holdings: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return active.unionByName(with_one_row(fallback, none_held).select("symbol"))
 
 
-RUNNING_SHARES = "decimal(28,12)"  # times a split ratio this is still exact
-
-
 def traded_shares(transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Shares each account and symbol's transactions up to today add up to.
-
-    A split multiplies the shares of the days before it. Rows are first added
-    up by day, so what one task folds in order has at most one entry a day.
-    """
-    rows = counted_rows(transactions, settings)
-    action = F.col("action")
-    moved = F.when(action.isin("BUY", "TRANSFER_IN"), F.col("shares")).when(action.isin("SELL", "TRANSFER_OUT"), -F.col("shares")).otherwise(dec("0"))
-    days = rows.groupBy("account_id", "symbol", "transaction_date").agg(
-        F.sum(moved).cast(RUNNING_SHARES).alias("moved"),
-        F.collect_list(F.when(action == "SPLIT", F.col("price").cast("decimal(9,4)"))).alias("ratios"),
-    )
-    history = F.array_sort(F.collect_list(F.struct("transaction_date", "moved", "ratios")))
-    none = F.lit(0).cast(RUNNING_SHARES)
-
-    def after_day(shares, day):
-        split = F.aggregate(day["ratios"], shares, lambda held_, ratio: (held_ * ratio).cast(RUNNING_SHARES))
-        return (split + day["moved"]).cast(RUNNING_SHARES)
-
-    return days.groupBy("account_id", "symbol").agg(F.round(F.aggregate(history, none, after_day), 8).cast("decimal(38,8)").alias("traded_shares"))
+    """Shares each account and symbol's transactions up to today add up to; a split multiplies those of the days before it."""
+    rows = counted_rows(transactions, settings).withColumn("pair", F.struct("account_id", "symbol"))
+    total = original(F.sum("moved").cast(RESTATED), F.first(1 / F.col("unit")))
+    sums = shares_by_day(rows, moved=moved_shares()).groupBy("pair").agg(F.round(total, 8).cast("decimal(38,8)").alias("traded_shares"))
+    return sums.select("pair.account_id", "pair.symbol", "traded_shares")
 
 
 def reconcile_holdings(holdings: DataFrame, transactions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

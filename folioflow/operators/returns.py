@@ -52,14 +52,14 @@ def account_positions(holdings: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame:
-    """Value-weighted mean of held symbols' daily returns per account and day.
+def position_days(holdings: DataFrame, closes: DataFrame) -> DataFrame:
+    """Every position and day with a return: its weight ``_w`` and weight times return ``_wr``, both exact.
 
     weight = current shares x the previous close the return starts from.
     A symbol's closes are packed into one row a month, so the join and the
     shuffle by account and month move one row per position and month. Only
-    then is a row expanded into days, which are added up where they are; a
-    large account is spread over as many tasks as there are months.
+    then is a row expanded into days; a large account is spread over as many
+    tasks as there are months.
     """
     month = F.trunc("trade_date", "month").alias("month")
     packed = (
@@ -75,15 +75,20 @@ def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame
     # Operands are narrowed (up to 10^12 shares, 10^14 per price step) so
     # Spark's product type keeps 10 and 11 fraction digits.
     shares = F.col("shares").cast("decimal(20,8)")
-    weighted = met.select("account_id", "month", "shares", F.inline("days")).select(
+    return met.select("account_id", "symbol", "month", "shares", F.inline("days")).select(
         "account_id",
+        "symbol",
         "month",
         "trade_date",
         (shares * F.col("prev_close")).alias("_w"),
         (shares * (F.col("close") - F.col("prev_close")).cast("decimal(18,4)")).alias("_wr"),
     )
+
+
+def portfolio_daily_returns(holdings: DataFrame, closes: DataFrame) -> DataFrame:
+    """Value-weighted mean of held symbols' daily returns per account and day, added up where the days are."""
     return (
-        weighted.groupBy("account_id", "month", "trade_date")
+        position_days(holdings, closes).groupBy("account_id", "month", "trade_date")
         .agg(
             F.sum("_wr").alias("_wr"),
             F.sum("_w").alias("_ws"),
@@ -154,3 +159,60 @@ def account_risk(daily: DataFrame, benchmark_daily: DataFrame) -> DataFrame:
         "value_at_risk",
         F.when(F.col("alone") > 0, F.col("together") / F.col("alone")).alias("beta"),
     )
+
+
+def risk_contributions(holdings: DataFrame, closes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The part of each account's volatility that each of its symbols contributes.
+
+    An account's daily return is the sum of its symbols' parts, so its variance
+    is the sum of their covariances with it. Both follow from a few sums per
+    account and symbol; no matrix of symbols against symbols is built.
+    """
+    day = Window.partitionBy("account_id", "month", "trade_date")
+    parts = (
+        position_days(holdings, closes)
+        .withColumn("whole", F.sum("_w").over(day).cast("double"))
+        .withColumn("daily", F.sum("_wr").over(day).cast("double") / F.col("whole"))
+        .withColumn("part", F.col("_wr").cast("double") / F.col("whole"))
+        .withColumn("one_of", 1.0 / F.count(F.lit(1)).over(day))
+    )
+    symbols = parts.groupBy("account_id", "symbol").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("part").alias("part"), F.sum(F.col("part") * F.col("daily")).alias("together"),
+        F.sum("one_of").alias("dates"), F.min("daily").alias("least"), F.max("daily").alias("most"),
+    )
+    account = Window.partitionBy("account_id")
+    dates = F.round(F.sum("dates").over(account))
+    mean = F.sum("part").over(account) / dates
+    covariance = (F.col("together") - mean * F.col("part")) / F.nullif(dates - 1, F.lit(0.0))
+    varies = F.min("least").over(account) < F.max("most").over(account)
+    variances = symbols.withColumn("covariance", F.when(varies, covariance))
+    variance = F.sum("covariance").over(account)
+    return variances.select(
+        "account_id", "symbol", "days",
+        (math.sqrt(settings.trading_days) * F.col("covariance") / F.sqrt(variance)).alias("contribution"),
+        (F.col("covariance") / variance * 100).alias("contribution_percent"),
+    )
+
+
+def indicator_sensitivity(daily: DataFrame, indicators: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """How each account's return moves with the change of each indicator from one of its dates to the next.
+
+    ``indicators`` has one row per name and date. Every day is told which
+    intervals it lies in, a table of days and indicators that does not grow
+    with the accounts, and an account's days are multiplied up per interval.
+    """
+    known = indicators.where(F.col("indicator_date") <= date_lit(settings.today))
+    dates = Window.partitionBy("indicator_name").orderBy("indicator_date")
+    change = (F.col("indicator_value") - F.lag("indicator_value").over(dates)).cast("double")
+    intervals = known.select("indicator_name", "indicator_date", F.lag("indicator_date").over(dates).alias("after"), change.alias("change")).where("after is not null")
+    begun = F.greatest(F.date_add("after", 1), date_lit(settings.lookback_start.date()))
+    days = intervals.where(F.col("indicator_date") >= begun).select("indicator_name", "indicator_date", "change", F.explode(F.sequence(begun, F.col("indicator_date"))).alias("trade_date"))
+    met = daily.where(F.col("daily_return").isNotNull()).join(days, "trade_date").groupBy("account_id", "indicator_name", "indicator_date").agg(
+        F.first("change").alias("change"), F.expm1(F.sum(F.log1p("daily_return"))).alias("growth")
+    )
+    changes, moves = F.min("change") < F.max("change"), F.min("growth") < F.max("growth")
+    return met.groupBy("account_id", "indicator_name").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.when(changes & moves, F.corr("change", "growth")).alias("correlation"),
+        F.when(changes, F.covar_samp("change", "growth") / F.var_samp("change")).alias("sensitivity"),
+    )

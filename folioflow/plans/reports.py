@@ -18,9 +18,17 @@ from ..operators import accounts as A
 from ..operators import holdings as H
 from ..operators import prices as P
 from ..operators import returns as R
+from ..operators import splits as S
 from ..operators import transactions as T
 from ..operators import valuation as V
+from ..operators.drift import keep_daily_summaries, price_change_drift
+from ..operators.drilldown import portfolio_drilldown
+from ..operators.gaps import missing_price_days
+from ..operators.invested import money_weighted_returns
+from ..operators.trades import trades_against_market
+from ..session import work_dir
 from ..sources.tables import Tables, query_tables
+from ..storage import first_per_key
 
 # ---------------------------------------------------------------- mart readers
 
@@ -492,6 +500,59 @@ def account_statements_job(spark: SparkSession, folder: str, settings: Settings
     return A.account_statements(t.holdings, t.transactions, P.daily_closes(t.market, settings), year, settings)
 
 
+def trades_against_market_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every purchase and sale against the last market price before its day."""
+    t = Tables(spark, folder)
+    return trades_against_market(t.transactions, P.daily_closes(t.market, settings))
+
+
+def money_weighted_returns_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, year: int = 2025) -> DataFrame:
+    """Yearly return of each account on the money invested, given when it went in and out."""
+    t = Tables(spark, folder)
+    return money_weighted_returns(t.holdings, t.transactions, P.daily_closes(t.market, settings), year, settings)
+
+
+def holdings_history_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Shares of every account on any day, as periods."""
+    t = Tables(spark, folder)
+    return S.holdings_history(H.held(t.holdings), T.counted_rows(t.transactions, settings))
+
+
+def restated_account_values_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, year: int = 2025) -> DataFrame:
+    """Account values at past month ends as reported then and as known now."""
+    t = Tables(spark, folder)
+    return A.restated_account_values(t.market, t.holdings, t.transactions, year, settings)
+
+
+def risk_contributions_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each symbol's part in its account's volatility."""
+    t = Tables(spark, folder)
+    return R.risk_contributions(t.holdings, P.daily_closes(t.market, settings), settings)
+
+
+def indicator_sensitivity_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How each account's return moves with economic indicators, by their first publications."""
+    published = first_per_key(Tables(spark, folder).raw_economic_indicators, ["indicator_name", "indicator_date"], ["created_at", "id"])
+    return R.indicator_sensitivity(portfolio_daily_returns_job(spark, folder, settings), published, settings)
+
+
+def missing_price_days_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Periods for which a held symbol has no price, as the work list of a backfill."""
+    t = Tables(spark, folder)
+    return missing_price_days(t.market, t.holdings, settings)
+
+
+def portfolio_drilldown_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Subtotals of the valued portfolio by account, sector, industry and symbol."""
+    t = Tables(spark, folder)
+    return portfolio_drilldown(V.portfolio_performance(t.market, t.holdings, settings, keep_exact=True))
+
+
+def price_change_drift_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """How far each month's daily price changes depart from all earlier ones; goes on with the daily summaries in ``root``."""
+    return price_change_drift(keep_daily_summaries(Tables(spark, folder).market, root or work_dir(spark, "price_changes"), settings))
+
+
 # Expected-result SQL (DuckDB, default settings) stating what each report returns.
 _HISTORY_WINDOW = "FROM data_quality_checks WHERE check_timestamp >= TIMESTAMP '2025-12-24 00:00:00'"
 
@@ -659,3 +720,30 @@ QUALITY_HISTORY_REPORT_SQL = (
     + _HISTORY_WINDOW
     + " ORDER BY check_timestamp DESC, id DESC"
 )
+
+# The parts of each account's daily return by symbol; dates without a return of the symbol count as 0.
+RISK_CONTRIBUTIONS_SQL = (
+    "WITH closes AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM ("
+    + P.DAILY_CLOSES_SQL
+    + ")), pos AS (SELECT account_id, symbol, SUM(shares) AS shares FROM raw_portfolio_holdings WHERE shares > 0 AND avg_cost > 0 GROUP BY ALL), "
+    "w AS (SELECT account_id, symbol, trade_date, CAST(shares AS DOUBLE) * CAST(prev_close AS DOUBLE) AS weight, daily_return "
+    "FROM pos JOIN closes USING (symbol) WHERE daily_return IS NOT NULL), "
+    "daily AS (SELECT account_id, trade_date, SUM(weight) AS whole, SUM(weight * daily_return) / SUM(weight) AS r FROM w GROUP BY ALL), "
+    "symbols AS (SELECT account_id, symbol, COUNT(*) AS days FROM w GROUP BY ALL), "
+    "parts AS (SELECT s.account_id, s.symbol, s.days, d.r, COALESCE(w.weight * w.daily_return / d.whole, 0) AS part "
+    "FROM symbols s JOIN daily d USING (account_id) LEFT JOIN w ON w.account_id = s.account_id AND w.symbol = s.symbol AND w.trade_date = d.trade_date), "
+    "c AS (SELECT account_id, symbol, ANY_VALUE(days) AS days, CASE WHEN COUNT(*) > 1 AND MIN(r) < MAX(r) "
+    "THEN sqrt(252) * covar_samp(part, r) / stddev_samp(r) END AS contribution FROM parts GROUP BY ALL) "
+    "SELECT *, contribution / SUM(contribution) OVER (PARTITION BY account_id) * 100 AS contribution_percent FROM c"
+)
+
+INDICATOR_SENSITIVITY_SQL = (
+    "WITH daily AS (" + PORTFOLIO_DAILY_RETURNS_SQL + "), "
+    "ind AS (SELECT indicator_name, indicator_date AS d, indicator_value AS v, row_number() OVER (PARTITION BY indicator_name, indicator_date ORDER BY created_at, id) AS rn "
+    "FROM raw_economic_indicators WHERE indicator_date <= DATE '2025-12-31'), "
+    "steps AS (SELECT indicator_name, d, lag(d) OVER w AS since, CAST(v - lag(v) OVER w AS DOUBLE) AS change FROM ind WHERE rn = 1 WINDOW w AS (PARTITION BY indicator_name ORDER BY d)), "
+    "met AS (SELECT account_id, indicator_name, d, ANY_VALUE(change) AS change, exp(SUM(ln(1 + daily_return))) - 1 AS growth "
+    "FROM steps JOIN daily ON trade_date > since AND trade_date <= d WHERE daily_return IS NOT NULL GROUP BY ALL) "
+    "SELECT account_id, indicator_name, COUNT(*) AS intervals, CASE WHEN MIN(change) < MAX(change) AND MIN(growth) < MAX(growth) THEN corr(change, growth) END AS correlation, "
+    "CASE WHEN MIN(change) < MAX(change) THEN covar_samp(change, growth) / var_samp(change) END AS sensitivity FROM met GROUP BY ALL"
+)

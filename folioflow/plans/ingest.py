@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from ..config import CORE_ACTIONS, DEFAULT, Settings
 from ..functions.exprs import date_lit, ntz_lit, ts_lit
@@ -29,7 +30,7 @@ from ..schemas import schema as schemas_schema
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
-from ..storage import KeyedStore, exists, first_per_key, next_version, replace_table, staged, with_year_month, write_time_partitioned
+from ..storage import KeyedStore, current_table, current_version, exists, first_per_key, next_version, replace_table, staged, with_year_month, write_time_partitioned
 
 # ---------------------------------------------------------------- quotes
 
@@ -96,9 +97,44 @@ def failed_symbols(landed: DataFrame, holdings: DataFrame, settings: Settings =
     return active.join(price_snapshot(landed, holdings, settings).select("symbol"), "symbol", "left_anti")
 
 
-def price_store(spark: SparkSession, market: DataFrame, log_path: str) -> KeyedStore:
-    """The price table as a keyed store: the raw table plus appended batches."""
-    return KeyedStore(spark, log_path, list(PRICE_COLUMNS), ["symbol", "timestamp"], base=[market], range_key="timestamp")
+class PriceStore(KeyedStore):
+    """The one price store that loads, streams, repair and valuation share: a base table plus what was appended to it.
+
+    The base is the newest repaired version in ``root/prices``, or the raw
+    table before the first repair. Each version has an appended log of its own,
+    because a repair takes the earlier log into the new version. A stream may
+    bring the same key in several batches; the landing received first counts.
+    """
+
+    def __init__(self, spark: SparkSession, market: DataFrame, root: str):
+        path = os.path.join(root, "prices")
+        repaired = current_table(spark, path)
+        self.version = current_version(spark, path) or "version=000000"
+        super().__init__(
+            spark, os.path.join(root, "appended", self.version), list(PRICE_COLUMNS), ["symbol", "timestamp"],
+            base=[market if repaired is None else repaired], range_key="timestamp",
+        )
+
+    def log(self) -> DataFrame | None:
+        """Everything appended, with ``received_at``, ``response_id`` and ``stream_batch`` of streamed landings."""
+        if not exists(self.spark, self.log_path):
+            return None
+        landing = StructType().add("received_at", TimestampType()).add("response_id", LongType()).add("stream_batch", IntegerType())
+        layout = StructType([*schemas_schema("raw_market_data").fields, *landing.fields])
+        return self.spark.read.schema(layout).parquet(self.log_path)
+
+    def appended(self) -> DataFrame | None:
+        log = self.log()
+        return None if log is None else first_landings(log).select(*self.columns)
+
+
+def first_landings(log: DataFrame) -> DataFrame:
+    """One row per symbol and time of an appended log; a loaded row has no landing time and comes before streamed ones."""
+    return first_per_key(log, ["symbol", "timestamp"], ["received_at", "response_id"])
+
+
+def price_store(spark: SparkSession, market: DataFrame, root: str) -> PriceStore:
+    return PriceStore(spark, market, root)
 
 
 def with_audit_columns(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -232,8 +268,6 @@ TRANSACTION_STORE_COLUMNS = (
 
 def transaction_store(spark: SparkSession, log_path: str) -> KeyedStore:
     """Loaded transactions keyed by transaction_id; empty until the first load appends."""
-    from pyspark.sql.types import DecimalType, StructField, StructType
-
     raw = dict((f.name, f) for f in schemas_schema("raw_transactions").fields)
     raw["total_amount"] = StructField("total_amount", DecimalType(19, 2))
     schema = StructType([raw[c] for c in TRANSACTION_STORE_COLUMNS])
@@ -427,8 +461,9 @@ def backfill_daily_bars_job(spark: SparkSession, folder: str, settings: Settings
 
 
 def repair_price_store_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
-    """The price table without replays and superseded corrections; what was set aside has a table of its own."""
-    return repair_price_store(Tables(spark, folder).market, root or work_dir(spark, "price_repair"))
+    """The price store in ``root`` without replays and superseded corrections; what was set aside has a table of its own."""
+    root = root or work_dir(spark, "price_store")
+    return repair_price_store(price_store(spark, Tables(spark, folder).market, root).read(), root)
 
 
 def load_company_profiles_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:

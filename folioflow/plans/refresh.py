@@ -42,7 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, market: DataFrame):
         self.spark = spark
         self.root = root
-        self.prices = I.price_store(spark, market, self.path("prices_appended"))
+        self.prices = I.price_store(spark, market, root)
         self.transactions = I.transaction_store(spark, self.path("transactions"))
         self.history = QJ.quality_history_store(spark, self.path("quality_history"))
         self.runs = I.run_log(spark, self.path("run_log"))

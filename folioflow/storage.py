@@ -66,6 +66,12 @@ def current_table(spark: SparkSession, path: str) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(folder)
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the newest complete version of a replaced table, None before the first."""
+    folder = _versions(spark, path)[1]
+    return None if folder is None else os.path.basename(folder)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the next version of the table in ``path`` and return what was written.
 
@@ -76,19 +82,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return materialize(df, next_version(df.sparkSession, path))
 
 
-def append_rows(df: DataFrame, path: str, mode: str = "append") -> int:
-    """Write ``df`` to ``path`` and return how many rows the write carried.
-
-    The count is observed while the rows are written, so it costs no second
-    pass over the data.
-    """
-    from pyspark.sql import Observation
-
-    seen = Observation("rows_written")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(seen.get["rows"])
-
-
 @contextmanager
 def staged(df: DataFrame, table_path: str) -> Iterator[DataFrame]:
     """``df`` computed once into a folder beside ``table_path``, which is removed at the end."""

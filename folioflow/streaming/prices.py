@@ -25,18 +25,18 @@ from ..schemas import PRICE_LAYOUT, schema
 from ..session import work_dir
 from ..sources import landed as L
 from ..sources.tables import Tables
-from ..storage import exists, first_per_key, within_range
+from ..storage import exists, within_range
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    """One table in ``folder``, a file or a folder of files, read as a stream.
+    """One table in ``folder`` read as a stream: ``<table>.parquet``, a file or a folder of files, and numbered ``<table>-<number>.parquet``.
 
     A micro-batch takes all files that have arrived unless ``files_per_trigger`` limits it.
     """
     reader = spark.readStream.schema(schema(table))
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(f"{folder}/{table}*.parquet")
+    return reader.parquet(f"{folder}/{{{table}.parquet,{table}-[0-9]*.parquet}}")
 
 
 def _batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,55 +46,39 @@ def _batches(spark: SparkSession, path: str) -> DataFrame | None:
 # ---------------------------------------------------------------- price ingest
 
 
-def ingest_batch(batch: DataFrame, store_keys: DataFrame, out: str, settings: Settings) -> None:
-    """One micro-batch: parse, check against the clock of each landing, keep the
-    first landing of each key the starting store lacks."""
+def ingest_batch(batch: DataFrame, batch_id: int, store: I.PriceStore, settings: Settings) -> str:
+    """One micro-batch: parse, check against the clock of each landing, append the first landing of each key the base lacks."""
     quotes = I.quote_rows(L.parse_last_trades(batch), settings.source_label)
     checked = C.check_rows(quotes, C.price_rules(settings, now=F.col("received_at"))).where(F.col("accepted"))
-    first = first_per_key(checked.drop("accepted", "failed_rules"), ["symbol", "timestamp"], ["received_at", "response_id"])
+    first = I.first_landings(checked.drop("accepted", "failed_rules"))
     # Only stored keys inside the batch's time range can match.
-    known = within_range(store_keys, first, "timestamp")
+    known = within_range(store.base[0].select(*store.keys), first, "timestamp")
     if known is not None:
-        first = first.join(known, ["symbol", "timestamp"], "left_anti")
-    first.write.mode("overwrite").parquet(out)
-
-
-def appended_prices(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """Final rows of the stream: per key, the earliest landing over all batches."""
-    log = _batches(spark, log_path)
-    if log is None:
-        return None
-    first = first_per_key(log.drop("batch"), ["symbol", "timestamp"], ["received_at", "response_id"])
-    return first.select("symbol", "timestamp", *[c for c in PRICE_LAYOUT if c not in ("symbol", "timestamp")])
-
-
-def run_price_ingest(spark: SparkSession, source: DataFrame, store: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Process everything available on ``source`` (resuming from ``root``) and
-    return the rows appended to the price store so far."""
-    store_keys = store.select("symbol", "timestamp")
-    log_path = os.path.join(root, "appended")
+        first = first.join(known, store.keys, "left_anti")
+    rows = I.with_audit_columns(first, settings).withColumns({"created_at": F.col("received_at"), "stream_batch": F.lit(batch_id)})
+    out = os.path.join(store.log_path, f"batch=stream-{batch_id}")
+    rows.write.mode("overwrite").parquet(out)
+    return out
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, store_keys, os.path.join(log_path, f"batch={batch_id}"), settings)
 
+def run_price_ingest(spark: SparkSession, source: DataFrame, store: I.PriceStore, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Process everything available on ``source`` (resuming from ``root``) and return the streamed rows of the price store so far."""
     query = (
-        source.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        source.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, store, settings) and None)
+        .option("checkpointLocation", os.path.join(root, "checkpoint", store.version))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    out = appended_prices(spark, log_path)
-    if out is None:
-        empty = I.quote_rows(L.parse_last_trades(source.sparkSession.createDataFrame([], schema("landed_responses"))), settings.source_label)
-        return empty.select("symbol", "timestamp", *[c for c in PRICE_LAYOUT if c not in ("symbol", "timestamp")])
-    return out
+    log = store.log()
+    rows = spark.createDataFrame([], schema("raw_market_data")) if log is None else I.first_landings(log.where("stream_batch is not null"))
+    return rows.select("symbol", "timestamp", *[c for c in PRICE_LAYOUT if c not in ("symbol", "timestamp")])
 
 
 def stream_price_ingest_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """Stream landed last trades into price rows the store lacks, resumable after a stop."""
-    base = root or work_dir(spark, "price_stream")
-    return run_price_ingest(spark, file_stream(spark, folder, "landed_responses"), Tables(spark, folder).market, base, settings)
+    root = root or work_dir(spark, "price_store")
+    return run_price_ingest(spark, file_stream(spark, folder, "landed_responses"), I.price_store(spark, Tables(spark, folder).market, root), root, settings)
 
 
 # ---------------------------------------------------------------- latest fresh price

@@ -105,15 +105,6 @@ def test_defaults_fill_only_absent_columns(spark, odd_dir):
     assert holdings.columns == t.holdings.columns and holdings.where("asset_class = 'equity'").count() == t.holdings.count()
 
 
-def test_sql_over_tables_and_observed_append(spark, data_dir):
-    from folioflow.sources.tables import query_tables
-    from folioflow.storage import append_rows
-
-    top = query_tables(spark, data_dir, "SELECT COUNT(*) AS n FROM raw_market_data WHERE price > :p", {"p": 100}).first().n
-    assert top == Tables(spark, data_dir).market.where("price > 100").count()
-    assert append_rows(Tables(spark, data_dir).holdings, _fresh(None, "rows")) == Tables(spark, data_dir).holdings.count()
-
-
 def test_refresh_stops_before_models_when_gate_fails(spark, odd_dir):
     import datetime as dt
 

@@ -15,15 +15,19 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .common import blocks
+from .words import after_visible, joined_back, marked_words
+
 # How texts are split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,21 +35,31 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 
 MAX_KEPT = 400_000  # words, pieces and pairs of neighbours kept; beyond that they are worked out anew
 _CHUNK = 4096
+_DECODED = 1 << 16  # bytes decoded at once
 
 
 class _Kept(dict):
-    """A dict that fills itself and starts over when it is full."""
+    """A dict that fills itself; when it is full, only what has been used since the last time stays."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
         if len(self) >= MAX_KEPT:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self[key] = self.older.pop(key) if key in self.older else self.make(key)
         return value
 
 
+def utf8_parts(parts: Iterable[bytes]) -> Iterator[str]:
+    """The text of consecutive parts of its bytes; a character cut between two parts waits for its last byte."""
+    reader = codecs.getincrementaldecoder("utf-8")("replace")
+    for part in parts:
+        yield reader.decode(part)
+    yield reader.decode(b"", final=True)
+
+
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
     """Tokens and their ranks from the content of a rank file: a base64 token and its rank in each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
@@ -158,18 +172,18 @@ class Transducer:
         return tuple(chain.from_iterable(map(self.pieces.__getitem__, _SPLIT.findall(word))))
 
     def encode(self, text: str) -> Iterator[int]:
-        """The ids of ``text``. A single space always begins a piece, so words are looked up whole."""
-        if "  " in text or "\0" in text:
-            return chain.from_iterable(map(self.pieces.__getitem__, _SPLIT.findall(text)))
-        return chain.from_iterable(map(self.words.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        """The ids of ``text``."""
+        return chain.from_iterable(map(self.pieces.__getitem__, _SPLIT.findall(text)))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text of ``ids`` in parts; a character cut between two parts waits for its last byte."""
-        reader = codecs.getincrementaldecoder("utf-8")("replace")
+        """The text of ``ids`` in parts."""
         ids = iter(ids)
-        while part := b"".join(map(self.tokens.__getitem__, islice(ids, _CHUNK))):
-            yield reader.decode(part)
-        yield reader.decode(b"", final=True)
+        return utf8_parts(iter(lambda: b"".join(map(self.tokens.__getitem__, islice(ids, _CHUNK))), b""))
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """Each id's bytes."""
+        return pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.large_binary())
 
 
 @lru_cache(maxsize=2)
@@ -183,10 +197,14 @@ def token_column(vocabulary: bytes, text: str = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        coder = transducer(vocabulary)
-        ids = [np.fromiter(coder.encode(t.as_py() or ""), np.int32) for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+        words = transducer(vocabulary).words
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for part in blocks(texts):
+            table = marked_words(texts[part], after_visible)  # the split pattern always begins a piece there
+            found, begins = joined_back(map(words.__getitem__, table.words.to_pylist()), table)
+            ids.append(found), sizes.append(np.diff(begins))
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
     return encoded(F.col(text))
 
@@ -196,7 +214,12 @@ def text_column(vocabulary: bytes, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        coder = transducer(vocabulary)
-        return pa.array(["".join(coder.decode(x.values.to_numpy() if x.is_valid else ())) for x in lists], pa.string())
+        flat = lists.flatten()
+        data = transducer(vocabulary).token_bytes.take(flat)
+        places = np.concatenate([[0], np.cumsum(pc.binary_length(data).to_numpy(zero_copy_only=False))])
+        ends = places[np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]
+        text = memoryview(data.buffers()[2] or b"")
+        steps = [range(a, b, _DECODED) for a, b in zip([0, *ends], ends)]
+        return pa.array(["".join(utf8_parts(text[i : min(i + _DECODED, own.stop)] for i in own)) for own in steps], pa.string())
 
     return decoded(F.col(ids))

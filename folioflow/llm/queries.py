@@ -7,19 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, neighbours, pii, quality, sharding, simhash, similarity, toxicity
+from . import alignment, bpe, mixing, neighbours, periods, pieces, pii, quality, sharding, simhash, similarity, toxicity
 from .common import table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 PSEUDONYM_KEY = b"change me for each corpus"
 SHARDS = 8
 BROADCAST_LABELS = 5_000_000  # up to so many labels go to every task, so that no text is shuffled to meet its label
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The rank file in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
+    """A tokenizer's file in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -56,12 +57,9 @@ def documents_with_labels(spark: SparkSession, folder: str, label: str, fold: tu
     return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(labels) if few else labels, "doc_id", "left")
 
 
-def encoded_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` with the tokens of ``text``, their number, and digests of the tokens and of the decoded text."""
-    vocabulary = read_vocabulary()
-    tokens = docs.select(*keep, bpe.token_column(vocabulary).alias("ids"))
-    decoded = tokens.withColumn("decoded", bpe.text_column(vocabulary))
-    return decoded.select(
+def _digests(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` with the number of ``ids`` and digests of them and of ``decoded``."""
+    return rows.select(
         *keep,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -69,6 +67,13 @@ def encoded_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def encoded_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` with the tokens of ``text``, their number, and digests of the tokens and of the decoded text."""
+    vocabulary = read_vocabulary()
+    tokens = docs.select(*keep, bpe.token_column(vocabulary).alias("ids"))
+    return _digests(tokens.withColumn("decoded", bpe.text_column(vocabulary)), keep)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests."""
     return encoded_documents(table(spark, folder, "documents"), ["doc_id"])
@@ -129,3 +134,31 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, the groups they align in, and how usual the linked tokens are."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.aligned_documents(docs, read_vocabulary(name=BYTE_LEVEL_MODEL), read_vocabulary(name=PIECE_MODEL))
+    return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded as pieces and decoded again: piece count and digests."""
+    model = read_vocabulary(name=PIECE_MODEL)
+    rows = table(spark, folder, "documents").select("doc_id", pieces.piece_column(model).alias("ids"))
+    return _digests(rows.withColumn("decoded", pieces.piece_text_column(model)), ["doc_id"])
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Every document's runs of a repeated passage: their number, the most repeated one, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periods.periodic_runs_column().alias("found")).select("doc_id", "found.*")
+    # Of two runs the one with the greater length / period is more repeated; products compare exactly.
+    best = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    text = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("best", F.when(F.size("runs") > 0, best)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

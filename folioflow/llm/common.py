@@ -38,10 +38,10 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def blocks(texts: pa.Array) -> list[slice]:
-    """Consecutive ranges of ``texts`` of about ``BLOCK_BYTES`` each; a longer text has a range of its own."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
+    """Consecutive ranges of ``texts`` of about ``size`` bytes each; a longer text has a range of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a]
 
 

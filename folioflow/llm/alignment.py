@@ -25,15 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import blocks, written
-from .pieces import MARK, processor, word_pieces
+from .pieces import piece_bytes, word_pieces
 from .words import after_unmarked, after_visible, marked_words, repeated
 
+BLOCK = 1 << 20  # bytes of text aligned at once
 PART_BYTES = 1 << 18  # longer texts are cut into ranges of about this size
 FAN, ROUNDS = 32, 3  # fragments composed at once, and rounds of it; together enough for the longest text a row can hold
 FREQUENT = 1 << 17  # pairs whose counts every task gets; rarer ones meet theirs in a join
 BITS = 20  # of a token id in a pair
 FRAGMENT = "struct<a:array<int>,b:array<int>,a_sizes:array<int>,b_sizes:array<int>>"
-RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,pairs:array<bigint>,times:array<bigint>>"
+RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,pairs:array<bigint>,times:array<int>>"
 
 
 class Fragments(NamedTuple):
@@ -83,9 +84,7 @@ class Aligner:
         special = {t["content"] for t in json.loads(byte_level)["added_tokens"]}
         entries = {i: token.encode() if token in special else b"".join(map(letters.__getitem__, token)) for token, i in table.items()}
         self.a_bytes = pa.array([entries.get(i, b"") for i in range(max(entries) + 1)], pa.large_binary())
-        model = processor(pieces)
-        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        self.b_bytes = pa.array([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)], pa.large_binary())
+        self.b_bytes = piece_bytes(pieces)
 
     def _word_tokens(self, words: pa.Array, ids: list, entries: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids, their byte lengths and number per word, and which words their bytes give back."""
@@ -188,7 +187,7 @@ def described(f: Fragments) -> pa.Array:
     linked = np.concatenate([[0], np.cumsum(f.a_sizes * f.b_sizes)])[np.concatenate([[0], size_ends])]
     offsets = pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32))
     columns = [pa.array(c.astype(np.int64)) for c in (f.texts_a, f.texts_b, np.diff(filled), np.diff(linked))]
-    columns += [pa.array(_group_digests(f, size_ends), pa.string()), *[pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (pairs, times)]]
+    columns += [pa.array(_group_digests(f, size_ends), pa.string()), *[pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (pairs, times.astype(np.int32))]]
     return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
@@ -196,7 +195,7 @@ def _described_texts(byte_level: bytes, pieces: bytes) -> Column:
     @F.arrow_udf(RESULT)
     def described_texts(texts: pa.Array) -> pa.Array:
         own = aligner(byte_level, pieces)
-        return pa.concat_arrays([described(own.fragments(texts[part], True)) for part in blocks(texts) or [slice(0)]])
+        return pa.concat_arrays([described(own.fragments(texts[part], True)) for part in blocks(texts, BLOCK) or [slice(0)]])
 
     return described_texts
 
@@ -278,7 +277,7 @@ def aligned_documents(docs: DataFrame, byte_level: bytes, pieces: bytes, text: s
     frequent = counts.orderBy(F.desc("count"), "pair").limit(frequent_pairs).toPandas().sort_values("pair")
     known, known_counts, known_best = (frequent[c].to_numpy() for c in ("pair", "count", "best"))
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<struct<pair:bigint,times:bigint>>>")
+    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<struct<pair:bigint,times:int>>>")
     def usual(pairs: pa.Array, times: pa.Array) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(pairs).to_numpy(zero_copy_only=False))])
         pair, n = pairs.flatten().to_numpy(), times.flatten().to_numpy()
@@ -293,7 +292,7 @@ def aligned_documents(docs: DataFrame, byte_level: bytes, pieces: bytes, text: s
     plain = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     scored = written(texts.select("key", "row", *[f"aligned.{c}" for c in plain], usual("aligned.pairs", "aligned.times").alias("usual")), "aligned-scores")
     rare = scored.select("key", F.inline("usual.rare")).join(counts, "pair").groupBy("key").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("count")).alias("more_sum")
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("count") * F.col("times")).alias("more_sum")
     )
     return scored.join(rare, "key", "left").select(
         "row", *plain, *[(F.col(f"usual.{c}") + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("n_best", "more_best"), ("count_sum", "more_sum"))]

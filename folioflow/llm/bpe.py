@@ -20,13 +20,12 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .common import blocks
-from .words import after_visible, joined_back, marked_words
+from .words import after_visible, joined_back, joined_bytes, marked_words
 
 # How texts are split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -214,12 +213,8 @@ def text_column(vocabulary: bytes, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        data = transducer(vocabulary).token_bytes.take(flat)
-        places = np.concatenate([[0], np.cumsum(pc.binary_length(data).to_numpy(zero_copy_only=False))])
-        ends = places[np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]
-        text = memoryview(data.buffers()[2] or b"")
-        steps = [range(a, b, _DECODED) for a, b in zip([0, *ends], ends)]
+        text, begins, ends = joined_bytes(lists, transducer(vocabulary).token_bytes)
+        steps = [range(a, b, _DECODED) for a, b in zip(begins, ends)]
         return pa.array(["".join(utf8_parts(text[i : min(i + _DECODED, own.stop)] for i in own)) for own in steps], pa.string())
 
     return decoded(F.col(ids))

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .common import blocks
-from .words import after_unmarked, joined_back, marked_words
+from .words import after_unmarked, joined_back, joined_bytes, marked_words
 
 MARK = "▁"
 
@@ -32,6 +32,17 @@ def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return pieces
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(model: bytes) -> pa.Array:
+    """Each piece's bytes with its markers as spaces; a byte that no text has for ids that stand for none."""
+    pieces, entries = processor(model), []
+    for i in range(pieces.get_piece_size()):
+        name = pieces.id_to_piece(i)
+        plain = b"\xff" if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i) else name.replace(MARK, " ").encode()
+        entries.append(bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else plain)
+    return pa.array(entries, pa.large_binary())
+
+
 def word_pieces(model: bytes, words: list[str]) -> list[list[int]]:
     """The pieces of marked words; the segmenter puts the first marker there itself."""
     pieces = processor(model)
@@ -60,7 +71,13 @@ def piece_text_column(model: bytes, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        pieces = processor(model)
-        return pa.array([pieces.decode(x.values.tolist()) if x.is_valid and len(x.values) else "" for x in lists], pa.string())
+        text, begins, ends = joined_bytes(lists, piece_bytes(model))
+        out = []
+        for i, (a, b) in enumerate(zip(begins, ends)):
+            try:
+                out.append(str(text[a:b], "utf-8").removeprefix(" "))
+            except UnicodeDecodeError:  # bytes cut apart, or ids that stand for no text
+                out.append(processor(model).decode(lists[i].values.tolist()))
+        return pa.array(out, pa.string())
 
     return decoded(F.col(ids))

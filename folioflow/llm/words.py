@@ -81,3 +81,11 @@ def repeated(flat: np.ndarray, sizes: np.ndarray, table: WordTable) -> tuple[np.
     first = (np.cumsum(sizes) - sizes)[table.places]
     index = np.arange(ends[-1]) + np.repeat(first - ends[:-1], own)
     return flat[index], ends[table.begins]
+
+
+def joined_bytes(lists: pa.Array, entries: pa.Array) -> tuple[memoryview, list[int], list[int]]:
+    """The bytes of all id lists one after another, by the ``entries`` of a vocabulary, and where each list's begin and end."""
+    found = entries.take(lists.flatten())
+    places = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
+    ends = places[np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))].tolist()
+    return memoryview(found.buffers()[2] or b""), [0, *ends[:-1]], ends

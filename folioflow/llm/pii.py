@@ -11,10 +11,14 @@ different values never get the same one.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import ipaddress
 import math
+import os
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,9 +32,10 @@ DIGITS, FROM_TWO = string.digits, "23456789"
 _PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)
     |(?P<key>\bAKIA[0-9A-Z]{16}\b)
-    |(?P<secret>(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)["']?\s*[=:]\s*["']?)[\w./+-]{8,})
+    |(?P<secret>(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)["']?\s{0,20}[=:]\s{0,20}["']?)[\w./+-]{8,})
     |(?P<iban>\b[A-Z]{2}\d{2}(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?\b)
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
+    |(?P<ipv6>(?<![\w:.])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:]))
     |(?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]))
     |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     |(?P<national>(?<![\w+])(?<!\d[.,/-])(?:
@@ -42,24 +47,22 @@ _PATTERN = re.compile(
     |(?P<phone>(?<![\w+])\+\d{1,3}[ .-]\d(?:[ .-]\d\d){4}(?![\w-])|(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{2,8}){1,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w))""".replace("[ .-]", r"[\ .-]").replace("[ -]", r"[\ -]"),
     re.VERBOSE,
 )
-_HINT = re.compile(r"[0-9]+|@|AKIA")
+_HINT = re.compile(r"[0-9]+|@|AKIA|:[0-9a-fA-F]{0,4}:|(?i:pass?w|token|secret|api[_-]?key)")
 _SPACE = re.compile(r"\s")
-REACH = 160  # how far from such a hint a value may begin or end
+REACH = 160  # how far from the first such hint in it a value may begin, or its last space stand
 _SECRET_VALUE = re.compile(r"[\w./+-]{8,}$")
 
 
-def permute(value: int, size: int, key: bytes, kind: str) -> int:
-    """A keyed permutation of 0 to ``size`` - 1: a Feistel network on two factors, walked until it lands inside."""
-    if size < 2:
-        return value
+def _walk(value: int, size: int, key: bytes, kind: str, sign: int) -> int:
+    """A keyed permutation of 0 to ``size`` - 1 (``sign`` 1) or its inverse (-1): a Feistel network on two factors, walked until it lands inside."""
     right_size = math.isqrt(size - 1) + 1
     left_size = -(-size // right_size)
     while True:
         left, right = divmod(value, right_size)
-        for turn in range(ROUNDS):
+        for turn in range(ROUNDS)[::sign]:
             known, most = (right, left_size) if turn % 2 == 0 else (left, right_size)
             digest = hashlib.blake2b(f"{kind}|{size}|{turn}|{known}".encode(), key=key, digest_size=32).digest()
-            draw = int.from_bytes(digest + digest[: max(0, most.bit_length() // 8 - 24)], "big")
+            draw = sign * int.from_bytes(digest + digest[: max(0, most.bit_length() // 8 - 24)], "big")
             if turn % 2 == 0:
                 left = (left + draw) % left_size
             else:
@@ -69,6 +72,11 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
             return value
 
 
+def permute(value: int, size: int, key: bytes, kind: str) -> int:
+    """A keyed permutation of 0 to ``size`` - 1 that leaves no value where it is: one step on a circle of all values in secret order."""
+    return value if size < 2 else _walk((_walk(value, size, key, kind, 1) + 1) % size, size, key, kind, -1)
+
+
 def _spelled(chars: str, alphabets: list[str], key: bytes, kind: str) -> str:
     """``chars`` permuted among all strings with these alphabets, one for each place."""
     value = 0
@@ -82,8 +90,18 @@ def _spelled(chars: str, alphabets: list[str], key: bytes, kind: str) -> str:
     return "".join(reversed(out))
 
 
+@functools.cache
+def _alphabet(char: str) -> str:
+    """Characters that may stand for ``char``: ASCII ones of its kind, or those of its script near it; a sign stands for itself."""
+    for letters in (DIGITS, string.ascii_lowercase, string.ascii_uppercase):
+        if char in letters:
+            return letters
+    kind, first = unicodedata.category(char), ord(char) & -64
+    return "".join(c for c in map(chr, range(first, first + 64)) if unicodedata.category(c) == kind) if kind[0] in "LN" else char
+
+
 def _classes(text: str) -> list[str]:
-    return [next((a for a in (DIGITS, string.ascii_lowercase, string.ascii_uppercase) if c in a), c) for c in text]
+    return [_alphabet(c) for c in text]
 
 
 def _refill(found: str, digits: str) -> str:
@@ -149,6 +167,18 @@ def _ip(found: str, key: bytes) -> str | None:
     return f"{first[head]}.{rest >> 16}.{rest >> 8 & 255}.{rest & 255}"
 
 
+def _ipv6(found: str, key: bytes) -> str | None:
+    """Another address of the same kind; loopback and unspecified addresses name nobody."""
+    try:
+        value = int(ipaddress.IPv6Address(found))
+    except ValueError:
+        return None
+    if value < 1 << 16 or not any(c in DIGITS for c in found):
+        return None
+    kept = 125 if value >> 125 == 1 else 112  # all public addresses begin with the bits 001
+    return str(ipaddress.IPv6Address(value >> kept << kept | permute(value & ((1 << kept) - 1), 1 << kept, key, "ipv6")))
+
+
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
@@ -212,7 +242,7 @@ def _secret(found: str, key: bytes) -> str | None:
 
 _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "key": lambda found, key: "AKIA" + _spelled(found[4:], [DIGITS + string.ascii_uppercase] * 16, key, "key"),
-    "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "national": _national, "card": _card,
+    "secret": _secret, "iban": _iban, "ip": _ip, "ipv6": _ipv6, "date": _date, "ssn": _ssn, "phone": _phone, "national": _national, "card": _card,
 }
 
 
@@ -242,6 +272,11 @@ def _matches(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
         hint = _HINT.search(text, max(done, hint.end()))
 
 
+def secret_key() -> bytes:
+    """The key in the environment variable PSEUDONYM_KEY, or a new random one, under which values stay linked within one run only."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode()[:64] or os.urandom(32)
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
     """``text`` with pseudonyms, and the spans (start and end in the new text, kind) that were replaced."""
     out, spans, done, length = [], [], 0, 0

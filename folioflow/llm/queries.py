@@ -13,9 +13,7 @@ from .common import table
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BYTE_LEVEL_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
-PSEUDONYM_KEY = b"change me for each corpus"
 SHARDS = 8
-BROADCAST_LABELS = 5_000_000  # up to so many labels go to every task, so that no text is shuffled to meet its label
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -52,9 +50,8 @@ def documents_with_labels(spark: SparkSession, folder: str, label: str, fold: tu
     labels = table(spark, folder, "labels").where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     if fold:
         labels = labels.where(~in_fold(F.col("doc_id"), *fold))
-    few = labels.count() <= BROADCAST_LABELS
     labels = labels.groupBy("doc_id").agg(F.max(label).alias(label))
-    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(labels) if few else labels, "doc_id", "left")
+    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
 
 
 def _digests(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -128,7 +125,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data and secrets, and where they stand."""
     docs = table(spark, folder, "documents")
-    return docs.select("doc_id", pii.pseudonym_column(PSEUDONYM_KEY).alias("found")).select("doc_id", "found.text", "found.spans")
+    return docs.select("doc_id", pii.pseudonym_column(pii.secret_key()).alias("found")).select("doc_id", "found.text", "found.spans")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BYTE_LEVEL_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 SHARDS = 8
+BROADCAST_LABELS = 2_000_000  # up to so many labels, some tens of megabytes, every task gets them all and no text is shuffled to meet its own
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -50,8 +51,9 @@ def documents_with_labels(spark: SparkSession, folder: str, label: str, fold: tu
     labels = table(spark, folder, "labels").where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     if fold:
         labels = labels.where(~in_fold(F.col("doc_id"), *fold))
+    few = labels.count() <= BROADCAST_LABELS
     labels = labels.groupBy("doc_id").agg(F.max(label).alias(label))
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(labels) if few else labels, "doc_id", "left")
 
 
 def _digests(rows: DataFrame, keep: list[str]) -> DataFrame:

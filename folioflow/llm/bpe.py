@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
-MAX_KEPT = 200_000  # words, pieces and pairs of neighbours kept; beyond that they are worked out anew
+MAX_KEPT = 100_000  # words, pieces and pairs of neighbours kept; beyond that they are worked out anew
 _CHUNK = 4096
 _DECODED = 1 << 16  # bytes decoded at once
 

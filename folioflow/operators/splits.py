@@ -27,7 +27,9 @@ def restated(shares: Column, factor: Column) -> Column:
 
 def original(shares: Column, factor: Column) -> Column:
     """The shares that :func:`restated` turned into ``shares``."""
-    return F.coalesce(F.when(factor == 1, shares.try_cast(RESTATED)), F.try_divide(shares.cast("double"), factor).try_cast(RESTATED))
+    short = factor.try_cast("decimal(19,10)")
+    exact = F.when(factor == 1, shares.try_cast(RESTATED)).when(short.cast("double") == factor, F.try_divide(shares.try_cast("decimal(30,18)"), short).try_cast(RESTATED))
+    return F.coalesce(exact, F.try_divide(shares.cast("double"), factor).try_cast(RESTATED))
 
 
 def moved_shares() -> Column:

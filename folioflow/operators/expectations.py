@@ -233,32 +233,21 @@ def symbol_format_violations(tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- source tests
 
 
-def run_source_tests(tables: dict[str, DataFrame], tests: tuple[Test, ...] = SOURCE_TESTS) -> DataFrame:
-    """One row per test: failing rows and 'pass' or 'warn' (failures never stop a run)."""
-    frames = []
-    for table in dict.fromkeys(t.table for t in tests):
-        df = tables[table]
-        row_tests = [t for t in tests if t.table == table and t.kind in ("not_null", "accepted_range", "accepted_values")]
-        if row_tests:
-            row = df.agg(*[F.count_if(t.failing()).alias(f"_f{i}") for i, t in enumerate(row_tests)])
-            entries = [
-                {"table_name": F.lit(table), "test_name": F.lit(t.kind), "column_name": F.lit(t.column_name), "failures": F.col(f"_f{i}")}
-                for i, t in enumerate(row_tests)
-            ]
-            frames.append(_rows_from_metrics(row, entries))
-        for t in tests:
-            if t.table == table and t.kind in ("unique", "unique_combination_of_columns"):
-                s = duplicate_summary(df, t.columns, nulls_equal=t.kind != "unique")
-                frames.append(
-                    s.select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(t.kind).alias("test_name"),
-                        F.lit(t.column_name).alias("column_name"),
-                        F.col("duplicated_rows").cast("bigint").alias("failures"),
-                    )
-                )
-    out = _union(frames)
-    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("warn")))
+def source_test_results(failures: DataFrame, tests: tuple[Test, ...] = SOURCE_TESTS) -> DataFrame:
+    """One row per declared test: failing rows and 'pass' or 'warn' (failures never stop a run).
+
+    ``failures`` holds the failing values of the tests with their row counts,
+    so no table is read again to count them.
+    """
+    keys = ["table_name", "test_name", "column_name"]
+    declared = literal_frame(
+        failures.sparkSession, [(t.table, t.kind, t.column_name) for t in tests], "table_name string, test_name string, column_name string"
+    )
+    counts = failures.groupBy(*keys).agg(F.sum("rows").alias("failures"))
+    found = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return declared.join(counts, keys, "left").select(
+        *keys, found.alias("failures"), F.when(found == 0, F.lit("pass")).otherwise(F.lit("warn")).alias("status")
+    )
 
 
 def as_text(col: Column, data_type) -> Column:

@@ -161,9 +161,7 @@ def symbol_format_violations_job(spark: SparkSession, folder: str, settings: Set
 
 def run_source_tests_job(spark: SparkSession, folder: str, settings: Settings = DEFAULT, root: str | None = None) -> DataFrame:
     """All declared source tests, one result row each; failing rows are stored per test under ``root``."""
-    tables = _tables(spark, folder)
-    store_failures(tables, root or work_dir(spark, "source_test_failures"))
-    return E.run_source_tests(tables)
+    return E.source_test_results(store_failures(_tables(spark, folder), root or work_dir(spark, "source_test_failures")))
 
 
 def store_failures(tables: dict[str, DataFrame], root: str, tests=E.SOURCE_TESTS) -> DataFrame:

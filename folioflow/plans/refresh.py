@@ -115,8 +115,7 @@ def daily_refresh(spark: SparkSession, raw: Inputs, root: str, settings: Setting
             """Results and failing rows of the source tests; an error in them is stored and stops nothing else."""
             path = wh.path(f"source_tests/run={_slug(rid)}")
             try:
-                materialize(E.run_source_tests(tables), f"{path}/results")
-                QJ.store_failures(tables, f"{path}/failures")
+                materialize(E.source_test_results(QJ.store_failures(tables, f"{path}/failures")), f"{path}/results")
             except Exception as exc:  # the refresh goes on and is audited
                 materialize(literal_frame(spark, [(str(exc) or type(exc).__name__,)], "error string"), f"{path}/error")
 

@@ -83,6 +83,20 @@ def test_suite_counts(spark):
     assert not hold.success and hold.expectation_results[0].unexpected_count == 0
 
 
+def test_text_times_count_as_parseable_in_each_known_format(spark):
+    # Times made up for the test: the first six can be read, the last four cannot; a NULL is not judged.
+    good = ["2025-01-02", "2025-01-02 03:04:05", "2025-01-02T03:04:05", "2025-01-02 03:04:05+01:00", "2025-01-02T03:04:05.123456Z", "2024-02-29"]
+    bad = ["yesterday", "2025-13-01", "2025-02-30", ""]
+    suite = S.Suite("times", "times", (S.Rule("expect_column_values_to_be_dateutil_parseable", "at"),))
+
+    def unexpected(texts):
+        batch = spark.createDataFrame([(t,) for t in texts], "at string")
+        return S.suite_results(suite, batch).first().expectation_results[0]
+
+    assert unexpected([*good, None]).success
+    assert unexpected([*good, *bad, None]).unexpected_count == len(bad)
+
+
 def test_schema_conformance_reports_drift(spark, odd_dir):
     from folioflow.operators import expectations as E
     from folioflow.sources.tables import read_file_schema

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioflow import Settings, schemas
+from folioflow.operators import expectations as E
 from folioflow.operators import quality as Q
 from folioflow.plans import quality, reports
 from folioflow.session import work_dir
@@ -17,6 +18,8 @@ from folioflow.sources import csv, landed
 from folioflow.sources.tables import Tables
 from folioflow.streaming import prices as streaming
 
+from .oracle import assert_same, duck
+
 
 def same(left, right):
     return left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
@@ -72,6 +75,14 @@ def test_source_tests_store_their_failing_rows(spark, odd_dir):
     results = quality.run_source_tests_job(spark, odd_dir, root=root)
     assert results.where("failures > 0").count() > 0
     assert spark.read.parquet(root).count() > 0
+    assert_same(results, duck(odd_dir), quality.RUN_SOURCE_TESTS_SQL)
+
+
+def test_source_tests_without_failures_all_pass(spark, odd_dir):
+    tables = {name: rows.limit(0) for name, rows in quality._tables(spark, odd_dir).items()}
+    results = E.source_test_results(quality.store_failures(tables, work_dir(spark, "failures"))).collect()
+    assert len(results) == len(E.SOURCE_TESTS)
+    assert {(r.failures, r.status) for r in results} == {(0, "pass")}
 
 
 def test_time_filters_reach_the_scan(spark, data_dir):

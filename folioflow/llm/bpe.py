@@ -8,6 +8,9 @@ Exactly one of them continues the encoding of what came before it: the one
 that no merge would join with its left neighbour. Tokens on which all
 continuations agree are emitted, so the lookahead never exceeds the longest
 token plus one block.
+
+The distinct pieces of a block of texts go through the automaton side by side,
+one byte of each at a time, in arrays.
 """
 
 from __future__ import annotations
@@ -20,19 +23,24 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .common import blocks
-from .words import after_visible, joined_back, joined_bytes, marked_words
+from .common import blocks, text_buffer
+from .words import WordTable, after_visible, joined_bytes, marked_words, repeated
 
 # How texts are split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_PLAIN = r"\A ?([A-Za-zÀ-ÖØ-öø-ſ]+|[0-9]+)\z"  # words that it surely leaves whole
 
-MAX_KEPT = 100_000  # words, pieces and pairs of neighbours kept; beyond that they are worked out anew
+MAX_KEPT = 100_000  # pieces and pairs of neighbours kept; beyond that they are worked out anew
+_SLOTS = 20  # bits of a slot's number in a table of answers
+_LONG = 64  # bytes; a longer piece is encoded on its own
+_TOGETHER = 1 << 15  # shorter pieces encoded side by side
 _CHUNK = 4096
 _DECODED = 1 << 16  # bytes decoded at once
 
@@ -51,6 +59,35 @@ class _Kept(dict):
         return value
 
 
+class _Answers:
+    """A function of whole numbers from 0, applied to arrays.
+
+    Each number has one slot, which keeps the answer given there last; the
+    others are worked out one by one. So memory stays the same however many are asked.
+    """
+
+    def __init__(self, make):
+        self.make = make
+        self.asked = np.full(1 << _SLOTS, -1, np.int64)
+        self.given = np.zeros(1 << _SLOTS, np.int32)
+
+    @staticmethod
+    def _slots(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
+
+    def __call__(self, numbers: np.ndarray) -> np.ndarray:
+        slots = self._slots(numbers)
+        answers = self.given[slots]
+        missing = np.flatnonzero(self.asked[slots] != numbers)
+        if len(missing):
+            new, places = np.unique(numbers[missing], return_inverse=True)
+            found = np.fromiter(map(self.make, new.tolist()), np.int32, len(new))
+            answers[missing] = found[places]
+            slots, first = np.unique(self._slots(new), return_index=True)
+            self.asked[slots], self.given[slots] = new[first], found[first]
+        return answers
+
+
 def utf8_parts(parts: Iterable[bytes]) -> Iterator[str]:
     """The text of consecutive parts of its bytes; a character cut between two parts waits for its last byte."""
     reader = codecs.getincrementaldecoder("utf-8")("replace")
@@ -80,11 +117,18 @@ class Transducer:
         self.seams = _Kept(self._seam)
         self.fits = _Kept(self._fits)
         self.pieces = _Kept(self._piece)
-        self.words = _Kept(self._word)
+        self.all_steps = _Answers(lambda at: self._step(at >> 8, at & 0xFF))
+        self.all_fits = _Answers(self._fits)
         self.steps: dict[int, int] = {}  # state * 256 + byte to the next state; a state is a tree node, its longest place
         self.back = {0: 0}  # the next longest place of a state: the node of its longest proper suffix
         self.depth = {0: 0}
         self.tokens_at: dict[int, list[tuple[int, int]]] = {0: []}  # tokens ending in a state and their lengths, longest first
+        self.longest = np.zeros(len(self.next) + 1, np.int32)  # the node of the longest of these tokens
+        self.shorter = np.zeros(len(self.next) + 1, np.int32)  # from such a node to that of the next one
+        self.token = np.full(len(self.next) + 1, -1, np.int32)  # a node's own token
+        self.token[list(self.ends)] = list(self.ends.values())
+        self.size = np.zeros(max(self.tokens) + 1, np.int32)  # of each token in bytes
+        self.size[list(self.tokens)] = list(map(len, self.tokens.values()))
 
     def _seam(self, at: tuple[int, int]) -> list[tuple[bytes, int]]:
         """Parts that touch one side of a token (0 left, 1 right) as its merges run, each with the rank that takes it up.
@@ -130,6 +174,8 @@ class Transducer:
                 self.depth[node] = self.depth[state] + 1
                 own = [(self.ends[node], self.depth[node])] if node in self.ends else []
                 self.tokens_at[node] = own + self.tokens_at[back]
+                self.longest[node] = node if own else self.longest[back]
+                self.shorter[node] = self.longest[back]
             self.steps[at] = node
         return self.steps[at]
 
@@ -167,8 +213,68 @@ class Transducer:
         out += reversed(sure)
         return last[shared:], [0, *size[shared + 1 :]]
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.pieces.__getitem__, _SPLIT.findall(word))))
+    def _short_pieces(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of many pieces of ``data`` and their numbers; all pieces go through the automaton side by side.
+
+        The longest pieces come first, so those that still have bytes are always the first ones.
+        """
+        rows = np.arange(len(sizes)) * (_LONG + 1)
+        last = np.full(len(sizes) * (_LONG + 1), -1, np.int32)  # as in _piece: the last token of each prefix
+        state = np.zeros(len(sizes), np.int64)
+        for done in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
+            active = int(np.searchsorted(-sizes, -done, "right"))
+            state[:active] = self.all_steps(state[:active] << 8 | data[starts[:active] + done - 1])
+            left, node = np.arange(active), self.longest[state[:active]]
+            while len(left):
+                token = self.token[node]
+                before = last[rows[left] + done - self.size[token]].astype(np.int64)
+                fit = self.all_fits(before + 1 << 32 | token) > 0
+                last[rows[left[fit]] + done] = token[fit]
+                left, node = left[~fit], self.shorter[node[~fit]]
+        whole = np.flatnonzero((self.token[state] >= 0) & (self.size[self.token[state]] == sizes))
+        last[rows[whole] + sizes[whole]] = self.token[state[whole]]  # a piece that is a token stays one, whatever its merges yield
+
+        backwards, counts, left, end = [], np.zeros(len(sizes), np.int64), np.arange(len(sizes)), sizes.copy()
+        while len(left):
+            token = last[rows[left] + end[left]]
+            backwards.append((left, token))
+            counts[left] += 1
+            end[left] -= self.size[token]
+            left = left[end[left] > 0]
+        ids, ends = np.zeros(int(counts.sum()), np.int32), np.cumsum(counts)
+        for i, (left, token) in enumerate(backwards):
+            ids[ends[left] - 1 - i] = token
+        return ids, counts
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all ``pieces``, none of them empty, one piece after another, and the number of each piece's."""
+        data, offsets = text_buffer(pieces)
+        sizes = np.diff(offsets)
+        order = np.argsort(-sizes, kind="stable")
+        long = int((sizes > _LONG).sum())
+        own = [self._piece(pieces[i].as_py()) for i in order[:long].tolist()]
+        parts = [(np.fromiter(chain.from_iterable(own), np.int32), np.fromiter(map(len, own), np.int64, long))]
+        for i in range(long, len(order), _TOGETHER):
+            some = order[i : i + _TOGETHER]
+            parts.append(self._short_pieces(data, offsets[some], sizes[some]))
+        ids, counts = (np.concatenate(column) for column in zip(*parts))
+        places = np.empty(len(order), np.int64)
+        places[order] = np.arange(len(order))
+        return repeated(ids, counts, WordTable(pieces, places, np.arange(len(order) + 1)))[0], counts[places]
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode_pieces`, for words that the split pattern may cut further; each distinct piece is encoded once."""
+        plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False)
+        found = list(map(_SPLIT.findall, words.filter(pa.array(~plain)).to_pylist()))
+        counts = np.ones(len(words), np.int64)
+        counts[~plain] = np.fromiter(map(len, found), np.int64, len(found))
+        both = pa.concat_arrays([words.filter(pa.array(plain)), pa.array(chain.from_iterable(found), pa.large_string())])
+        pieces = both.dictionary_encode()
+        places = np.empty(len(both), np.int64)
+        places[np.argsort(~np.repeat(plain, counts), kind="stable")] = pieces.indices.to_numpy()
+        begins = np.concatenate([[0], np.cumsum(counts)])
+        ids, begins = repeated(*self.encode_pieces(pieces.dictionary), WordTable(pieces.dictionary, places, begins))
+        return ids, np.diff(begins)
 
     def encode(self, text: str) -> Iterator[int]:
         """The ids of ``text``."""
@@ -196,11 +302,11 @@ def token_column(vocabulary: bytes, text: str = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        words = transducer(vocabulary).words
+        encode = transducer(vocabulary).encode_words
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for part in blocks(texts):
             table = marked_words(texts[part], after_visible)  # the split pattern always begins a piece there
-            found, begins = joined_back(map(words.__getitem__, table.words.to_pylist()), table)
+            found, begins = repeated(*encode(table.words), table)
             ids.append(found), sizes.append(np.diff(begins))
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))

@@ -107,7 +107,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learnt from all texts and the labels outside the held-out fifth."""
     model = toxicity.train(documents_with_labels(spark, folder, "toxic", (5, 0)))
-    scored = table(spark, folder, "documents").select("doc_id", toxicity.toxicity_score(model).alias("score"))
+    scored = toxicity.with_toxicity_score(table(spark, folder, "documents").select("doc_id", "text"), model)
     return scored.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

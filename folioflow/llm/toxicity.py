@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import blocks, text_buffer, written
+from .common import blocks, free_name, text_buffer, written
 
 # The discount: this many times the expected count, deviations and counts.
 EXPECTED, DEVIATIONS, COUNTS = 2.0, 3.0, 1.0
@@ -40,7 +40,7 @@ BACKOFF = 0.5
 REGISTERS, RANKS = 64, 20  # of a word's sketch, which is then off by an eighth or so; up to some 60 million neighbours
 WORD_BITS = (1 << 48) - REGISTERS  # of a word's hash that tell it from others; fewer bits make the tables smaller
 BLOCK = 1 << 20  # bytes of text counted or scored at once
-MODEL_WORDS = 1 << 20  # largest model; every task gets a copy
+MODEL_WORDS = 1 << 20  # that every task gets a copy of; a larger model's rarer words meet the texts in a join
 
 # What _lengths() says of characters that are not a part of n-grams.
 SEPARATOR, SPACED = 0, 255
@@ -53,12 +53,17 @@ _BASE = 0x9E3779B97F4A7C17  # of the polynomial over a word's characters, modulo
 
 
 class ToxicityModel(NamedTuple):
-    """Hashes of the words whose class likelihoods differ, their log-ratios, and the logistic curve over evidence per word."""
+    """Hashes of the words whose class likelihoods differ, their log-ratios, and the logistic curve over evidence per word.
+
+    Of more than ``MODEL_WORDS`` such words, ``words`` has only the most
+    widespread ones, and ``table`` has all with their ``ratio``.
+    """
 
     words: np.ndarray
     log_ratios: np.ndarray
     middle: float
     slope: float
+    table: DataFrame | None = None
 
 
 @functools.cache
@@ -138,6 +143,14 @@ def _distinct(of_class: int) -> Column:
     return F.when((raw <= 2.5 * REGISTERS) & (empty > 0), REGISTERS * F.log(REGISTERS / empty)).otherwise(raw)
 
 
+def _found_in(words: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``found`` stands in the sorted ``words``, and whether it does."""
+    if not len(words):
+        return np.zeros(len(found), np.int64), np.zeros(len(found), bool)
+    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+    return at, words[at] == found
+
+
 def _evidence_udf(words: np.ndarray, log_ratios: np.ndarray):
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
@@ -146,25 +159,61 @@ def _evidence_udf(words: np.ndarray, log_ratios: np.ndarray):
             found, begins = words_of(texts[part])
             found &= WORD_BITS
             value = np.zeros(len(found) + 1)
-            if len(words) and len(found):
-                at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-                value[1:] = np.cumsum(np.where(words[at] == found, log_ratios[at], 0.0))
+            at, known = _found_in(words, found)
+            value[1:][known] = log_ratios[at[known]]
+            value = np.cumsum(value)
             out[part] = (value[begins[1:]] - value[begins[:-1]]) / np.maximum(np.diff(begins), 1)
         return pa.array(out)
 
     return evidence
 
 
+def _other_words(words: np.ndarray):
+    """For every text and each of its distinct words outside ``words``: the text's digest, the word and its share of the text's words."""
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in blocks(whole.column(0), BLOCK)):
+            found, begins = words_of(batch.column(0))
+            found &= WORD_BITS
+            sizes = np.diff(begins)
+            other = ~_found_in(words, found)[1]
+            row, found = np.repeat(np.arange(len(sizes)), sizes)[other], found[other]
+            order = np.lexsort((found, row))
+            row, found = row[order], found[order]
+            heads = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(found, prepend=0) != 0))
+            row, times = row[heads], np.diff(np.append(heads, len(found)))
+            yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(row)), pa.array(found[heads]), pa.array(times / sizes[row])], ["digest", "word", "share"])
+
+    return others
+
+
+def _with_evidence(docs: DataFrame, text: str, name: str, words: np.ndarray, log_ratios: np.ndarray, table: DataFrame | None) -> DataFrame:
+    """``docs`` with the evidence per word of ``text`` in column ``name``, from all words of the model.
+
+    Words that not every task knows are joined with ``table``, once for each
+    distinct text; their part of the evidence finds its rows by the text's digest.
+    """
+    own = _evidence_udf(words, log_ratios)(F.col(text))
+    if table is None:
+        return docs.withColumn(name, own)
+    digest, rest = free_name(docs, "digest"), free_name(docs, "rest")
+    md5 = F.unhex(F.md5(F.col(text).cast("binary")))
+    others = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), md5.alias("digest"))
+    others = others.mapInArrow(_other_words(words), "digest binary, word long, share double").distinct()
+    sums = others.join(table, "word").groupBy(F.col("digest").alias(digest)).agg(F.sum(F.col("share") * F.col("ratio")).alias(rest))
+    met = docs.withColumn(digest, md5).join(sums, digest, "left")
+    return met.withColumn(name, own + F.coalesce(F.col(rest), F.lit(0.0))).drop(digest, rest)
+
+
 def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit both models and the logistic curve on every row of ``documents``.
 
     ``label`` is 1 for toxic and 0 for ordinary texts; rows with another or no
     label add to the shared counts only, and null texts are empty. Each task
     reduces its texts to the words' sketches before anything is shuffled. The
-    model keeps the words with a log-ratio other than zero, in practice the few
-    that mark toxic texts, and of more than ``MODEL_WORDS`` those with the
-    greatest. Without rows of both classes no
-    word counts and every text scores below one half.
+    model keeps every word with a log-ratio other than zero, in practice the
+    few that mark toxic texts. Without rows of both classes no word counts and
+    every text scores below one half.
     """
     marked = F.when(F.col(label) == 1, 2).when(F.col(label) == 0, 1).otherwise(0)
     rows = documents.select(F.col(text).alias("text"), marked.cast("int").alias("classes"))
@@ -183,22 +232,40 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Tox
         return F.greatest(count - discount, F.lit(0.0)) / total + BACKOFF * shared
 
     ratio = F.log(likelihood(F.col("toxic"), n_toxic) / likelihood(F.col("ordinary"), n_ordinary))
-    kept = counts.select("word", ratio.alias("ratio")).where("ratio != 0")
-    kept = kept.orderBy(F.desc(F.abs("ratio")), "word").limit(MODEL_WORDS).toPandas().sort_values("word")
+    ratios = counts.select("word", ratio.alias("ratio"), "all")
+    marking = ratios.where("ratio != 0").select("word", "ratio")
+    table = marking if marking.count() > MODEL_WORDS else None
+    # A frequent word without a log-ratio is kept too if there is a join, which it would only burden.
+    kept = (marking if table is None else ratios.orderBy(F.desc("all"), "word").limit(MODEL_WORDS)).toPandas().sort_values("word")
     words, log_ratios = kept["word"].to_numpy(np.int64), kept["ratio"].to_numpy(float)
 
     # The curve's middle lies halfway between the least toxic texts and the most toxic ordinary ones.
-    evidence = rows.where("classes > 0").select("classes", _evidence_udf(words, log_ratios)("text").alias("evidence"))
+    evidence = _with_evidence(rows.where("classes > 0"), "text", "evidence", words, log_ratios, table)
     low, high = evidence.agg(
         F.percentile_approx(F.when(F.col("classes") == 2, F.col("evidence")), 0.01, 10_000),
         F.percentile_approx(F.when(F.col("classes") == 1, F.col("evidence")), 0.99, 10_000),
     ).first()
-    return ToxicityModel(words, log_ratios, max((low + high) / 2, 0.001), 8 / max(abs(low - high), 0.002))
+    return ToxicityModel(words, log_ratios, max((low + high) / 2, 0.001), 8 / max(abs(low - high), 0.002), table)
 
 
-def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
-    """The score of ``text``, 0 to 1; 0.5 and more means toxic. Null and empty texts score as texts without evidence."""
-    evidence = _evidence_udf(model.words, model.log_ratios)(F.col(text))
+def _score(model: ToxicityModel, evidence: Column) -> Column:
     limit = 700 / model.slope if math.isfinite(model.slope) else 1.0
     bounded = F.greatest(F.least(evidence - model.middle, F.lit(limit)), F.lit(-limit))
     return 1 / (1 + F.exp(-model.slope * bounded))
+
+
+def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
+    """The score of ``text``, 0 to 1; 0.5 and more means toxic. Null and empty texts score as texts without evidence.
+
+    Only for a model that every task can hold; :func:`with_toxicity_score` takes any.
+    """
+    if model.table is not None:
+        raise ValueError("a model of so many words needs with_toxicity_score")
+    return _score(model, _evidence_udf(model.words, model.log_ratios)(F.col(text)))
+
+
+def with_toxicity_score(docs: DataFrame, model: ToxicityModel, name: str = "score", text: str = "text") -> DataFrame:
+    """``docs`` with the score of ``text`` in column ``name``, for a model of any size."""
+    evidence = free_name(docs, "evidence")
+    found = _with_evidence(docs, text, evidence, model.words, model.log_ratios, model.table)
+    return found.withColumn(name, _score(model, F.col(evidence))).drop(evidence)

@@ -200,6 +200,8 @@ def indicator_sensitivity(daily: DataFrame, indicators: DataFrame, settings: Set
     ``indicators`` has one row per name and date. Every day is told which
     intervals it lies in, a table of days and indicators that does not grow
     with the accounts, and an account's days are multiplied up per interval.
+    Only the daily returns are shuffled, by account; all that follows from them
+    is worked out where they are.
     """
     known = indicators.where(F.col("indicator_date") <= date_lit(settings.today))
     dates = Window.partitionBy("indicator_name").orderBy("indicator_date")
@@ -207,8 +209,9 @@ def indicator_sensitivity(daily: DataFrame, indicators: DataFrame, settings: Set
     intervals = known.select("indicator_name", "indicator_date", F.lag("indicator_date").over(dates).alias("after"), change.alias("change")).where("after is not null")
     begun = F.greatest(F.date_add("after", 1), date_lit(settings.lookback_start.date()))
     days = intervals.where(F.col("indicator_date") >= begun).select("indicator_name", "indicator_date", "change", F.explode(F.sequence(begun, F.col("indicator_date"))).alias("trade_date"))
-    met = daily.where(F.col("daily_return").isNotNull()).join(days, "trade_date").groupBy("account_id", "indicator_name", "indicator_date").agg(
-        F.first("change").alias("change"), F.expm1(F.sum(F.log1p("daily_return"))).alias("growth")
+    returns = daily.where(F.col("daily_return").isNotNull()).select("account_id", "trade_date", F.log1p("daily_return").alias("log_growth")).repartition("account_id")
+    met = returns.join(F.broadcast(days), "trade_date").groupBy("account_id", "indicator_name", "indicator_date").agg(
+        F.first("change").alias("change"), F.expm1(F.sum("log_growth")).alias("growth")
     )
     changes, moves = F.min("change") < F.max("change"), F.min("growth") < F.max("growth")
     return met.groupBy("account_id", "indicator_name").agg(

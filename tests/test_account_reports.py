@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from folioflow.config import DEFAULT, UTC
-from folioflow.operators import accounts, drift, drilldown, gaps, holdings, invested, splits, trades
+from folioflow.operators import accounts, drift, drilldown, gaps, holdings, invested, returns, splits, trades
 from folioflow.operators.transactions import counted_rows
 from folioflow.plans import reports
 from folioflow.schemas import schema
@@ -65,6 +66,16 @@ def test_all_bought_shares_can_be_sold_after_splits(spark):
     assert accounts.account_statements(none, rows, closes, 2025).count() == 48
 
 
+def test_sensitivity_shuffles_daily_returns_only_once(spark):
+    days = [dt.date(2025, 1, d) for d in range(1, 21)]
+    daily = spark.createDataFrame([(a, d, 0.01 * (i % 3)) for a in "abc" for i, d in enumerate(days)], "account_id string, trade_date date, daily_return double")
+    known = spark.createDataFrame([(n, d, Decimal(i * i)) for n in ("rate", "jobs") for i, d in enumerate(days[::5])], "indicator_name string, indicator_date date, indicator_value decimal(18,4)")
+    got = returns.indicator_sensitivity(daily, known)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(account_id", plan)) == 1
+    assert {(r.account_id, r.indicator_name, r.intervals) for r in got.collect()} == {(a, n, 3) for a in "abc" for n in ("rate", "jobs")}
+
+
 def test_rate_matches_a_plain_search():
     draw = random.Random(4)
     grid = np.expm1(np.linspace(np.log1p(invested.LOWEST), np.log1p(invested.HIGHEST), 200_001))

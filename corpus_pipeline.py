@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.llm import mixing, pii, queries, simhash, toxicity
-from folioflow.llm.common import table, written
+from folioflow.llm.common import free_name, table, written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below one half; null and empty texts stay."""
     model = toxicity.train(queries.documents_with_labels(spark, sf_dir, "toxic"))
-    return docs.where(toxicity.toxicity_score(model) < 0.5)
+    score = free_name(docs, "score")
+    return toxicity.with_toxicity_score(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -212,15 +212,15 @@ def load_company_profiles(landed: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots and appends
 
 
-def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Quarantine bad and duplicate rows, then replace the whole snapshot once.
+def marked_holdings(batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Every row of a holdings batch with its ``status`` (kept, rejected or duplicate) and the rules it failed.
 
     Of accepted rows sharing (account_id, symbol) the latest updated_at, then
     the largest id, is kept. The pick is an aggregate (combined map-side, so
     even a pair repeated millions of times costs one row per task), and rows
-    learn whether they were picked by a join on their unique id.
+    learn whether they were picked by a join on their unique id. There are
+    about as many picks as holdings, so they are merged, not broadcast.
     """
-    spark = batch.sparkSession
     checked = C.check_rows(batch, C.holding_rules(settings))
     picks = first_per_key(
         checked.where(F.col("accepted")).select("account_id", "symbol", "updated_at", "id"),
@@ -228,8 +228,8 @@ def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path
         ["updated_at", "id"],
         largest=True,
     ).select("id", F.lit(True).alias("_kept"))
-    staged = (
-        checked.join(picks, "id", "left")
+    return (
+        checked.join(picks.hint("merge"), "id", "left")
         .withColumn(
             "status",
             F.when(~F.col("accepted"), F.lit("rejected"))
@@ -242,8 +242,13 @@ def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path
         )
         .drop("_kept", "accepted")
     )
+
+
+def load_holdings_snapshot(batch: DataFrame, snapshot_path: str, quarantine_path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Quarantine bad and duplicate rows, then replace the whole snapshot once."""
+    spark = batch.sparkSession
     quarantine_path = next_version(spark, quarantine_path)
-    staged.write.partitionBy("status").parquet(quarantine_path)
+    marked_holdings(batch, settings).write.partitionBy("status").parquet(quarantine_path)
     kept_path = os.path.join(quarantine_path, "status=kept")
     columns = [c for c, _ in TABLE_COLUMNS["raw_portfolio_holdings"]]
     if not exists(spark, kept_path):

@@ -176,10 +176,8 @@ class KeyedStore:
 
         ``batch`` must already hold one row per key. It is computed once, into
         a staging folder beside the store, and compared with the store from
-        there. Of the stored keys, only those the batch also has take part in
-        the comparison; a small batch is broadcast to find them, so the store
-        is not shuffled. The new rows are read back from their own folder, so
-        the result does not change when the store grows afterwards.
+        there by :func:`unseen`. The new rows are read back from their own
+        folder, so the result does not change when the store grows afterwards.
         """
         name = batch_id or uuid.uuid4().hex
         batch_dir = os.path.join(self.log_path, f"batch={name}")
@@ -190,11 +188,28 @@ class KeyedStore:
             if self.range_key is not None:
                 known = within_range(known, new_rows, self.range_key)
             if known is not None:
-                known = known.join(new_rows.select(*self.keys), self.keys, "left_semi")
-                new_rows = new_rows.join(known, self.keys, "left_anti")
+                new_rows = unseen(new_rows, known, self.keys)
             return materialize(new_rows.select(*self.columns), batch_dir)
 
 
+# Keys of a batch that may pass through the driver to every executor.
+FEW_KEYS = 20_000
+
+
+def unseen(batch: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of a stored ``batch`` whose key is not among the ``known`` ones.
+
+    Of the known keys, only those a small batch also has take part in the
+    comparison; the batch is broadcast to find them, so the store is not
+    shuffled. A larger batch and the known keys are both shuffled and merged:
+    neither is gathered in one place, however large they grow.
+    """
+    if batch.count() > FEW_KEYS:
+        return batch.join(known.hint("merge"), keys, "left_anti")
+    known = known.join(batch.select(*keys), keys, "left_semi")
+    return batch.join(known, keys, "left_anti")
+
+
 def within_range(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame | None:
     """``rows`` whose ``column`` lies within the batch's min and max (None if the batch is empty).
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from folioflow import storage
 from folioflow.plans import ingest as I
 from folioflow.plans import quality as QJ
 from folioflow.plans import refresh as RF
@@ -160,3 +161,14 @@ def test_repaired_store_keeps_every_row_once(spark):
     assert [r.id for r in current_table(spark, os.path.join(root, "set_aside")).collect()] == ["a", "a"]
     assert I.repair_price_store(cleaned, root).count() == 3
     assert current_table(spark, os.path.join(root, "set_aside")).count() == 0
+
+
+def test_keys_that_grow_with_the_tables_are_not_broadcast(spark, data_dir, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(I.marked_holdings(Tables(spark, data_dir).holdings))
+    batch, known = spark.range(5).withColumn("n", F.lit(1)), spark.range(3, 9)
+    few = storage.unseen(batch, known, ["id"])
+    monkeypatch.setattr(storage, "FEW_KEYS", 4)
+    many = storage.unseen(batch, known, ["id"])
+    assert "Broadcast" in plan(few) and "Broadcast" not in plan(many)
+    assert sorted(few.collect()) == sorted(many.collect()) == [(0, 1), (1, 1), (2, 1)]

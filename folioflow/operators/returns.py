@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
@@ -52,22 +52,25 @@ def account_positions(holdings: DataFrame) -> DataFrame:
     )
 
 
+def position_months(holdings: DataFrame, closes: DataFrame, day: Column) -> DataFrame:
+    """Every position and month with a return; ``days`` lists ``day`` for each of its daily closes with a return.
+
+    A symbol's closes are packed into one row a month, so the join and the
+    shuffle by account and month move one row per position and month; a large
+    account is spread over as many tasks as there are months.
+    """
+    month = F.trunc("trade_date", "month").alias("month")
+    packed = closes.where(F.col("daily_return").isNotNull()).groupBy("symbol", month).agg(F.collect_list(day).alias("days"))
+    return account_positions(holdings).join(packed, "symbol").repartition("account_id", "month")
+
+
 def position_days(holdings: DataFrame, closes: DataFrame) -> DataFrame:
     """Every position and day with a return: its weight ``_w`` and weight times return ``_wr``, both exact.
 
     weight = current shares x the previous close the return starts from.
-    A symbol's closes are packed into one row a month, so the join and the
-    shuffle by account and month move one row per position and month. Only
-    then is a row expanded into days; a large account is spread over as many
-    tasks as there are months.
+    Rows are expanded into days only after the shuffle.
     """
-    month = F.trunc("trade_date", "month").alias("month")
-    packed = (
-        closes.where(F.col("daily_return").isNotNull())
-        .groupBy("symbol", month)
-        .agg(F.collect_list(F.struct("trade_date", "close", "prev_close")).alias("days"))
-    )
-    met = account_positions(holdings).join(packed, "symbol").repartition("account_id", "month")
+    met = position_months(holdings, closes, F.struct("trade_date", "close", "prev_close"))
     # weight x return = shares x prev_close x (close / prev_close - 1)
     #                 = shares x (close - prev_close),
     # so both sums are exact decimals: the result does not depend on the
@@ -166,14 +169,28 @@ def risk_contributions(holdings: DataFrame, closes: DataFrame, settings: Setting
 
     An account's daily return is the sum of its symbols' parts, so its variance
     is the sum of their covariances with it. Both follow from a few sums per
-    account and symbol; no matrix of symbols against symbols is built.
+    account and symbol; no matrix of symbols against symbols is built. Shares
+    and prices are counted in units of their last decimal place: as doubles
+    they are whole numbers, several times faster to add up than decimals.
     """
-    day = Window.partitionBy("account_id", "month", "trade_date")
+    day = Window.partitionBy("account_id", "month", "day")
+    closes_of_day = F.struct(
+        F.dayofmonth("trade_date").alias("day"),
+        (F.col("prev_close") * 10_000).cast("double").alias("before"),
+        ((F.col("close") - F.col("prev_close")) * 10_000).cast("double").alias("step"),
+    )
+    shares = (F.col("shares") * 100_000_000).cast("double").alias("shares")
     parts = (
-        position_days(holdings, closes)
-        .withColumn("whole", F.sum("_w").over(day).cast("double"))
-        .withColumn("daily", F.sum("_wr").over(day).cast("double") / F.col("whole"))
-        .withColumn("part", F.col("_wr").cast("double") / F.col("whole"))
+        position_months(holdings, closes, closes_of_day)
+        .sortWithinPartitions("account_id", "month")  # the windows sort many more rows, quickly if an account's are together
+        .select("account_id", "symbol", "month", shares, F.inline("days"))
+        .select(
+            "account_id", "symbol", "month", "day",
+            (F.col("shares") * F.col("before")).alias("weight"), (F.col("shares") * F.col("step")).alias("gain"),
+        )
+        .withColumn("whole", F.sum("weight").over(day))
+        .withColumn("daily", F.sum("gain").over(day) / F.col("whole"))
+        .withColumn("part", F.col("gain") / F.col("whole"))
         .withColumn("one_of", 1.0 / F.count(F.lit(1)).over(day))
     )
     symbols = parts.groupBy("account_id", "symbol").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import statistics
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,18 @@ def test_alpha_on_shared_dates(spark, data_dir):
         q = math.prod(1 + y for _, y in pairs) - 1
         assert got[acct].shared_days == len(pairs)
         assert math.isclose(got[acct].alpha, p - q, rel_tol=1e-7, abs_tol=1e-12)
+
+
+def test_steady_returns_carry_no_risk(spark):
+    """Made-up closes: X gains exactly a tenth each day, Y does not; account a holds X alone, b holds both."""
+    days = [dt.date(2025, 11, 28), dt.date(2025, 12, 1), dt.date(2025, 12, 2)]
+    prices = {"X": ("1.00", "1.10", "1.21", "1.331"), "Y": ("2.00", "2.00", "3.00", "1.50")}
+    rows = [(s, d, Decimal(p[i + 1]), float(p[i + 1]) / float(p[i]) - 1, Decimal(p[i])) for s, p in prices.items() for i, d in enumerate(days)]
+    closes = spark.createDataFrame(rows, "symbol string, trade_date date, close decimal(19,4), daily_return double, prev_close decimal(19,4)")
+    held = [("a", "X", Decimal(1), Decimal(1)), ("b", "X", Decimal(2), Decimal(1)), ("b", "Y", Decimal(1), Decimal(1))]
+    holdings = spark.createDataFrame(held, "account_id string, symbol string, shares decimal(18,8), avg_cost decimal(19,4)")
+    alone, x, y = R.risk_contributions(holdings, closes).orderBy("account_id", "symbol").collect()
+    assert (alone.days, alone.contribution, alone.contribution_percent) == (3, None, None)
+    volatility = math.sqrt(252) * statistics.stdev([0.2 / 4, 1.22 / 4.2, (0.242 - 1.5) / 5.42])
+    assert math.isclose(x.contribution + y.contribution, volatility, rel_tol=1e-9)
+    assert math.isclose(x.contribution_percent + y.contribution_percent, 100)
